@@ -75,7 +75,7 @@ def safe_cast(c: Column, type_name: str, source_type: T.DataType | None = None)
 def first_date(c: Column, patterns=("yyyy-MM-dd", "dd/MM/yyyy", "yyyyMMdd")) -> Column:
     """Date from the first pattern that parses; impossible dates give null."""
     t = F.trim(c)
-    return F.coalesce(*[F.try_to_date(t, F.lit(p)) for p in patterns])
+    return F.coalesce(*[F.try_to_date(t, p) for p in patterns])
 
 
 def round_half_away(c: Column, scale: int = 0) -> Column:
