@@ -33,6 +33,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("operation", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("schema_json", T.StringType()),
+    T.StructField("meta", T.StringType()),
 ])
 
 
@@ -77,36 +78,53 @@ class FileTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*head["paths"])
 
+    def read_last_folder(self) -> DataFrame:
+        """Rows of the newest commit's last data folder (what the last append wrote)."""
+        head = self._head()
+        schema = T.StructType.fromJson(json.loads(head["schema_json"]))
+        return self.spark.read.schema(schema).parquet(head["paths"][-1])
+
     def _write_data(self, df: DataFrame) -> str:
         path = f"{self.root}/data-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def _commit(self, paths: Sequence[str], operation: str, schema: T.StructType) -> int:
+    def meta(self) -> str | None:
+        """Free text stored with the newest commit (for example a high-water mark)."""
+        head = self._head()
+        return None if head is None else head["meta"]
+
+    def _commit(self, paths: Sequence[str], operation: str, schema: T.StructType,
+                meta: str | None = None) -> int:
         version = self.version() + 1
         row = (version, list(paths), operation, dt.datetime.now(dt.UTC).replace(tzinfo=None),
-               schema.json())
+               schema.json(), meta)
         self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/_log")
         return version
 
     # -- loads --------------------------------------------------------------
-    def append(self, df: DataFrame) -> int:
-        """Insert every row without a duplicate check; creates the table when missing."""
+    def append(self, df: DataFrame, meta: str | None = None) -> int:
+        """Insert every row without a duplicate check; creates the table when missing.
+
+        ``meta`` is stored in the same commit, so data and metadata (such as
+        the high-water mark of an incremental load) become visible together.
+        """
         head = self._head()
         if head is None:
-            return self._commit([self._write_data(df)], "create", df.schema)
+            return self._commit([self._write_data(df)], "create", df.schema, meta)
         schema = T.StructType.fromJson(json.loads(head["schema_json"]))
         aligned = align_to(df, schema)
-        return self._commit(list(head["paths"]) + [self._write_data(aligned)], "append", schema)
+        return self._commit(list(head["paths"]) + [self._write_data(aligned)], "append", schema,
+                            meta)
 
-    def replace(self, df: DataFrame) -> int:
+    def replace(self, df: DataFrame, meta: str | None = None) -> int:
         """Empty the table and insert ``df``, keeping the table's column names and types."""
         head = self._head()
         if head is None:
-            return self._commit([self._write_data(df)], "create", df.schema)
+            return self._commit([self._write_data(df)], "create", df.schema, meta)
         schema = T.StructType.fromJson(json.loads(head["schema_json"]))
-        return self._commit([self._write_data(align_to(df, schema))], "replace", schema)
+        return self._commit([self._write_data(align_to(df, schema))], "replace", schema, meta)
 
     def truncate(self) -> int:
         schema = self.schema()
