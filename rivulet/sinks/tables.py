@@ -140,7 +140,7 @@ class FileTable:
         return int(obs.get["deleted"])
 
     def merge(self, incoming: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None = None,
-              order_by: Sequence[str] | None = None) -> dict:
+              order_by: Sequence[str] | None = None, meta: str | None = None) -> dict:
         """Update matching rows and insert new keys.
 
         ``incoming`` is first reduced to one row per key: the last by
@@ -155,11 +155,12 @@ class FileTable:
         target = self.read()
         one = deduplicate(incoming, list(keys), list(order_by) if order_by else None, keep="last")
         merged, obs = merge_frames(target, one, keys, update_columns)
-        self._commit([self._write_data(merged)], "merge", target.schema)
+        self._commit([self._write_data(merged)], "merge", target.schema, meta)
         got = obs.get
         return {"updated": int(got["updated"]), "inserted": int(got["inserted"])}
 
-    def insert_or_ignore(self, incoming: DataFrame, keys: Sequence[str]) -> dict:
+    def insert_or_ignore(self, incoming: DataFrame, keys: Sequence[str],
+                         meta: str | None = None) -> dict:
         """Insert rows whose key is not yet in the table; existing rows stay untouched."""
         target = self.read()
         fresh = incoming.join(target.select(*[col(k) for k in keys]), list(keys), "left_anti")
@@ -167,7 +168,7 @@ class FileTable:
         fresh = align_to(fresh, target.schema).observe(obs, F.count(F.lit(1)).alias("inserted"))
         head = self._head()
         self._commit(list(head["paths"]) + [self._write_data(fresh)], "insert_or_ignore",
-                     target.schema)
+                     target.schema, meta)
         return {"inserted": int(obs.get["inserted"])}
 
 
