@@ -40,12 +40,10 @@ def range_bounds(lower, upper, n: int) -> list[tuple[Any, Any]]:
         cuts = [lower + span * i for i in range(n)] + [upper]
         if isinstance(lower, int):
             cuts = [lower + (upper - lower) * i // n for i in range(n)] + [upper]
-    out = []
-    for i in range(n):
-        if i and cuts[i] == cuts[i - 1]:
-            continue
-        out.append((cuts[i], cuts[i + 1]))
-    return out
+    points = sorted(set(cuts))
+    if len(points) == 1:
+        return [(points[0], points[0])]
+    return list(zip(points[:-1], points[1:]))
 
 
 def range_predicates(column: str, lower, upper, n: int) -> list[str]:
