@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.conditions import col
-from rivulet.operators.window import SortKey, keys_of
+from rivulet.operators.window import keys_of
 
 
 def sort(df: DataFrame, sort_columns: Sequence, limit: int | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.operators.aggregate import aggregate, pivot
 from rivulet.plans.fiscal import clean_upper, table

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators.usercode import apply_user_code, guarded_select, map_rows, run_sql_script
-from rivulet.plans.fiscal import INVOICE_COLUMNS, authorised, distinct_items, table
+from rivulet.plans.fiscal import authorised, distinct_items, table
 from rivulet.session import fresh_dir
 from rivulet.sinks.composite import Level, write_linked
 from rivulet.sinks.reuse import StepStore

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import only_digits
-from rivulet.operators.join import join
 from rivulet.operators.order import sample_first, sample_percent, sample_random, top_k
 from rivulet.operators.window import (SortKey, deduplicate, number_rows,
                                       number_within_groups)

@@ -104,3 +104,54 @@ def cast_rejects(df: DataFrame, target: Sequence[tuple[str, str]], key_columns:
 def _type_label(ttype: str) -> str:
     return {"integer": "int", "long": "bigint", "text": "string", "varchar": "string"}.get(
         ttype.lower(), ttype.lower())
+
+
+class RejectedRows(RuntimeError):
+    """Raised by :func:`bulk_insert` with ``on_reject="abort"`` before anything is written."""
+
+
+def bulk_insert(df: DataFrame, target, column_mapping: dict, target_types: Sequence[tuple[str, str]],
+                *, unique_columns: Sequence[str] | None = None, load_strategy: str = "append",
+                on_reject: str = "split", dead_letters=None, node_id: str = "bulk_insert") -> dict:
+    """Map, de-duplicate, cast and load rows into a :class:`~rivulet.sinks.tables.FileTable`.
+
+    ``column_mapping`` maps target column -> source column name or Column.
+    Rows are de-duplicated on ``unique_columns`` over the whole input.
+    ``load_strategy`` is ``append``, ``upsert`` (on the unique columns) or
+    ``insert_or_ignore``.  With ``on_reject="split"`` good rows are written and
+    error rows go to ``dead_letters``; with ``"abort"`` any error row stops the
+    load before anything is written.  Returns the load report.
+    """
+    from pyspark.sql import Observation
+
+    from rivulet.sinks import dead_letter as dlq
+
+    if on_reject not in ("split", "abort"):
+        raise ValueError("on_reject must be 'split' or 'abort'")
+    seen = Observation("bulk_received")
+    mapped = df.observe(seen, F.count(F.lit(1)).alias("n")).select(
+        *[(col(src) if isinstance(src, str) else src).alias(tgt) for tgt, src in column_mapping.items()])
+    raw_names = [f"__raw_{c}" for c in mapped.columns]
+    with_raw = mapped.select("*", *[col(c).alias(r) for c, r in zip(mapped.columns, raw_names)])
+    staged = typed_load_frame(with_raw, target_types, unique_columns, carry=raw_names).checkpoint()
+    stats = staged.agg(F.count(F.lit(1)).alias("rows"),
+                       F.count(F.when(F.col("outcome") == "on_error", F.lit(1))).alias("bad")).first()
+    received = int(seen.get["n"])
+    if on_reject == "abort" and stats["bad"]:
+        raise RejectedRows(f"{stats['bad']} rows fail the cast to the target types; nothing written")
+    good = staged.filter(F.col("outcome") == "success").select(*[c for c, _ in target_types])
+    keys = list(unique_columns or [])
+    if load_strategy == "append" or not target.exists():
+        target.append(good)
+    elif load_strategy == "upsert":
+        target.merge(good, keys)
+    elif load_strategy == "insert_or_ignore":
+        target.insert_or_ignore(good, keys)
+    else:
+        raise ValueError("load_strategy must be append, upsert or insert_or_ignore")
+    if dead_letters is not None and stats["bad"]:
+        failed = staged.filter(F.col("outcome") == "on_error").select(
+            "error", *[col(r).alias(c) for c, r in zip(mapped.columns, raw_names)])
+        dead_letters.append(dlq.capture(failed, node_id, "error", list(mapped.columns), keys))
+    return {"received": received, "duplicates_removed": received - int(stats["rows"]),
+            "written": int(stats["rows"]) - int(stats["bad"]), "rejected": int(stats["bad"])}

@@ -118,3 +118,37 @@ def retry_rounds_outcome(dl: DataFrame, passes: Callable[[DataFrame], Column], l
         F.when(ok, F.col("retry_count")).otherwise(F.greatest(F.col("retry_count"), F.lit(limit)))
         .cast("int").alias("retry_count"),
         (~ok).alias("given_up"))
+
+
+def apply_retry(table, passes: Callable[[DataFrame], Column], run_time: dt.datetime,
+                limit: int | None = None) -> DataFrame:
+    """Retry open rows of a dead-letter table once and record the outcome in place.
+
+    Only rows with ``retry_count`` below ``limit`` (all open rows without a
+    limit) take part.  The table is updated with one merge on
+    ``dead_letter_id``; the rows resolved in this round are returned so they
+    can be sent on to the target load.
+    """
+    current = table.read()
+    if limit is not None:
+        current = current.filter(F.col("retry_count") < limit)
+    outcome = retry_outcome(current, passes, run_time)
+    table.merge(outcome.select("dead_letter_id", "retry_count", "resolved_at"), ["dead_letter_id"])
+    resolved = outcome.filter("resolved").select("dead_letter_id")
+    return table.read().join(resolved, "dead_letter_id", "left_semi")
+
+
+def run_retry_rounds(table, passes: Callable[[DataFrame], Column], run_time: dt.datetime,
+                     limit: int = 5) -> int:
+    """Retry open rows round after round until none is left below ``limit``.
+
+    Each round is one set-based merge; the number of rounds is at most
+    ``limit``.  Returns the number of rounds run.
+    """
+    rounds = 0
+    while True:
+        open_rows = table.read().filter(F.col("resolved_at").isNull() & (F.col("retry_count") < limit))
+        if open_rows.isEmpty():
+            return rounds
+        apply_retry(table, passes, run_time, limit)
+        rounds += 1

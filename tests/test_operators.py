@@ -1,7 +1,6 @@
 """Operators on small frames built here, including odd rows (nulls, repeats, ties)."""
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from rivulet.functions import text as tx
