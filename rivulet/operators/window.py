@@ -3,11 +3,10 @@
 * De-duplication keeps one row per key with a partially aggregated ``min``/
   ``max`` over a struct ``(order keys, row)`` rather than a window, so a key
   holding a third of all rows is reduced on the map side.
-* Per-group numbering (ids restarting per key) is a ``row_number`` window.
-* Whole-table numbering never funnels the table through one task: rows are
-  cut into ordered ranges at sampled boundaries, each range is numbered in
-  parallel, and a per-range offset (one small aggregate) makes the ids global
-  and gap-free.
+* Numbering (whole-table or restarting per group) never funnels a large
+  table or a dominant group through one task: rows are cut into ordered
+  ranges at sampled boundaries, each (range, group) is numbered in parallel,
+  and offsets from one small aggregate make the ids continuous and gap-free.
 * Top-k per group first keeps the best ``k`` per (group, salt) and only then
   per group, so a hot group is split over many tasks.
 """
@@ -71,18 +70,23 @@ def keys_of(order_by: Sequence) -> list[SortKey]:
 
 
 def deduplicate(df: DataFrame, partition_by: Sequence[str | Column],
-                order_by: Sequence[str | Column] | None = None, keep: str = "first") -> DataFrame:
+                order_by: Sequence[str | Column] | None = None, keep: str = "first", *,
+                rows_are_copies: bool = False) -> DataFrame:
     """Keep one row per key.
 
     ``keep="first"`` takes the row with the smallest ``order_by`` values,
     ``"last"`` the largest; nulls sort last in both cases.  Without
     ``order_by`` any row of the key is kept.  Null keys form one group.  Ties
     on the order keys are broken by the row's own values, so the result is
-    deterministic.
+    deterministic.  When rows sharing a key are known to be identical copies
+    (``rows_are_copies``), a hash-based ``distinct`` does the work without the
+    sort that keeping one arbitrary row of each key needs.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     keys = [col(k) if isinstance(k, str) else k for k in partition_by]
+    if rows_are_copies and not order_by:
+        return df.distinct()
     if not order_by:
         if all(isinstance(k, str) for k in partition_by):
             return df.dropDuplicates(list(partition_by))
@@ -104,13 +108,19 @@ def deduplicate(df: DataFrame, partition_by: Sequence[str | Column],
 
 
 def number_within_groups(df: DataFrame, partition_by: Sequence[str | Column],
-                         order_by: Sequence, id_column: str = "id", start_at: int = 1) -> DataFrame:
-    """Ids restarting at ``start_at`` in every group, placed as the first column."""
-    keys = keys_of(order_by) if order_by else [SortKey(F.lit(1))]
-    w = Window.partitionBy(*[col(p) if isinstance(p, str) else p for p in partition_by]) \
-        .orderBy(*[k.order() for k in keys])
-    rn = (F.row_number().over(w) + F.lit(start_at - 1)).cast("bigint")
-    return df.select(rn.alias(id_column), *[col(c) for c in df.columns])
+                         order_by: Sequence, id_column: str = "id", start_at: int = 1,
+                         rows_per_range: int = 2_000_000, max_ranges: int | None = None,
+                         sample_per_range: int = 64) -> DataFrame:
+    """Ids restarting at ``start_at`` in every group, placed as the first column.
+
+    Large inputs are cut into ranges of the order (group keys, then
+    ``order_by``) so that a group holding a third of all rows is numbered by
+    many tasks; see :func:`number_rows`.
+    """
+    groups = [SortKey(p if isinstance(p, Column) else col(p)) for p in partition_by]
+    keys = keys_of(order_by) if order_by else []
+    return _ranged_numbering(df, groups, keys, id_column, start_at, rows_per_range, max_ranges,
+                             sample_per_range)
 
 
 def _row_before_or_same(keys: Sequence[SortKey], bound: tuple) -> Column:
@@ -150,22 +160,41 @@ def number_rows(df: DataFrame, order_by: Sequence, id_column: str = "id", start_
     keys = keys_of(order_by)
     if not keys:
         raise ValueError("number_rows needs an order; use a total order for stable ids")
+    return _ranged_numbering(df, [], keys, id_column, start_at, rows_per_range, max_ranges,
+                             sample_per_range)
+
+
+def _ranged_numbering(df: DataFrame, groups: list[SortKey], keys: list[SortKey], id_column: str,
+                      start_at: int, rows_per_range: int, max_ranges: int | None,
+                      sample_per_range: int) -> DataFrame:
+    """Row numbers per group (or over the whole table without groups).
+
+    The composite order (groups, keys) is cut into ``n`` ranges at sampled
+    boundaries.  Each (range, group) is numbered by its own window task.  A
+    group continues into the next range only across a boundary, so at most
+    ``n - 1`` groups need an offset; their per-range counts come from one
+    small aggregate and the offsets are applied from a literal map.
+    """
     cols = [col(c) for c in df.columns]
+    order = [k.order() for k in keys]
+    group_cols = [g.column for g in groups]
     total = df.count()
     if max_ranges is None:
         max_ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")) * 8)
     n_ranges = min(max_ranges, max(1, math.ceil(total / rows_per_range)))
     if n_ranges <= 1:
-        w = Window.orderBy(*[k.order() for k in keys])
+        w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
+        if not order:
+            w = Window.partitionBy(*group_cols).orderBy(F.lit(1)) if group_cols else Window.orderBy(F.lit(1))
         rn = (F.row_number().over(w) + F.lit(start_at - 1)).cast("bigint")
         return df.select(rn.alias(id_column), *cols)
-    # boundaries from a sample sorted by Spark itself (same ordering rules)
+    composite = groups + keys
+    names = [f"__s{i}" for i in range(len(composite))]
     fraction = min(1.0, sample_per_range * n_ranges / total)
-    key_names = [f"__s{i}" for i in range(len(keys))]
     sample = (df.sample(fraction=fraction, seed=17)
-              .select(*[k.column.alias(n) for k, n in zip(keys, key_names)])
+              .select(*[k.column.alias(n) for k, n in zip(composite, names)])
               .orderBy(*[SortKey(F.col(n), k.ascending, k.nulls_last).order()
-                         for k, n in zip(keys, key_names)])
+                         for k, n in zip(composite, names)])
               .collect())
     step = max(1, len(sample) // n_ranges)
     bounds = []
@@ -173,21 +202,52 @@ def number_rows(df: DataFrame, order_by: Sequence, id_column: str = "id", start_
         b = tuple(sample[i - 1])
         if not bounds or b != bounds[-1]:
             bounds.append(b)
-    rng = _range_index(keys, bounds, 0, len(bounds))
-    ranged = df.withColumn("__range", rng)
-    counts = {r["__range"]: r["n"] for r in
-              ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, acc = [], 0
-    for i in range(len(bounds) + 1):
-        offsets.append(acc)
-        acc += counts.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
-                          F.col("__range") + 1)
-    w = Window.partitionBy("__range").orderBy(*[k.order() for k in keys])
+    ranged = df.withColumn("__range", _range_index(composite, bounds, 0, len(bounds)))
+    # groups that may continue across a boundary: the group of each boundary
+    ng = len(groups)
+    crossing = sorted({b[:ng] for b in bounds}, key=repr)
+    if ng:
+        is_crossing = F.lit(False)
+        for g in crossing:
+            is_crossing = is_crossing | _same_group(groups, g)
+        counted = ranged.filter(is_crossing)
+    else:
+        counted = ranged
+    counts = counted.groupBy("__range", *[c.alias(f"__g{i}") for i, c in enumerate(group_cols)]) \
+        .agg(F.count(F.lit(1)).alias("n")).collect()
+    per_group: dict = {}
+    for r in counts:
+        per_group.setdefault(tuple(r[f"__g{i}"] for i in range(ng)), []).append((r["__range"], r["n"]))
+    entries = []
+    for g, ranges in per_group.items():
+        acc = 0
+        for rng, n in sorted(ranges):
+            if acc:
+                entries.append((g, rng, acc))
+            acc += n
+    if entries:
+        types = [f.dataType for f in df.select(*group_cols).schema.fields] if ng else []
+        kv = []
+        for g, rng, off in entries:
+            key = [F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(g, types))]
+            kv += [F.struct(*key, F.lit(rng).cast("int").alias("r")), F.lit(off).cast("bigint")]
+        lookup = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(group_cols)],
+                          F.col("__range").cast("int").alias("r"))
+        offset = F.coalesce(F.element_at(F.create_map(*kv), lookup), F.lit(0).cast("bigint"))
+    else:
+        offset = F.lit(0).cast("bigint")
+    w = Window.partitionBy("__range", *group_cols).orderBy(*(order or [F.lit(1)]))
     rn = (F.row_number().over(w) + offset + F.lit(start_at - 1)).cast("bigint")
     return ranged.select(rn.alias(id_column), *cols)
 
 
+def _same_group(groups: list[SortKey], values: tuple) -> Column:
+    out = F.lit(True)
+    for g, v in zip(groups, values):
+        out = out & g.same(v)
+    return out
+
+
 def top_k_per_group(df: DataFrame, group_by: Sequence[str | Column], order_by: Sequence,
                     k: int, rank_column: str = "rank", salt_buckets: int = 64) -> DataFrame:
     """Best ``k`` rows per group by ``order_by`` with their rank 1..k.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.casts import text_to_double, text_to_integer
+from rivulet.operators.window import deduplicate
 from rivulet.sources.tables import read_table
 
 INVOICE_COLUMNS = ["invoice_id", "invoice_number", "series", "company_id", "branch_code",
@@ -40,8 +41,14 @@ def authorised(invoices: DataFrame) -> DataFrame:
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
-    """One row per item_id; repeated deliveries of an item are identical rows."""
-    return items.dropDuplicates(["item_id"])
+    """One row per item_id.
+
+    Repeated deliveries of an item are identical rows, so a hash-based
+    ``distinct`` over the selected columns removes them; map-side partial
+    aggregation collapses copies before the shuffle, so even an item
+    delivered millions of times never lands whole in one task.
+    """
+    return deduplicate(items, ["item_id"], rows_are_copies=True)
 
 
 def quantity_number(c: Column | str = "quantity") -> Column:

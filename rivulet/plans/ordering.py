@@ -31,7 +31,7 @@ WHERE rn = 1
 
 def dedup_item_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per item_id; repeated deliveries are identical."""
-    return deduplicate(table(spark, base_dir, "invoice_items"), ["item_id"])
+    return deduplicate(table(spark, base_dir, "invoice_items"), ["item_id"], rows_are_copies=True)
 
 
 DEDUP_ITEM_REPEATS_SQL = "SELECT DISTINCT * FROM invoice_items"

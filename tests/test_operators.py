@@ -236,6 +236,21 @@ def test_number_rows_ranges_equal_single_window(spark):
     assert got == expected
 
 
+def test_number_within_groups_ranges_split_a_dominant_group(spark):
+    # one group holds most rows, a few groups straddle range boundaries
+    data = [("hot" if i % 5 else f"g{i % 4}", (i * 7919) % 1000, i) for i in range(600)]
+    data += [(None, 1, 1000), (None, 2, 1001)]
+    df = spark.createDataFrame(data, "g string, o int, id int")
+    out = number_within_groups(df, ["g"], [SortKey("o", False), SortKey("id")], id_column="seq",
+                               rows_per_range=50, sample_per_range=8)
+    got = {(r["g"], r["id"]): r["seq"] for r in out.collect()}
+    expected = {}
+    for g in {d[0] for d in data}:
+        members = sorted([d for d in data if d[0] == g], key=lambda d: (-d[1], d[2]))
+        expected.update({(g, d[2]): i + 1 for i, d in enumerate(members)})
+    assert got == expected
+
+
 def test_top_k_per_group_matches_brute_force(spark):
     data = [("hot" if i % 4 else f"g{i % 3}", i, (i * 37) % 101) for i in range(400)]
     df = spark.createDataFrame(data, "g string, id int, v int")
