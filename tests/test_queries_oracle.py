@@ -61,6 +61,9 @@ CASES = [
     (reports.dead_letter_summary, reports.DEAD_LETTER_SUMMARY_SQL),
     (reports.duplicate_upload_detection, reports.DUPLICATE_UPLOAD_DETECTION_SQL),
     (uploads.upload_csv_ingest, uploads.UPLOAD_CSV_INGEST_SQL),
+    (uploads.upload_rows_by_client, uploads.UPLOAD_ROWS_BY_CLIENT_SQL),
+    (reports.late_item_extracts, reports.LATE_ITEM_EXTRACTS_SQL),
+    (reports.execution_health, reports.EXECUTION_HEALTH_SQL),
     (uploads.upload_header_check, uploads.UPLOAD_HEADER_CHECK_SQL),
     (loads.item_bulk_insert, loads.ITEM_BULK_INSERT_SQL),
     (loads.item_cast_rejects, loads.ITEM_CAST_REJECTS_SQL),
