@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import traceback
 from typing import Any, Callable, Iterator, Sequence
 
 import pandas as pd
@@ -81,8 +80,9 @@ def run_sql_script(spark: SparkSession, script: str, params: dict | None = None,
         raise ValueError("the last statement must be a query (SELECT or WITH)")
     params = params or {}
     for stmt in statements[:-1]:
+        # commands (views, settings) run when issued; a query here has no consumer
         used = {k: v for k, v in params.items() if re.search(rf":{k}\b", stmt)}
-        spark.sql(stmt, args=used or None).collect()
+        spark.sql(stmt, args=used or None)
     used = {k: v for k, v in params.items() if re.search(rf":{k}\b", last)}
     df = spark.sql(last, args=used or None)
     if output_columns is not None:
@@ -181,7 +181,3 @@ def _is_missing(v) -> bool:
         return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
     except Exception:
         return False
-
-
-def format_error(exc: BaseException) -> str:
-    return "".join(traceback.format_exception_only(type(exc), exc)).strip()
