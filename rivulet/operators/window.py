@@ -4,9 +4,10 @@
   ``max`` over a struct ``(order keys, row)`` rather than a window, so a key
   holding a third of all rows is reduced on the map side.
 * Numbering (whole-table or restarting per group) never funnels a large
-  table or a dominant group through one task: rows are cut into ordered
-  ranges at sampled boundaries, each (range, group) is numbered in parallel,
-  and offsets from one small aggregate make the ids continuous and gap-free.
+  table or a dominant group through one task: rows are range-partitioned on
+  the order, checkpointed so the ranges stay fixed, numbered by position
+  within each range, and shifted by offsets computed from one small
+  aggregate over the range counts.
 * Top-k per group first keeps the best ``k`` per (group, salt) and only then
   per group, so a hot group is split over many tasks.
 """
@@ -18,6 +19,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.functions.conditions import col
 
@@ -37,19 +39,6 @@ class SortKey:
             return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
         return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
 
-    def before(self, value) -> Column:
-        """Row's value sorts strictly before the literal ``value``."""
-        c = self.column
-        if value is None:
-            return c.isNotNull() if self.nulls_last else F.lit(False)
-        cmp = (c < F.lit(value)) if self.ascending else (c > F.lit(value))
-        return (F.coalesce(cmp, F.lit(False)) if self.nulls_last
-                else c.isNull() | F.coalesce(cmp, F.lit(False)))
-
-    def same(self, value) -> Column:
-        c = self.column
-        return c.isNull() if value is None else F.coalesce(c == F.lit(value), F.lit(False))
-
 
 def keys_of(order_by: Sequence) -> list[SortKey]:
     out = []
@@ -109,8 +98,7 @@ def deduplicate(df: DataFrame, partition_by: Sequence[str | Column],
 
 def number_within_groups(df: DataFrame, partition_by: Sequence[str | Column],
                          order_by: Sequence, id_column: str = "id", start_at: int = 1,
-                         rows_per_range: int = 2_000_000, max_ranges: int | None = None,
-                         sample_per_range: int = 64) -> DataFrame:
+                         rows_per_range: int = 2_000_000, max_ranges: int | None = None) -> DataFrame:
     """Ids restarting at ``start_at`` in every group, placed as the first column.
 
     Large inputs are cut into ranges of the order (group keys, then
@@ -119,133 +107,115 @@ def number_within_groups(df: DataFrame, partition_by: Sequence[str | Column],
     """
     groups = [SortKey(p if isinstance(p, Column) else col(p)) for p in partition_by]
     keys = keys_of(order_by) if order_by else []
-    return _ranged_numbering(df, groups, keys, id_column, start_at, rows_per_range, max_ranges,
-                             sample_per_range)
-
-
-def _row_before_or_same(keys: Sequence[SortKey], bound: tuple) -> Column:
-    """Row sorts before the boundary tuple, or equals it on every key."""
-    terms, prefix = [], None
-    for k, v in zip(keys, bound):
-        t = k.before(v) if prefix is None else (prefix & k.before(v))
-        terms.append(t)
-        prefix = k.same(v) if prefix is None else (prefix & k.same(v))
-    terms.append(prefix)
-    out = terms[0]
-    for t in terms[1:]:
-        out = out | t
-    return out
-
-
-def _range_index(keys: Sequence[SortKey], bounds: Sequence[tuple], lo: int, hi: int) -> Column:
-    """Binary search over sorted boundaries: index of the range holding the row."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_row_before_or_same(keys, bounds[mid]), _range_index(keys, bounds, lo, mid)) \
-        .otherwise(_range_index(keys, bounds, mid + 1, hi))
+    return _ranged_numbering(df, groups, keys, id_column, start_at, rows_per_range, max_ranges)
 
 
 def number_rows(df: DataFrame, order_by: Sequence, id_column: str = "id", start_at: int = 1,
-                rows_per_range: int = 2_000_000, max_ranges: int | None = None,
-                sample_per_range: int = 64) -> DataFrame:
+                rows_per_range: int = 2_000_000, max_ranges: int | None = None) -> DataFrame:
     """Sequential ids over the whole table in ``order_by`` order, first column.
 
     Ids run from ``start_at`` without gaps.  With a total order the result is
     deterministic.  Small inputs (at most ``rows_per_range`` rows) are numbered
-    by one window; larger ones are cut into ordered ranges at boundaries taken
-    from a sample, numbered per range in parallel and shifted by each range's
-    offset, so no task holds more than about ``rows_per_range`` rows.
+    by one window; larger ones are range-partitioned on the order, numbered by
+    position in parallel and shifted by each range's offset, so no task holds
+    more than about ``rows_per_range`` rows.
     """
     keys = keys_of(order_by)
     if not keys:
         raise ValueError("number_rows needs an order; use a total order for stable ids")
-    return _ranged_numbering(df, [], keys, id_column, start_at, rows_per_range, max_ranges,
-                             sample_per_range)
+    return _ranged_numbering(df, [], keys, id_column, start_at, rows_per_range, max_ranges)
 
 
 def _ranged_numbering(df: DataFrame, groups: list[SortKey], keys: list[SortKey], id_column: str,
-                      start_at: int, rows_per_range: int, max_ranges: int | None,
-                      sample_per_range: int) -> DataFrame:
+                      start_at: int, rows_per_range: int, max_ranges: int | None) -> DataFrame:
     """Row numbers per group (or over the whole table without groups).
 
-    The composite order (groups, keys) is cut into ``n`` ranges at sampled
-    boundaries.  Each (range, group) is numbered by its own window task.  A
-    group continues into the next range only across a boundary, so at most
-    ``n - 1`` groups need an offset; their per-range counts come from one
-    small aggregate and the offsets are applied from a literal map.
+    Small inputs use one window.  Larger ones are range-partitioned on the
+    composite order (groups, keys) into ``n`` partitions of about
+    ``rows_per_range`` rows, sorted within each partition, tagged with the
+    partition index and the row's position in it, and checkpointed to the
+    shared work folder so the partitioning is fixed (a recomputation after a
+    lost executor cannot move rows between ranges).  Without groups the id is
+    the partition's offset (prefix sum of the ``n`` partition counts, joined
+    from a table of ``n`` rows) plus the position.  With groups, rows are
+    numbered per (partition, group) and only groups that continue across a
+    partition boundary (at most two per partition) get an offset, so a group
+    holding a third of all rows is numbered by many tasks.
     """
+    from rivulet.session import work_dir
+
+    spark = df.sparkSession
     cols = [col(c) for c in df.columns]
-    order = [k.order() for k in keys]
+    order = [g.order() for g in groups] + [k.order() for k in keys]
     group_cols = [g.column for g in groups]
     total = df.count()
     if max_ranges is None:
-        max_ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")) * 8)
+        max_ranges = 100_000
     n_ranges = min(max_ranges, max(1, math.ceil(total / rows_per_range)))
     if n_ranges <= 1:
-        w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
-        if not order:
-            w = Window.partitionBy(*group_cols).orderBy(F.lit(1)) if group_cols else Window.orderBy(F.lit(1))
+        inner = [k.order() for k in keys] or [F.lit(1)]
+        w = Window.partitionBy(*group_cols).orderBy(*inner) if group_cols else Window.orderBy(*inner)
         rn = (F.row_number().over(w) + F.lit(start_at - 1)).cast("bigint")
         return df.select(rn.alias(id_column), *cols)
-    composite = groups + keys
-    names = [f"__s{i}" for i in range(len(composite))]
-    fraction = min(1.0, sample_per_range * n_ranges / total)
-    sample = (df.sample(fraction=fraction, seed=17)
-              .select(*[k.column.alias(n) for k, n in zip(composite, names)])
-              .orderBy(*[SortKey(F.col(n), k.ascending, k.nulls_last).order()
-                         for k, n in zip(composite, names)])
-              .collect())
-    step = max(1, len(sample) // n_ranges)
-    bounds = []
-    for i in range(step, len(sample), step):
-        b = tuple(sample[i - 1])
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    ranged = df.withColumn("__range", _range_index(composite, bounds, 0, len(bounds)))
-    # groups that may continue across a boundary: the group of each boundary
-    ng = len(groups)
-    crossing = sorted({b[:ng] for b in bounds}, key=repr)
-    if ng:
-        is_crossing = F.lit(False)
-        for g in crossing:
-            is_crossing = is_crossing | _same_group(groups, g)
-        counted = ranged.filter(is_crossing)
-    else:
-        counted = ranged
-    counts = counted.groupBy("__range", *[c.alias(f"__g{i}") for i, c in enumerate(group_cols)]) \
-        .agg(F.count(F.lit(1)).alias("n")).collect()
+    work_dir(spark)
+    named = [c.alias(f"__g{i}") for i, c in enumerate(group_cols)]
+    gnames = [f"__g{i}" for i in range(len(group_cols))]
+    staged = (df.select(*cols, *named)
+              .repartitionByRange(n_ranges, *order)
+              .sortWithinPartitions(*order)
+              .select("*", F.spark_partition_id().alias("__p"),
+                      (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("__pos"))
+              .checkpoint(eager=True))
+    if not group_cols:
+        counts = sorted((r["__p"], r["n"]) for r in
+                        staged.groupBy("__p").agg(F.count(F.lit(1)).alias("n")).collect())
+        offsets, acc = [], 0
+        for p, n in counts:
+            offsets.append((p, acc))
+            acc += n
+        table = spark.createDataFrame(offsets, "__p int, __off bigint")
+        out = staged.join(F.broadcast(table), "__p")
+        rn = (F.col("__off") + F.col("__pos") + F.lit(start_at)).cast("bigint")
+        return out.select(rn.alias(id_column), *cols)
+    edge = F.struct(*[F.col(g) for g in gnames])
+    ends = staged.groupBy("__p").agg(F.min_by(edge, F.col("__pos")).alias("first"),
+                                     F.max_by(edge, F.col("__pos")).alias("last")).collect()
+    crossing = {tuple(r["first"]) for r in ends} | {tuple(r["last"]) for r in ends}
+    is_crossing = F.lit(False)
+    for g in crossing:
+        same = F.lit(True)
+        for name, v in zip(gnames, g):
+            same = same & F.col(name).eqNullSafe(F.lit(v))
+        is_crossing = is_crossing | same
+    counts = staged.filter(is_crossing).groupBy("__p", *gnames).agg(F.count(F.lit(1)).alias("n")).collect()
     per_group: dict = {}
     for r in counts:
-        per_group.setdefault(tuple(r[f"__g{i}"] for i in range(ng)), []).append((r["__range"], r["n"]))
-    entries = []
-    for g, ranges in per_group.items():
+        per_group.setdefault(tuple(r[g] for g in gnames), []).append((r["__p"], r["n"]))
+    rows = []
+    for g, parts in per_group.items():
         acc = 0
-        for rng, n in sorted(ranges):
+        for p, n in sorted(parts):
             if acc:
-                entries.append((g, rng, acc))
+                rows.append((p, *g, acc))
             acc += n
-    if entries:
-        types = [f.dataType for f in df.select(*group_cols).schema.fields] if ng else []
-        kv = []
-        for g, rng, off in entries:
-            key = [F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(g, types))]
-            kv += [F.struct(*key, F.lit(rng).cast("int").alias("r")), F.lit(off).cast("bigint")]
-        lookup = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(group_cols)],
-                          F.col("__range").cast("int").alias("r"))
-        offset = F.coalesce(F.element_at(F.create_map(*kv), lookup), F.lit(0).cast("bigint"))
+    w = Window.partitionBy("__p", *gnames).orderBy("__pos")
+    numbered = staged.withColumn("__rn", F.row_number().over(w))
+    if rows:
+        types = [f.dataType for f in staged.select(*gnames).schema.fields]
+        schema = T.StructType([T.StructField("__p", T.IntegerType()),
+                               *[T.StructField(f"__o{i}", t) for i, t in enumerate(types)],
+                               T.StructField("__off", T.LongType())])
+        table = spark.createDataFrame(rows, schema)
+        cond = F.col("__p") == F.col("__op")
+        for i, g in enumerate(gnames):
+            cond = cond & F.col(g).eqNullSafe(F.col(f"__o{i}"))
+        table = table.withColumnRenamed("__p", "__op")
+        numbered = numbered.join(F.broadcast(table), cond, "left")
+        offset = F.coalesce(F.col("__off"), F.lit(0))
     else:
-        offset = F.lit(0).cast("bigint")
-    w = Window.partitionBy("__range", *group_cols).orderBy(*(order or [F.lit(1)]))
-    rn = (F.row_number().over(w) + offset + F.lit(start_at - 1)).cast("bigint")
-    return ranged.select(rn.alias(id_column), *cols)
-
-
-def _same_group(groups: list[SortKey], values: tuple) -> Column:
-    out = F.lit(True)
-    for g, v in zip(groups, values):
-        out = out & g.same(v)
-    return out
+        offset = F.lit(0)
+    rn = (F.col("__rn") + offset + F.lit(start_at - 1)).cast("bigint")
+    return numbered.select(rn.alias(id_column), *cols)
 
 
 def top_k_per_group(df: DataFrame, group_by: Sequence[str | Column], order_by: Sequence,

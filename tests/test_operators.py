@@ -229,7 +229,7 @@ def test_number_rows_ranges_equal_single_window(spark):
     data = [(i % 7 if i % 11 else None, i) for i in range(500)]
     df = spark.createDataFrame(data, "a int, b int")
     order = [SortKey("a", False), SortKey("b")]
-    ranged = number_rows(df, order, id_column="n", start_at=10, rows_per_range=40, sample_per_range=8)
+    ranged = number_rows(df, order, id_column="n", start_at=10, rows_per_range=40)
     brute = sorted(data, key=lambda t: (t[0] is not None, -(t[0] or 0), t[1]))
     expected = {(a, b): i + 10 for i, (a, b) in enumerate(brute)}
     got = {(r["a"], r["b"]): r["n"] for r in ranged.collect()}
@@ -242,7 +242,7 @@ def test_number_within_groups_ranges_split_a_dominant_group(spark):
     data += [(None, 1, 1000), (None, 2, 1001)]
     df = spark.createDataFrame(data, "g string, o int, id int")
     out = number_within_groups(df, ["g"], [SortKey("o", False), SortKey("id")], id_column="seq",
-                               rows_per_range=50, sample_per_range=8)
+                               rows_per_range=50)
     got = {(r["g"], r["id"]): r["seq"] for r in out.collect()}
     expected = {}
     for g in {d[0] for d in data}:
