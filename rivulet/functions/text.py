@@ -83,20 +83,29 @@ def concat_with_separator(parts: Iterable[Column], separator: str = "") -> Colum
 
 _TOKEN = re.compile(r"\{\{\s*([^{}]+?)\s*\}\}")
 
+# Tokens with a value of their own: run time, run date and a fresh identifier.
+SPECIAL_TOKENS = {
+    "$now": F.current_timestamp,
+    "$today": F.current_date,
+    "$uuid": F.uuid,
+}
+
 
 def template(text: str, resolve=None) -> Column:
     """Text template ``'literal {{column}} literal'`` as a concatenation.
 
     Literals and referenced columns are joined with ``concat``, so the result is
     null when any referenced value is null.  A template that is a single token
-    keeps the column's own type.
+    keeps the column's own type.  ``{{$now}}``, ``{{$today}}`` and
+    ``{{$uuid}}`` give the query's time, date and a fresh identifier.
     """
     resolve = resolve or (lambda name: F.col("`" + name.replace("`", "``") + "`"))
     parts, pos = [], 0
     for m in _TOKEN.finditer(text):
         if m.start() > pos:
             parts.append(F.lit(text[pos:m.start()]))
-        parts.append(("col", resolve(m.group(1))))
+        name = m.group(1)
+        parts.append(("col", SPECIAL_TOKENS[name]() if name in SPECIAL_TOKENS else resolve(name)))
         pos = m.end()
     if pos < len(text):
         parts.append(F.lit(text[pos:]))

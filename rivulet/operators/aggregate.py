@@ -86,6 +86,8 @@ def pivot(df: DataFrame, index_columns: Sequence[str], pivot_column: str | Colum
     """
     if not 1 <= max_pivot_values <= 1000:
         raise ValueError("max_pivot_values must lie in 1..1000")
+    if df.isStreaming and values is None:
+        raise ValueError("pivot on a stream needs its values given up front")
     p = col(pivot_column) if isinstance(pivot_column, str) else pivot_column
     if values is None:
         values = pivot_values(df, p, max_pivot_values)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.conditions import col
-from rivulet.operators.window import keys_of
+from rivulet.operators.window import keys_of, refuse_streaming
 
 
 def sort(df: DataFrame, sort_columns: Sequence, limit: int | None = None) -> DataFrame:
@@ -18,6 +18,7 @@ def sort(df: DataFrame, sort_columns: Sequence, limit: int | None = None) -> Dat
     planned as a per-partition take followed by a merge); ``limit <= 0`` means
     no limit."""
     keys = keys_of(sort_columns)
+    refuse_streaming(df, "sort")
     out = df.orderBy(*[k.order() for k in keys])
     if limit is not None and limit > 0:
         out = out.limit(limit)
@@ -60,6 +61,7 @@ def sample_random(df: DataFrame, n: int, seed: int = 42,
     little more than ``n`` rows; if the margin ever falls short the exact path
     over all rows is taken.
     """
+    refuse_streaming(df, "random sample of exactly n rows")
     if n <= 0:
         return df.limit(0)
     h = F.xxhash64(*[col(c) for c in df.columns], F.lit(seed))

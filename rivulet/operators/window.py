@@ -40,6 +40,12 @@ class SortKey:
         return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
 
 
+def refuse_streaming(df: DataFrame, what: str) -> None:
+    """Operators that need the whole input at once cannot run on a stream."""
+    if df.isStreaming:
+        raise ValueError(f"{what} needs the complete input and does not accept a streaming DataFrame")
+
+
 def keys_of(order_by: Sequence) -> list[SortKey]:
     out = []
     for k in order_by:
@@ -73,6 +79,8 @@ def deduplicate(df: DataFrame, partition_by: Sequence[str | Column],
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
+    if keep == "last" or order_by:
+        refuse_streaming(df, "de-duplication with an order")
     keys = [col(k) if isinstance(k, str) else k for k in partition_by]
     if rows_are_copies and not order_by:
         return df.distinct()
@@ -144,6 +152,7 @@ def _ranged_numbering(df: DataFrame, groups: list[SortKey], keys: list[SortKey],
     """
     from rivulet.session import work_dir
 
+    refuse_streaming(df, "sequential ids")
     spark = df.sparkSession
     cols = [col(c) for c in df.columns]
     order = [g.order() for g in groups] + [k.order() for k in keys]

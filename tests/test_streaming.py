@@ -92,3 +92,50 @@ def test_upload_lines_across_batches_and_late_header(spark, tmp_work):
                    (2, 2, "P2", 1.0, "2025-03-05")]
     bad = spark.read.parquet(quarantine).filter(F.col("upload_id") == 3).collect()
     assert len(bad) == 1 and "cnpj_cliente" in bad[0]["missing_columns"]
+
+
+def test_row_operators_accept_streams_and_whole_input_operators_refuse(spark, tmp_work):
+    import pytest
+
+    from rivulet.operators.join import lookup
+    from rivulet.operators.order import sample_random, sort
+    from rivulet.operators.project import add_columns, map_columns
+    from rivulet.operators.reshape import text_to_rows, union
+    from rivulet.operators.routing import assert_rules, filter_rows, if_branch_column, switch_route
+    from rivulet.operators.window import deduplicate, number_rows
+
+    landing = f"{tmp_work}/in"
+    _land(spark, [_item(1), _item(2, price=-1.0), _item(3, cfop=None)], ITEMS, landing)
+    stream = jobs.read_landing(spark, landing, spark.read.parquet(landing).schema)
+    products = spark.createDataFrame([("PRD-1", "UN")], "product_code string, unit string")
+    out = filter_rows(stream, [{"field": "unit_price", "operator": "gte", "value": 0}])
+    out = map_columns(out, [{"source": "quantity", "target": "qty", "type": "integer"}])
+    out = add_columns(out, [("gross", F.col("qty") * F.col("unit_price"))])
+    out = lookup(out, products, "product_code", "product_code", ["unit"])
+    out = if_branch_column(out, [{"field": "gross", "operator": "gt", "value": 5}])
+    out = switch_route(out, "cfop", [("venda", ["5102"])], branch_col="route")
+    out = assert_rules(out, [{"field": "line_no", "operator": "gte", "value": 1}], action="drop")
+    out = union([out, out])
+    out = text_to_rows(out.withColumn("parts", F.lit("a,b")), "parts", ",")
+    assert out.isStreaming
+    target, cp = f"{tmp_work}/out", f"{tmp_work}/cp"
+    jobs.append_files(out, target, cp)
+    got = spark.read.parquet(target)
+    assert got.count() == 2 * 2 * 2 and {r["unit"] for r in got.collect()} == {"UN"}
+    for refused in (lambda: sort(stream, ["item_id"]), lambda: number_rows(stream, ["item_id"]),
+                    lambda: sample_random(stream, 5), lambda: deduplicate(stream, ["item_id"], ["line_no"], "last")):
+        with pytest.raises(ValueError):
+            refused()
+
+
+def test_numeric_helpers_and_template_tokens(spark):
+    from rivulet.functions import numeric as nm
+    from rivulet.functions.text import template
+
+    df = spark.createDataFrame([(7.0, 0.0, 2.345)], "a double, b double, c double")
+    r = df.select(nm.safe_divide(F.col("a"), F.col("b")).alias("d"), nm.ceil_double(F.col("c")).alias("ce"),
+                  nm.to_decimal(F.col("c")).alias("dec"), nm.round_to(F.col("c"), 2).alias("r"),
+                  nm.case_when([(F.col("a") > 5, "big")], "small").alias("k"),
+                  template("{{$today}}").alias("t"), template("id {{$uuid}}").alias("u")).first()
+    assert r["d"] is None and r["ce"] == 3.0 and str(r["dec"]) == "2.345" and r["r"] == 2.35
+    assert r["k"] == "big" and r["t"] == dt.date.today() and r["u"].startswith("id ")
