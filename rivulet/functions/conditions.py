@@ -36,12 +36,24 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def value_literal(value: Any, data_type=None) -> Column:
+    """A literal Column; zone-less date-times go through their ISO text so the
+    value does not shift with the Python process's or the session's time zone."""
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        target = data_type if data_type is not None else "timestamp_ntz"
+        return F.lit(value.isoformat(sep=" ")).cast(target)
+    lit = F.lit(value)
+    return lit.cast(data_type) if data_type is not None else lit
+
+
 def _operand(value: Any) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, dict) and "column" in value:
         return col(value["column"])
-    return F.lit(value)
+    return value_literal(value)
 
 
 def _like(column: Column, pattern: str, case_sensitive: bool) -> Column:
@@ -73,7 +85,7 @@ def predicate(column: Column | str, operator: str, value: Any = None, *,
     if op in ("in", "not_in"):
         if not isinstance(value, (list, tuple, set)):
             raise ValueError(f"operator {op!r} needs a list of values")
-        member = c.isin([F.lit(v) for v in value]) if value else F.lit(False) & c.isNotNull()
+        member = c.isin([value_literal(v) for v in value]) if value else F.lit(False) & c.isNotNull()
         return member if op == "in" else ~member
     if op in ("like", "ilike"):
         return _like(c, str(value), case_sensitive=(op == "like"))

@@ -20,7 +20,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.conditions import col
+from rivulet.functions.conditions import col, value_literal
 from rivulet.operators.project import unique_name
 
 JOIN_TYPES = ("inner", "left", "right", "full")
@@ -66,7 +66,7 @@ def hot_keys(df: DataFrame, keys: Sequence[Column | str], min_share: float = 0.0
 def _matches_any(cols: Sequence[Column], values: Sequence[tuple]) -> Column:
     def one(tup):
         return reduce(lambda a, b: a & b,
-                      [c.isNull() if v is None else (c == F.lit(v)) for c, v in zip(cols, tup)])
+                      [c.isNull() if v is None else (c == value_literal(v)) for c, v in zip(cols, tup)])
     return reduce(lambda a, b: a | b, [one(t) for t in values])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.conditions import col
+from rivulet.functions.conditions import col, value_literal
 
 
 class SortKey:
@@ -190,11 +190,12 @@ def _ranged_numbering(df: DataFrame, groups: list[SortKey], keys: list[SortKey],
     ends = staged.groupBy("__p").agg(F.min_by(edge, F.col("__pos")).alias("first"),
                                      F.max_by(edge, F.col("__pos")).alias("last")).collect()
     crossing = {tuple(r["first"]) for r in ends} | {tuple(r["last"]) for r in ends}
+    gtypes = [f.dataType for f in staged.select(*gnames).schema.fields]
     is_crossing = F.lit(False)
     for g in crossing:
         same = F.lit(True)
-        for name, v in zip(gnames, g):
-            same = same & F.col(name).eqNullSafe(F.lit(v))
+        for name, v, t in zip(gnames, g, gtypes):
+            same = same & F.col(name).eqNullSafe(value_literal(v, t))
         is_crossing = is_crossing | same
     counts = staged.filter(is_crossing).groupBy("__p", *gnames).agg(F.count(F.lit(1)).alias("n")).collect()
     per_group: dict = {}

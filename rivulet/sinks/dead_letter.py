@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.casts import text_to_integer
-from rivulet.functions.conditions import col
+from rivulet.functions.conditions import col, value_literal
 
 # JSON options for payloads: nulls written as JSON null, timestamps with microseconds.
 PAYLOAD_JSON_OPTIONS = {
@@ -48,7 +48,7 @@ def capture(rejected: DataFrame, node_id: str, error: Column | str, payload_colu
     if run_id is not None:
         out.append(F.lit(run_id).alias("run_id"))
     if created_at is not None:
-        out.append(F.lit(created_at).cast("timestamp_ntz").alias("created_at"))
+        out.append(value_literal(created_at).alias("created_at"))
     return rejected.select(*out)
 
 
@@ -92,7 +92,7 @@ def retry_outcome(dl: DataFrame, passes: Callable[[DataFrame], Column], run_time
     return open_rows.select(
         "dead_letter_id", ok.alias("resolved"),
         F.when(ok, F.col("retry_count")).otherwise(F.col("retry_count") + 1).cast("int").alias("retry_count"),
-        F.when(ok, F.lit(run_time).cast("timestamp_ntz")).alias("resolved_at"))
+        F.when(ok, value_literal(run_time)).alias("resolved_at"))
 
 
 def item_quantity_retry(parsed_fields: Sequence[tuple[str, str]] = (("quantity", "string"),)):

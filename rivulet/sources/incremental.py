@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.conditions import value_literal
 from rivulet.sinks.tables import FileTable
 
 
@@ -51,10 +52,10 @@ def incremental_extract(source: DataFrame, mark_column: str, target: FileTable)
     """
     mark = stored_mark(target)
     kind = source.schema[mark_column].dataType
-    newer = source if mark is None else source.filter(F.col(mark_column) > F.lit(mark).cast(kind))
+    newer = source if mark is None else source.filter(F.col(mark_column) > value_literal(mark, kind))
     top = newer.agg(F.max(mark_column).alias("m")).first()["m"]
     if top is None:
         return {"status": "skipped", "mark": mark, "rows": newer.limit(0)}
-    batch = newer.filter(F.col(mark_column) <= F.lit(top).cast(kind))
+    batch = newer.filter(F.col(mark_column) <= value_literal(top, kind))
     target.append(batch, meta=_encode(top))
     return {"status": "loaded", "mark": top, "rows": target.read_last_folder()}
