@@ -68,7 +68,7 @@ def typed_load_frame(df: DataFrame, target: Sequence[tuple[str, str]],
         cast = cast_to_target(src, types[name], ttype)
         out.append(cast.alias(name))
         failed.append(F.when(_present(src, types[name]) & cast.isNull(), F.lit(name)))
-    fails = F.filter(F.array(*failed), lambda x: x.isNotNull())
+    fails = F.array_compact(F.array(*failed))
     typed = rows.select(*out, fails.alias("__failed"), *[col(c) for c in carry])
     ok = F.size(F.col("__failed")) == 0
     return typed.select(*[col(n) for n, _ in target],
@@ -96,7 +96,7 @@ def cast_rejects(df: DataFrame, target: Sequence[tuple[str, str]], key_columns:
         entries.append(F.when(bad, F.struct(F.lit(name).alias("column_name"),
                                             src.cast("string").alias("raw_value"),
                                             F.lit(_type_label(ttype)).alias("target_type"))))
-    bad = F.filter(F.array(*entries), lambda x: x.isNotNull())
+    bad = F.array_compact(F.array(*entries))
     return rows.select(*[col(k) for k in key_columns], F.explode(bad).alias("r")) \
         .select(*[col(k) for k in key_columns], "r.column_name", "r.raw_value", "r.target_type")
 
