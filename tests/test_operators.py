@@ -19,7 +19,7 @@ from rivulet.operators.window import (SortKey, deduplicate, number_rows, number_
 
 @pytest.fixture()
 def items(spark):
-    """The shared invoice-item fixture: four lines of three invoices."""
+    """Four made-up invoice lines of three invoices, invented for the tests."""
     return spark.createDataFrame(
         [(1001, 2, 100.0, 0.0, "CADEIRA"), (1001, 3, 50.0, 10.0, "MESA"),
          (1002, 1, 200.0, 0.0, "SOFA"), (1003, 5, 20.0, 5.0, "LAMPADA")],

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement gives the same rows as DuckDB
+"""Every job with an SQL statement of its result gives the same rows as DuckDB
 running that statement over the same Parquet files, on the small scale and on
 the odd tables (nulls, repeated rows, repeated keys)."""
 
@@ -83,12 +83,12 @@ IDS = [fn.__name__ for fn, _ in CASES]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=IDS)
-def test_matches_reference_sql(spark, sf_dir, fn, sql):
+def test_matches_result_sql(spark, sf_dir, fn, sql):
     assert_same_rows(fn(spark, sf_dir), sql, sf_dir)
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=IDS)
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, fn, sql):
+def test_matches_result_sql_on_odd_tables(spark, odd_dir, fn, sql):
     assert_same_rows(fn(spark, odd_dir), sql, odd_dir)
 
 
@@ -97,7 +97,7 @@ def test_pivot_branch_status(spark, sf_dir):
                      aggregates.PIVOT_BRANCH_STATUS_SQL, sf_dir)
 
 
-def test_numbering_by_ranges_matches_reference_sql(spark, sf_dir):
+def test_numbering_by_ranges_matches_result_sql(spark, sf_dir):
     from rivulet.operators.window import SortKey, number_rows, number_within_groups
     from rivulet.sources.tables import read_table
 

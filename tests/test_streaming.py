@@ -14,6 +14,7 @@ ITEMS = ("item_id bigint, invoice_id bigint, line_no int, product_code string, d
 
 
 def _item(i, price=10.0, cfop="5102", qty="1", at=0):
+    # a made-up invoice item row for the tests
     return (i, 1, 1, "PRD-1", "d", qty, price, None, cfop, None,
             dt.datetime(2025, 1, 1) + dt.timedelta(minutes=at))
 
