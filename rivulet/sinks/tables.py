@@ -127,8 +127,8 @@ class FileTable:
         return self._commit([self._write_data(align_to(df, schema))], "replace", schema, meta)
 
     def truncate(self) -> int:
-        schema = self.schema()
-        return self._commit([], "truncate", schema)
+        """Empty the table, keeping its definition and the newest commit's metadata."""
+        return self._commit([], "truncate", self.schema(), self.meta())
 
     def delete_where(self, condition: Column) -> int:
         """Delete rows where ``condition`` is true (unknown rows stay); returns the count."""
@@ -216,3 +216,82 @@ def merge_frames(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
         F.count(F.when(in_incoming & ~in_target, F.lit(1))).alias("inserted"),
     ).select(*out)
     return merged, obs
+
+
+class MergeOnReadTable:
+    """Keyed target for frequent small loads: changes are appended, applied on read.
+
+    Rewriting a whole table for every micro-batch would make each batch cost
+    as much as the table.  Here a batch only appends its rows to a change log
+    (one commit, with the batch id in its metadata); reading applies the
+    newest change per key to the base with one join, and ``compact`` folds the
+    changes into the base.  ``mode="upsert"`` lets the latest change win
+    (``update_columns`` replaced, nulls included; others kept);
+    ``mode="insert_or_ignore"`` keeps the first row per key.  Compaction is
+    safe to repeat: applying the same newest changes twice gives the same
+    table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], *,
+                 update_columns: Sequence[str] | None = None, order_by: Sequence[str] = (),
+                 mode: str = "upsert", compact_after: int = 32):
+        if mode not in ("upsert", "insert_or_ignore"):
+            raise ValueError("mode must be 'upsert' or 'insert_or_ignore'")
+        self.spark = spark
+        self.keys = list(keys)
+        self.update_columns = list(update_columns) if update_columns is not None else None
+        self.order_by = list(order_by)
+        self.mode = mode
+        self.compact_after = compact_after
+        self.base = FileTable(spark, f"{root.rstrip('/')}/base")
+        self.changes = FileTable(spark, f"{root.rstrip('/')}/changes")
+
+    def exists(self) -> bool:
+        return self.base.exists() or self.changes.exists()
+
+    def meta(self) -> str | None:
+        return self.changes.meta() if self.changes.exists() else self.base.meta()
+
+    def create(self, df: DataFrame) -> None:
+        """Initial content of the table."""
+        self.base.replace(df)
+
+    def apply(self, incoming: DataFrame, meta: str | None = None) -> None:
+        """Record a batch of changes in one commit."""
+        seq = self.changes.version() + 1
+        self.changes.append(incoming.withColumn("__seq", F.lit(seq).cast("bigint")), meta=meta)
+        head = self.changes._head()
+        if head is not None and len(head["paths"]) > self.compact_after:
+            self.compact()
+
+    def _latest(self) -> DataFrame | None:
+        from rivulet.operators.window import deduplicate
+
+        if not self.changes.exists():
+            return None
+        changes = self.changes.read()
+        keep = "last" if self.mode == "upsert" else "first"
+        order = ["__seq", *self.order_by] if keep == "last" else ["__seq"]
+        return deduplicate(changes, self.keys, order, keep=keep).drop("__seq")
+
+    def read(self) -> DataFrame:
+        latest = self._latest()
+        if not self.base.exists():
+            if latest is None:
+                raise FileNotFoundError("table has no rows yet")
+            return latest
+        base = self.base.read()
+        if latest is None:
+            return base
+        if self.mode == "insert_or_ignore":
+            fresh = latest.join(base.select(*[col(k) for k in self.keys]), self.keys, "left_anti")
+            return base.unionByName(align_to(fresh, base.schema))
+        merged, _ = merge_frames(base, latest, self.keys, self.update_columns)
+        return merged
+
+    def compact(self) -> None:
+        """Fold the change log into the base (two commits, safe to repeat)."""
+        if not self.changes.exists():
+            return
+        self.base.replace(self.read())
+        self.changes.truncate()
