@@ -9,45 +9,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.conditions import col
-from rivulet.operators.window import keys_of, refuse_streaming
+from rivulet.operators.window import SortKey, keys_of, number_rows, refuse_streaming
+
+# Above this many rows a "first n" is taken by parallel numbering instead of a
+# per-task take merged in a single task.
+SMALL_LIMIT = 100_000
+
+
+def first_n(df: DataFrame, keys: Sequence[SortKey], n: int, rank_column: str | None = None,
+            small_limit: int = SMALL_LIMIT) -> DataFrame:
+    """The first ``n`` rows in ``keys`` order, optionally with their 1-based rank.
+
+    Up to ``small_limit`` rows this is a take (each task keeps its best ``n``
+    and one task merges them).  Beyond it, the rows are numbered in parallel by
+    range partitioning and filtered on the number, so no task ever merges
+    ``n`` rows from every partition.
+    """
+    if n > small_limit:
+        ranked = number_rows(df, list(keys), id_column="__rank").filter(F.col("__rank") <= n)
+        if rank_column:
+            return ranked.select(F.col("__rank").alias(rank_column), *[col(c) for c in df.columns])
+        return ranked.drop("__rank")
+    picked = df.orderBy(*[k.order() for k in keys]).limit(n)
+    if not rank_column:
+        return picked
+    from pyspark.sql import Window
+    # ``picked`` holds at most ``small_limit`` rows, so this window is small.
+    w = Window.orderBy(*[k.order() for k in keys])
+    return picked.select(F.row_number().over(w).cast("bigint").alias(rank_column),
+                         *[col(c) for c in df.columns])
 
 
 def sort(df: DataFrame, sort_columns: Sequence, limit: int | None = None) -> DataFrame:
     """Sort on several keys; ascending puts nulls last and descending first
-    unless a key says otherwise.  ``limit > 0`` keeps the first rows (a top-k,
-    planned as a per-partition take followed by a merge); ``limit <= 0`` means
-    no limit."""
+    unless a key says otherwise.  ``limit > 0`` keeps the first rows (a
+    top-k, see :func:`first_n`); ``limit <= 0`` means no limit."""
     keys = keys_of(sort_columns)
     refuse_streaming(df, "sort")
-    out = df.orderBy(*[k.order() for k in keys])
     if limit is not None and limit > 0:
-        out = out.limit(limit)
-    return out
+        return first_n(df, keys, limit)
+    return df.orderBy(*[k.order() for k in keys])
 
 
 def top_k(df: DataFrame, sort_columns: Sequence, k: int, rank_column: str = "rank") -> DataFrame:
-    """The first ``k`` rows in sort order with their 1-based rank (``k <= 0``: all rows).
-
-    The ``k`` rows are chosen by a per-partition take and merge, so only ``k``
-    rows per task move; the rank is computed on those ``k`` rows only.
-    """
+    """The first ``k`` rows in sort order with their 1-based rank (``k <= 0``: all rows)."""
     keys = keys_of(sort_columns)
     if k is None or k <= 0:
-        from rivulet.operators.window import number_rows
         return number_rows(df, keys, id_column=rank_column)
-    picked = df.orderBy(*[kk.order() for kk in keys]).limit(k)
-    from pyspark.sql import Window
-    # ``picked`` holds at most k rows, so this un-partitioned window is small.
-    w = Window.orderBy(*[kk.order() for kk in keys])
-    return picked.select(F.row_number().over(w).cast("bigint").alias(rank_column),
-                         *[col(c) for c in df.columns])
+    return first_n(df, keys, k, rank_column)
+
 
+def sample_first(df: DataFrame, n: int, small_limit: int = SMALL_LIMIT) -> DataFrame:
+    """The first ``n`` rows in scan order (``n = 0`` gives an empty result).
 
-def sample_first(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows in scan order (``n = 0`` gives an empty result)."""
+    A preview of at most ``small_limit`` rows is a plain limit; larger ``n``
+    numbers rows by their position in the scan, in parallel, and keeps the
+    first ``n``.
+    """
     if n < 0:
         raise ValueError("n must not be negative")
-    return df.limit(n)
+    if n <= small_limit:
+        return df.limit(n)
+    refuse_streaming(df, "a preview of more than a small number of rows")
+    pos = df.withColumn("__scan_pos", F.monotonically_increasing_id())
+    return number_rows(pos, ["__scan_pos"], id_column="__n").filter(F.col("__n") <= n) \
+        .drop("__n", "__scan_pos")
 
 
 def sample_random(df: DataFrame, n: int, seed: int = 42,
@@ -75,7 +101,8 @@ def sample_random(df: DataFrame, n: int, seed: int = 42,
             kept = keyed.filter(F.col("__h") < F.lit(int(min(cut, 2 ** 63 - 1))))
             if kept.count() >= n:
                 keyed = kept
-    return keyed.orderBy("__h").limit(n).drop("__h")
+    order = [SortKey("__h")] + [SortKey(c) for c in df.columns]
+    return first_n(keyed, order, n).drop("__h")
 
 
 def sample_percent(df: DataFrame, percent: float) -> DataFrame:

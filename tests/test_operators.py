@@ -296,6 +296,17 @@ def test_samples(spark):
         sample_percent(df, 0)
 
 
+def test_large_limits_use_parallel_numbering(spark):
+    df = spark.createDataFrame([(i % 13, i) for i in range(300)], "g int, id int")
+    small = sorted(rows(top_k(df, [SortKey("g", False), SortKey("id")], 40), "rank", "id"))
+    from rivulet.operators.order import first_n
+    big = sorted(rows(first_n(df, [SortKey("g", False), SortKey("id")], 40, "rank", small_limit=10),
+                      "rank", "id"))
+    assert small == big and len(big) == 40
+    assert sample_first(df, 120, small_limit=50).count() == 120
+    assert sort(df, ["id"], limit=30).count() == 30
+
+
 def test_sample_random_prefilter_path_is_exact(spark):
     df = spark.range(5000).withColumnRenamed("id", "x")
     full = sorted(rows(sample_random(df, 1200, prefilter_above=10_000), "x"))
