@@ -111,6 +111,9 @@ def join(left: DataFrame, right: DataFrame, on, how: str = "inner", *,
         raise ValueError(f"join type must be one of {JOIN_TYPES}")
     pairs = _pairs(on)
     l_cols, r_cols = list(left.columns), list(right.columns)
+    if salt_hot_keys and how in ("right", "full"):
+        return _salted_outer(left, right, pairs, how, columns=columns, coalesce_keys=coalesce_keys,
+                             salt_buckets=salt_buckets, min_share=min_share, on_conflict=on_conflict)
     salt = "__rivulet_salt"
     if salt_hot_keys and how in ("inner", "left"):
         hot = hot_keys(left, [lk for lk, _ in pairs], min_share)
@@ -149,6 +152,35 @@ def join(left: DataFrame, right: DataFrame, on, how: str = "inner", *,
     return joined.select(*out)
 
 
+def _salted_outer(left: DataFrame, right: DataFrame, pairs, how: str, **kw) -> DataFrame:
+    """Right/full join with hot left keys salted: the matched part (and, for a
+    full join, the unmatched left rows) comes from a salted inner/left join,
+    and right rows without a partner from an anti join against the distinct
+    left keys (aggregated first, so a hot key is reduced map-side)."""
+    columns, coalesce_keys = kw.pop("columns"), kw.pop("coalesce_keys")
+    if columns is not None:
+        raise ValueError("a salted right/full join builds its own column list")
+    main = join(left, right, pairs, "left" if how == "full" else "inner", salt_hot_keys=True, **kw)
+    left_keys = left.select(*[col(a).alias(b) for a, b in pairs]).distinct()
+    lonely = right.join(left_keys, [b for _, b in pairs], "left_anti")
+    key_of = {a: b for a, b in pairs}
+    right_keys = set(key_of.values())
+    fill = []
+    for c in left.columns:
+        if c in key_of and coalesce_keys:
+            fill.append(col(key_of[c]).alias(c))
+        else:
+            fill.append(F.lit(None).cast(left.schema[c].dataType).alias(c))
+    taken = set(left.columns)
+    for c in right.columns:
+        if c in right_keys:
+            continue
+        name = unique_name(c, taken, kw.get("on_conflict", "suffix"))
+        taken.add(name)
+        fill.append(col(c).alias(name))
+    return main.unionByName(lonely.select(*fill))
+
+
 def lookup(primary: DataFrame, dictionary: DataFrame, lookup_key: str | Column,
            dictionary_key: str, return_columns: Sequence[str], *,
            broadcast_rows: int | None = 1_000_000, salt_hot_keys: bool = False,

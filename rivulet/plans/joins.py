@@ -37,10 +37,15 @@ FROM invoices i LEFT JOIN companies c ON i.company_id = c.company_id
 
 
 def join_company_invoice_right(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Right join of invoices to companies; the key comes from the invoice side only."""
+    """Right join of invoices to companies; the key comes from the invoice side only.
+
+    Adaptive execution cannot split the preserved-side skew of an outer join,
+    and one company may own a large share of the invoices, so hot company
+    ids are salted.
+    """
     invoices = table(spark, base_dir, "invoices").select("invoice_id", "company_id")
     companies = table(spark, base_dir, "companies").select("company_id", "legal_name")
-    return join(invoices, companies, ["company_id"], "right")
+    return join(invoices, companies, ["company_id"], "right", salt_hot_keys=True)
 
 
 JOIN_COMPANY_INVOICE_RIGHT_SQL = """
@@ -50,11 +55,15 @@ FROM invoices i RIGHT JOIN companies c ON i.company_id = c.company_id
 
 
 def join_items_invoices_full(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full join of items and invoices exposing orphans on both sides."""
+    """Full join of items and invoices exposing orphans on both sides.
+
+    Full outer joins get no adaptive skew splitting, so invoice ids holding a
+    large share of the item rows are salted.
+    """
     items = table(spark, base_dir, "invoice_items").select("item_id", "invoice_id")
     invoices = table(spark, base_dir, "invoices").select(
         "invoice_id", F.col("invoice_number").alias("right_invoice_number"))
-    return join(items, invoices, ["invoice_id"], "full")
+    return join(items, invoices, ["invoice_id"], "full", salt_hot_keys=True)
 
 
 JOIN_ITEMS_INVOICES_FULL_SQL = """

@@ -158,6 +158,19 @@ def test_salted_join_equals_plain_join(spark):
     assert plain == salted
 
 
+def test_salted_outer_joins_equal_plain_ones(spark):
+    fact = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(120)] + [(None, 999)],
+                                 "k bigint, n bigint")
+    dim = spark.createDataFrame([(1, "hot"), (2, "x"), (500, "lonely"), (None, "nullkey")],
+                                "k bigint, name string")
+    for how in ("full", "right"):
+        for ck in (False, True):
+            plain = sorted(rows(join(fact, dim, ["k"], how, coalesce_keys=ck), "k", "n", "name"), key=str)
+            salted = sorted(rows(join(fact, dim, ["k"], how, coalesce_keys=ck, salt_hot_keys=True,
+                                      min_share=0.1, salt_buckets=4), "k", "n", "name"), key=str)
+            assert plain == salted
+
+
 def test_lookup_keeps_every_row(spark):
     primary = spark.createDataFrame([(1, " prd-1"), (2, None), (3, "PRD-9"), (3, "PRD-9")],
                                     "id bigint, code string")
