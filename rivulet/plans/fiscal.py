@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.casts import text_to_double, text_to_integer
+from rivulet.functions.casts import text_to_double
 from rivulet.operators.window import deduplicate
 from rivulet.sources.tables import read_table
 
-INVOICE_COLUMNS = ["invoice_id", "invoice_number", "series", "company_id", "branch_code",
-                   "issued_at", "status", "total_declared", "freight", "payment_terms", "notes",
-                   "updated_at"]
 ITEM_COLUMNS = ["item_id", "invoice_id", "line_no", "product_code", "description", "quantity",
                 "unit_price", "discount", "cfop", "tags", "extracted_at"]
 
@@ -56,11 +53,6 @@ def quantity_number(c: Column | str = "quantity") -> Column:
     return text_to_double(F.col(c) if isinstance(c, str) else c)
 
 
-def quantity_integer(c: Column | str = "quantity") -> Column:
-    """The quantity text as an integer, rounded half away from zero."""
-    return text_to_integer(F.col(c) if isinstance(c, str) else c)
-
-
 def line_net() -> Column:
     """Net value of an item line: quantity x unit price - discount (null-safe discount)."""
     return quantity_number() * F.col("unit_price") - F.coalesce(F.col("discount"), F.lit(0.0))
