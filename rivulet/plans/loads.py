@@ -175,3 +175,51 @@ SELECT dead_letter_id, ok AS resolved,
        NOT ok AS given_up
 FROM o
 """
+
+
+# Target of the re-load: the item fields a dead-letter payload carries, with their types.
+RELOAD_TARGET_TYPES = [("item_id", "bigint"), ("product_code", "string"), ("quantity", "int"),
+                       ("unit_price", "double"), ("cfop", "string")]
+
+
+def dead_letter_reload(spark: SparkSession, base_dir: str,
+                       run_time: dt.datetime = RETRY_RUN_TIME) -> DataFrame:
+    """Dead letters that pass a retry, parsed back into item rows and cast for the target.
+
+    One row per item among the resolved dead letters (the newest dead letter
+    of an item wins): dead_letter_id, the typed item fields and the load
+    outcome and error under the bulk-load rules.
+    """
+    from rivulet.operators.window import deduplicate
+
+    dl = table(spark, base_dir, "dead_letters")
+    resolved = dlq.retry_outcome(dl, dlq.item_quantity_retry(), run_time) \
+        .filter(F.col("resolved")).select("dead_letter_id")
+    rows = dlq.parse_dead_letters(dl.join(resolved, "dead_letter_id", "left_semi"),
+                                  ITEM_PAYLOAD_FIELDS, keep=["dead_letter_id"]).drop("parse_ok")
+    newest = deduplicate(rows, ["item_id"], ["dead_letter_id"], keep="last")
+    return typed_load_frame(newest, RELOAD_TARGET_TYPES, carry=["dead_letter_id"]) \
+        .select("dead_letter_id", *[c for c, _ in RELOAD_TARGET_TYPES], "outcome", "error")
+
+
+DEAD_LETTER_RELOAD_SQL = f"""
+WITH r AS (SELECT dead_letter_id, payload FROM dead_letters
+           WHERE resolved_at IS NULL AND {_RETRY_PASSES.strip()}),
+f AS (SELECT dead_letter_id,
+             TRY_CAST(json_extract_string(payload, '$.item_id') AS BIGINT) AS item_id,
+             json_extract_string(payload, '$.product_code') AS product_code,
+             json_extract_string(payload, '$.quantity') AS quantity,
+             TRY_CAST(json_extract_string(payload, '$.unit_price') AS DOUBLE) AS unit_price,
+             json_extract_string(payload, '$.cfop') AS cfop
+      FROM r),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY dead_letter_id DESC) AS rn
+                     FROM f) WHERE rn = 1)
+SELECT dead_letter_id, item_id, nullif(trim(product_code), '') AS product_code,
+       TRY_CAST(nullif(trim(quantity), '') AS INTEGER) AS quantity, unit_price,
+       nullif(trim(cfop), '') AS cfop,
+       CASE WHEN nullif(trim(quantity), '') IS NOT NULL AND TRY_CAST(trim(quantity) AS INTEGER) IS NULL
+            THEN 'on_error' ELSE 'success' END AS outcome,
+       CASE WHEN nullif(trim(quantity), '') IS NOT NULL AND TRY_CAST(trim(quantity) AS INTEGER) IS NULL
+            THEN 'cast failed: quantity' END AS error
+FROM d
+"""

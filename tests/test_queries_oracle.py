@@ -71,6 +71,7 @@ CASES = [
     (loads.dead_letter_payload_parse, loads.DEAD_LETTER_PAYLOAD_PARSE_SQL),
     (loads.dead_letter_retry, loads.DEAD_LETTER_RETRY_SQL),
     (loads.dead_letter_retry_rounds, loads.DEAD_LETTER_RETRY_ROUNDS_SQL),
+    (loads.dead_letter_reload, loads.DEAD_LETTER_RELOAD_SQL),
     (operations.invoice_partitioned_extract, operations.INVOICE_PARTITIONED_EXTRACT_SQL),
     (operations.invoice_incremental_extract, operations.INVOICE_INCREMENTAL_EXTRACT_SQL),
     (operations.invoice_parent_child_write, operations.INVOICE_PARENT_CHILD_WRITE_SQL),
