@@ -57,17 +57,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def scale_conf(input_bytes: int, cores: int, *, target_partition_bytes: int = 128 * 1024 ** 2,
-               max_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+def scale_conf(input_bytes: int, cores: int, *, target_partition_bytes: int = 256 * 1024 ** 2,
+               max_partition_bytes: int = 256 * 1024 ** 2, max_waves: int = 20) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
 
     Shuffle partitions start at about one per ``target_partition_bytes`` of
-    input (never fewer than two waves of tasks); adaptive execution then
-    coalesces small ones and splits skewed ones at run time, aiming at the
-    same advisory size.  Files are read in splits of at most
-    ``max_partition_bytes`` so every scan task fits comfortably in memory.
+    input, at least two and at most ``max_waves`` waves of tasks (beyond that
+    the number of shuffle blocks, maps x reducers, costs more than it saves);
+    adaptive execution then coalesces small partitions and splits skewed ones
+    at run time, aiming at the same advisory size.  Files are read in splits
+    of at most ``max_partition_bytes`` so every scan task fits in memory.
     """
-    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    wanted = -(-input_bytes // target_partition_bytes)
+    partitions = min(max(2 * cores, wanted), max_waves * cores)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
