@@ -10,12 +10,12 @@ from rivulet.operators.routing import (any_match, assert_rules, filter_rows, fir
                                        if_split, switch_route, switch_split)
 from rivulet.operators.usercode import apply_user_code, guarded_select, map_rows, run_sql_script
 from rivulet.operators.window import (SortKey, deduplicate, number_rows, number_within_groups,
-                                      top_k_per_group)
+                                      record_id, top_k_per_group)
 
 __all__ = [
     "aggregate", "pivot", "join", "lookup", "sample_first", "sample_percent", "sample_random",
     "sort", "top_k", "add_columns", "map_columns", "fan_out", "text_to_rows", "union", "unpivot",
     "any_match", "assert_rules", "filter_rows", "first_case", "gate", "if_split", "switch_route",
     "switch_split", "apply_user_code", "guarded_select", "map_rows", "run_sql_script", "SortKey",
-    "deduplicate", "number_rows", "number_within_groups", "top_k_per_group",
+    "deduplicate", "number_rows", "number_within_groups", "record_id", "top_k_per_group",
 ]

@@ -7,6 +7,7 @@ every map task and never lands whole in one reducer.
 
 from __future__ import annotations
 
+import logging
 import re
 from typing import Sequence
 
@@ -91,6 +92,9 @@ def pivot(df: DataFrame, index_columns: Sequence[str], pivot_column: str | Colum
     p = col(pivot_column) if isinstance(pivot_column, str) else pivot_column
     if values is None:
         values = pivot_values(df, p, max_pivot_values)
+        if len(values) > 0.8 * max_pivot_values:
+            logging.getLogger(__name__).warning(
+                "pivot uses %d of at most %d values", len(values), max_pivot_values)
     v = col(value_column)
     exprs, mapping, used = [], {}, set()
     for val in values:

@@ -248,3 +248,34 @@ def top_k_per_group(df: DataFrame, group_by: Sequence[str | Column], order_by: S
         .drop("__r", "__salt")
     w2 = Window.partitionBy(*groups).orderBy(*ordering)
     return stage1.withColumn(rank_column, F.row_number().over(w2)).filter(F.col(rank_column) <= k)
+
+
+def record_id(df: DataFrame, id_column: str = "id", start_at: int = 1, start_at_offset: int = 0,
+              order_by: Sequence | None = None, partition_by: Sequence | None = None,
+              warnings: list | None = None) -> DataFrame:
+    """Sequential record ids as the first column, per group when ``partition_by`` is given.
+
+    The first id is ``start_at + start_at_offset`` and must be at least 1
+    (the offset lets a load continue after the largest id of a target).
+    Without ``order_by`` rows are numbered in scan order and a
+    ``non_deterministic_without_order_by`` warning is added: the ids are not
+    guaranteed to repeat between runs.
+    """
+    import logging
+
+    start = int(start_at) + int(start_at_offset)
+    if start < 1:
+        raise ValueError(f"the first id must be at least 1 (start_at={start_at}, offset={start_at_offset})")
+    order = list(order_by or [])
+    base = df
+    if not order:
+        logging.getLogger(__name__).warning("record ids without an order are not reproducible")
+        if warnings is not None:
+            warnings.append("non_deterministic_without_order_by")
+        base = df.withColumn("__scan_pos", F.monotonically_increasing_id())
+        order = ["__scan_pos"]
+    if partition_by:
+        out = number_within_groups(base, list(partition_by), order, id_column=id_column, start_at=start)
+    else:
+        out = number_rows(base, order, id_column=id_column, start_at=start)
+    return out.drop("__scan_pos") if "__scan_pos" in out.columns else out

@@ -238,6 +238,24 @@ def test_number_within_groups(spark):
     assert sorted(rows(out, "GRUPO", "ORDEM", "id")) == [("A", 1, 1), ("A", 2, 2), ("B", 1, 1), ("B", 2, 2)]
 
 
+def test_record_id_start_order_and_groups(spark):
+    from rivulet.operators.window import record_id
+
+    df = spark.createDataFrame([("C", 3), ("A", 1), ("B", 2)], "NOME string, ORDEM bigint")
+    out = record_id(df, "id", start_at=10, start_at_offset=5, order_by=["ORDEM"])
+    assert out.columns == ["id", "NOME", "ORDEM"]
+    assert sorted(rows(out, "NOME", "id")) == [("A", 15), ("B", 16), ("C", 17)]
+    warnings = []
+    unordered = record_id(df, warnings=warnings)
+    assert sorted(r["id"] for r in unordered.collect()) == [1, 2, 3]
+    assert warnings == ["non_deterministic_without_order_by"] and unordered.columns == ["id", "NOME", "ORDEM"]
+    groups = spark.createDataFrame([("A", 2), ("A", 1), ("B", 1), ("B", 2)], "GRUPO string, ORDEM bigint")
+    per = record_id(groups, "n", order_by=["ORDEM"], partition_by=["GRUPO"])
+    assert sorted(rows(per, "GRUPO", "ORDEM", "n")) == [("A", 1, 1), ("A", 2, 2), ("B", 1, 1), ("B", 2, 2)]
+    with pytest.raises(ValueError):
+        record_id(df, start_at=1, start_at_offset=-1)
+
+
 def test_number_rows_ranges_equal_single_window(spark):
     data = [(i % 7 if i % 11 else None, i) for i in range(500)]
     df = spark.createDataFrame(data, "a int, b int")
