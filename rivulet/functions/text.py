@@ -52,11 +52,11 @@ def default_value(c: Column, null_value=None, empty_value=None) -> Column:
 
 
 def map_values(c: Column, pairs: Sequence[tuple], fallback=None, *,
-               keep_original: bool = False) -> Column:
+               keep_original: bool = True) -> Column:
     """Map values by equality, the first matching pair winning.
 
-    Without a fallback the original value is kept when ``keep_original`` is
-    set, else the result is null.  Null input never equals a pair and gets the
+    Without a fallback the original value is kept (or null when
+    ``keep_original`` is false).  Null input never equals a pair and gets the
     fallback.
     """
     if not pairs:
@@ -91,13 +91,15 @@ SPECIAL_TOKENS = {
 }
 
 
-def template(text: str, resolve=None) -> Column:
+def template(text: str, resolve=None, *, null_as_empty: bool = False) -> Column:
     """Text template ``'literal {{column}} literal'`` as a concatenation.
 
     Literals and referenced columns are joined with ``concat``, so the result is
     null when any referenced value is null.  A template that is a single token
     keeps the column's own type.  ``{{$now}}``, ``{{$today}}`` and
-    ``{{$uuid}}`` give the query's time, date and a fresh identifier.
+    ``{{$uuid}}`` give the query's time, date and a fresh identifier.  With
+    ``null_as_empty`` (the parameter-value form) a null value counts as empty
+    text in a template that mixes literals and values.
     """
     resolve = resolve or (lambda name: F.col("`" + name.replace("`", "``") + "`"))
     parts, pos = [], 0
@@ -111,7 +113,13 @@ def template(text: str, resolve=None) -> Column:
         parts.append(F.lit(text[pos:]))
     if len(parts) == 1 and isinstance(parts[0], tuple):
         return parts[0][1]
-    return F.concat(*[p[1].cast("string") if isinstance(p, tuple) else p for p in parts])
+    def part(p):
+        if not isinstance(p, tuple):
+            return p
+        text_value = p[1].cast("string")
+        return F.coalesce(text_value, F.lit("")) if null_as_empty else text_value
+
+    return F.concat(*[part(p) for p in parts])
 
 
 # Parameter-value transforms.  Unlike the mapper's helpers these follow

@@ -100,7 +100,7 @@ def join(left: DataFrame, right: DataFrame, on, how: str = "inner", *,
     are null on unmatched right rows unless ``coalesce_keys`` is set.
 
     ``columns`` replaces the default list with SQL text over the aliases ``l``
-    and ``r`` or with Columns.  ``broadcast_rows`` broadcasts the right side of
+    and ``r``, ``{"expression": sql, "alias": name}`` items or Columns.  ``broadcast_rows`` broadcasts the right side of
     an inner or left join after checking it is no larger than that.
     ``salt_hot_keys`` salts keys of the left side that hold at least
     ``min_share`` of its rows (for inner/left joins whose right keys are unique).
@@ -133,7 +133,13 @@ def join(left: DataFrame, right: DataFrame, on, how: str = "inner", *,
         cond.append(F.col(f"l.{salt}") == F.col(f"r.{salt}"))
     joined = l.join(r, reduce(lambda a, b: a & b, cond), how)
     if columns is not None:
-        return joined.select(*[F.expr(c) if isinstance(c, str) else c for c in columns])
+        def one(c):
+            if isinstance(c, str):
+                return F.expr(c)
+            if isinstance(c, dict):
+                return F.expr(c["expression"]).alias(c["alias"]) if c.get("alias") else F.expr(c["expression"])
+            return c
+        return joined.select(*[one(c) for c in columns])
     right_keys = {b for _, b in pairs}
     left_key_of = {a: b for a, b in pairs}
     out, taken = [], set()

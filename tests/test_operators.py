@@ -119,13 +119,16 @@ def test_text_helpers(spark):
         tx.default_value(F.col("a"), empty_value="E").alias("a2"),
         tx.concat_with_separator([F.col("a"), F.col("b")], "|").alias("c"),
         tx.template("x{{b}}y").alias("t"),
-        tx.map_values(F.col("b"), [("x", "X")], keep_original=True).alias("m"),
+        tx.map_values(F.col("b"), [("x", "X")]).alias("m"),
+        tx.map_values(F.col("a"), [("x", "X")]).alias("m2"),
+        tx.template("<{{a}}|{{b}}>", null_as_empty=True).alias("t2"),
         tx.apply_transforms(F.col("a"), ["trim", {"type": "truncate", "length": 3}]).alias("cut"),
     ).collect()
     assert out[0]["plain"] == "  Aa12 " and out[0]["digits"] == "12"
     assert out[0]["b2"] == "N" and out[1]["b2"] == "x" and out[1]["a2"] == "E"
     assert out[0]["c"] == "  Açaí-12 |" and out[0]["t"] is None and out[1]["t"] == "xxy"
-    assert out[1]["m"] == "X" and out[0]["m"] is None
+    assert out[1]["m"] == "X" and out[0]["m"] is None and out[0]["m2"] == "  Açaí-12 "
+    assert out[0]["t2"] == "<  Açaí-12 |>"
     assert out[0]["cut"] == "Aça"
 
 
@@ -141,6 +144,8 @@ def test_join_types_and_names(spark):
     assert right_rows == [(1, "x"), (None, "y")]
     full = join(left, right, ["k"], "full", coalesce_keys=True)
     assert sorted([r["k"] for r in full.collect()], key=str) == [1, 2, 3, None]
+    picked = join(left, right, ["k"], "inner", columns=["l.k", {"expression": "r.v", "alias": "rv"}])
+    assert rows(picked, "k", "rv") == [(1, "x")]
     with pytest.raises(ValueError):
         join(left, right, ["k"], "cross")
 
