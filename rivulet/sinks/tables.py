@@ -38,11 +38,18 @@ _LOG_SCHEMA = T.StructType([
 
 
 class FileTable:
-    """A Parquet load target with atomic snapshot commits."""
+    """A Parquet load target with atomic snapshot commits.
+
+    The object remembers the newest commit it has read or written, so one
+    load reads the commit log at most once; open a new object to see commits
+    made elsewhere.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # newest commit as last read or written by this object (single writer)
+        self._known_head = None
 
     # -- snapshot log -------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -52,10 +59,14 @@ class FileTable:
             return None
 
     def _head(self):
+        if self._known_head is not None:
+            return self._known_head
         log = self._log()
         if log is None:
             return None
-        return log.orderBy(F.col("version").desc()).limit(1).first()
+        row = log.orderBy(F.col("version").desc()).limit(1).first()
+        self._known_head = None if row is None else row.asDict()
+        return self._known_head
 
     def exists(self) -> bool:
         return self._head() is not None
@@ -101,6 +112,7 @@ class FileTable:
                schema.json(), meta)
         self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/_log")
+        self._known_head = dict(zip(_LOG_SCHEMA.names, row))
         return version
 
     # -- loads --------------------------------------------------------------
