@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.plans.fiscal import ITEM_COLUMNS, ITEM_TARGET_TYPES, table
-from rivulet.session import fresh_dir
+from rivulet.session import fresh_dir, work_dir
 from rivulet.sinks import dead_letter as dlq
 from rivulet.sinks.bulk import cast_rejects, typed_load_frame
 from rivulet.sinks.tables import FileTable
@@ -54,6 +54,8 @@ def load_items(items: DataFrame, target: FileTable, dead_letters: FileTable,
     report: received, duplicates removed, written, rejected and the target's
     row count afterwards.
     """
+    work_dir(items.sparkSession)  # checkpoints go to the shared work folder
+    target.exists(), dead_letters.exists()  # read both commit logs before any observation
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     seen = Observation("received")
     raw = items.select(*ITEM_COLUMNS).observe(seen, F.count(F.lit(1)).alias("n"))

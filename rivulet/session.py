@@ -39,6 +39,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
         return path.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

@@ -126,8 +126,14 @@ def bulk_insert(df: DataFrame, target, column_mapping: dict, target_types: Seque
 
     from rivulet.sinks import dead_letter as dlq
 
+    from rivulet.session import work_dir
+
     if on_reject not in ("split", "abort"):
         raise ValueError("on_reject must be 'split' or 'abort'")
+    work_dir(df.sparkSession)
+    target.exists()  # read the commit logs before any observation is registered
+    if dead_letters is not None:
+        dead_letters.exists()
     seen = Observation("bulk_received")
     mapped = df.observe(seen, F.count(F.lit(1)).alias("n")).select(
         *[(col(src) if isinstance(src, str) else src).alias(tgt) for tgt, src in column_mapping.items()])

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import uuid
 from functools import reduce
 from typing import Sequence
@@ -37,6 +38,16 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+_UNKNOWN = object()
+
+
+def _local_path(path: str) -> str | None:
+    """The local file-system path of ``path``, or None for other file systems."""
+    if path.startswith("file:"):
+        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
+    return None if "://" in path else path
+
+
 class FileTable:
     """A Parquet load target with atomic snapshot commits.
 
@@ -49,17 +60,21 @@ class FileTable:
         self.spark = spark
         self.root = root.rstrip("/")
         # newest commit as last read or written by this object (single writer)
-        self._known_head = None
+        self._known_head = _UNKNOWN
 
     # -- snapshot log -------------------------------------------------------
     def _log(self) -> DataFrame | None:
+        path = f"{self.root}/_log"
+        local = _local_path(path)
+        if local is not None and not os.path.isdir(local):
+            return None
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(path)
         except AnalysisException:
             return None
 
     def _head(self):
-        if self._known_head is not None:
+        if self._known_head is not _UNKNOWN:
             return self._known_head
         log = self._log()
         if log is None:
