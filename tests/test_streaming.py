@@ -140,3 +140,18 @@ def test_numeric_helpers_and_template_tokens(spark):
                   template("{{$today}}").alias("t"), template("id {{$uuid}}").alias("u")).first()
     assert r["d"] is None and r["ce"] == 3.0 and str(r["dec"]) == "2.345" and r["r"] == 2.35
     assert r["k"] == "big" and r["t"] == dt.date.today() and r["u"].startswith("id ")
+
+
+def test_replayed_batch_is_not_applied_twice(spark, tmp_work):
+    from rivulet.sinks.tables import MergeOnReadTable
+
+    table = MergeOnReadTable(spark, f"{tmp_work}/t", ["id"], mode="upsert")
+    batch = spark.createDataFrame([(1, 10)], "id bigint, v bigint")
+    assert jobs.not_yet_applied(table, 0)
+    table.apply(batch, meta="batch:0")
+    assert not jobs.not_yet_applied(table, 0)
+    assert jobs.not_yet_applied(table, 1)
+    table.apply(spark.createDataFrame([(1, 11), (2, 20)], "id bigint, v bigint"), meta="batch:1")
+    table.compact()
+    assert not jobs.not_yet_applied(table, 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 11), (2, 20)]
