@@ -1,6 +1,6 @@
 """Laws checked on generated inputs: splits partition the rows, text splitting
 agrees with plain Python, de-duplication keeps exactly one input row per key,
-pivot sums agree with a grouped sum."""
+pivot sums agree with a grouped sum, unpivot and union keep every value."""
 
 from collections import Counter
 
@@ -97,3 +97,30 @@ def test_pivot_sum_agrees_with_grouped_sum(spark, rows):
             assert row[cols["sum"]] == sum(matching)
             assert row[cols["count"]] == len(matching)
     assert out.filter(F.col("r").isNull()).count() == 0
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 9), values, values), max_size=20))
+def test_unpivot_gives_one_row_per_row_and_value_column(spark, rows):
+    from rivulet.operators.reshape import unpivot
+
+    df = spark.createDataFrame(rows, "id int, a int, b int")
+    out = unpivot(df, ["id"], ["a", "b"]).collect()
+    assert len(out) == 2 * len(rows)
+    assert Counter((r["id"], r["variable"], r["value"]) for r in out) == \
+        Counter([(i, "a", a) for i, a, _ in rows] + [(i, "b", b) for i, _, b in rows])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 5), st.text(alphabet="xy", max_size=3)), max_size=10),
+       st.lists(st.tuples(st.integers(0, 5), st.booleans()), max_size=10))
+def test_union_by_name_keeps_every_row(spark, left, right):
+    from rivulet.operators.reshape import union
+
+    a = spark.createDataFrame(left, "id int, name string")
+    b = spark.createDataFrame(right, "id int, flag boolean")
+    out = union([a, b], add_source_col=True)
+    assert out.columns == ["_source", "id", "name", "flag"]
+    got = Counter(tuple(r) for r in out.collect())
+    want = Counter([("input_1", i, n, None) for i, n in left] + [("input_2", i, None, f) for i, f in right])
+    assert got == want
