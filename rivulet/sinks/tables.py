@@ -210,20 +210,46 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*out)
 
 
-def merge_frames(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
-                 update_columns: Sequence[str] | None = None) -> tuple[DataFrame, Observation]:
-    """The merged rows of an upsert as one full outer join (incoming has unique keys).
+class _MergeCounts:
+    """Updated and inserted counts: observed during the write, or known up front."""
+
+    def __init__(self, updated, inserted):
+        self._updated, self._inserted = updated, inserted
+
+    @property
+    def get(self) -> dict:
+        def value(v):
+            return v.get["n"] if isinstance(v, Observation) else v
+        return {"updated": value(self._updated), "inserted": value(self._inserted)}
+
 
-    Returns the merged frame and an Observation that, once the frame is
-    written, holds the ``updated`` and ``inserted`` counts.
+def merge_frames(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
+                 update_columns: Sequence[str] | None = None, *,
+                 broadcast_rows: int | None = 1_000_000):
+    """The merged rows of an upsert (incoming has unique keys).
+
+    When ``incoming`` is proved to hold at most ``broadcast_rows`` rows, the
+    target is joined map-side against a broadcast of it, so the large table is
+    scanned and rewritten but never shuffled; otherwise one full outer join
+    is used.  Returns the merged frame and an object whose ``get`` holds the
+    ``updated`` and ``inserted`` counts once the frame is written.
     """
+    from rivulet.operators.join import at_most_rows
+
     keys = list(keys)
     if update_columns is None:
         update_columns = [c for c in incoming.columns if c not in keys]
-    i = incoming.select("*", F.lit(True).alias("__in")).alias("i")
+
+    def cond_of():
+        return reduce(lambda a, b: a & b, [F.col(f"t.`{k}`") == F.col(f"i.`{k}`") for k in keys])
+
+    small = broadcast_rows is not None and at_most_rows(incoming, broadcast_rows)
+    i = incoming.select("*", F.lit(True).alias("__in"))
+    if small:
+        i = F.broadcast(i)
+    i = i.alias("i")
     t2 = target.select("*", F.lit(True).alias("__tg")).alias("t")
-    cond = reduce(lambda a, b: a & b, [F.col(f"t.`{k}`") == F.col(f"i.`{k}`") for k in keys])
-    joined = t2.join(i, cond, "full")
+    joined = t2.join(i, cond_of(), "left" if small else "full")
     in_incoming = F.col("i.__in").isNotNull()
     in_target = F.col("t.__tg").isNotNull()
     out = []
@@ -236,13 +262,23 @@ def merge_frames(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
         else:
             value = F.col(f"t.`{c}`")
         out.append(value.cast(f.dataType).alias(c))
-    obs = Observation("merge")
-    merged = joined.observe(
-        obs,
-        F.count(F.when(in_incoming & in_target, F.lit(1))).alias("updated"),
-        F.count(F.when(in_incoming & ~in_target, F.lit(1))).alias("inserted"),
-    ).select(*out)
-    return merged, obs
+    if not small:
+        updated, inserted = Observation("merge_updated"), Observation("merge_inserted")
+        merged = joined.observe(updated, F.count(F.when(in_incoming & in_target, F.lit(1))).alias("n")) \
+            .observe(inserted, F.count(F.when(in_incoming & ~in_target, F.lit(1))).alias("n")) \
+            .select(*out)
+        return merged, _MergeCounts(updated, inserted)
+    kept = joined.select(*out)
+    key_rows = incoming.select(*[col(k) for k in keys])
+    # keys of the (small) incoming batch already in the target: found by a
+    # map-side semi join over the target's key columns, small by construction
+    matched = target.join(F.broadcast(key_rows), keys, "left_semi").select(*[col(k) for k in keys]) \
+        .distinct()
+    fresh = incoming.join(matched, keys, "left_anti")
+    fresh_rows = align_to(fresh.select(*keys, *[c for c in update_columns if c in incoming.columns]),
+                          target.schema)
+    counts = _MergeCounts(matched.count(), fresh.count())
+    return kept.unionByName(fresh_rows), counts
 
 
 class MergeOnReadTable:
