@@ -65,6 +65,7 @@ CASES = [
     (reports.late_item_extracts, reports.LATE_ITEM_EXTRACTS_SQL),
     (reports.execution_health, reports.EXECUTION_HEALTH_SQL),
     (reports.invoice_due_schedule, reports.INVOICE_DUE_SCHEDULE_SQL),
+    (reports.branch_operation_pivot, reports.BRANCH_OPERATION_PIVOT_SQL),
     (uploads.upload_header_check, uploads.UPLOAD_HEADER_CHECK_SQL),
     (loads.item_bulk_insert, loads.ITEM_BULK_INSERT_SQL),
     (loads.item_cast_rejects, loads.ITEM_CAST_REJECTS_SQL),
