@@ -439,3 +439,13 @@ def test_gates_and_assertions(spark, items):
         assert_rules(items, rules, action="abort")
     assert assert_rules(items, rules, action="warn").count() == 4
     assert assert_rules(items, rules, action="drop").count() == 3
+
+
+def test_fan_out_warns_above_threshold_and_handles_nulls(spark):
+    df = spark.createDataFrame([(1, "/".join(["30"] * 12)), (2, None), (3, " / ")], "ID bigint, T string")
+    r = fan_out(df, "T", "/").first()
+    assert (r["rows_in"], r["rows_out"]) == (3, 12) and r["fan_out"] == 4.0 and not r["warn"]
+    r = fan_out(df.filter("ID = 1"), "T", "/").first()
+    assert r["fan_out"] == 12.0 and r["warn"]
+    empty = fan_out(df.limit(0), "T", "/").first()
+    assert (empty["rows_in"], empty["rows_out"], empty["fan_out"]) == (0, 0, None)
