@@ -7,3 +7,16 @@ pruned, and shuffles are placed only where grouping or joining needs them.
 """
 
 __version__ = "0.1.0"
+
+# Functions that run in Python workers (Arrow batch steps, stateful steps,
+# user sub-flows) are shipped by value, so workers need not have this
+# package installed or on their path.
+try:
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
