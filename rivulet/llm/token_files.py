@@ -103,10 +103,9 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     id_counts(tokens).coalesce(1).write.parquet(f"{folder}/frequencies")
     table = spark.sparkContext.broadcast(table_of(spark.read.parquet(f"{folder}/frequencies")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lowest = [row[0] for row in tokens.select("doc_id").where("doc_id is not null")
-              .repartitionByRange(parts, "doc_id").groupBy(F.spark_partition_id()).agg(F.min("doc_id")).collect()]
-    bounds = F.array(*[F.lit(value) for value in sorted(lowest)]) if lowest else F.array().cast("array<long>")
-    part = F.coalesce(F.size(F.filter(bounds, lambda bound: bound <= F.col("doc_id"))), F.lit(0))
+    bounds = tokens.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10_000)).head()[0]
+    bounds = F.array(*[F.lit(value) for value in sorted(set(bounds or []))]).cast("array<long>")
+    part = F.coalesce(F.size(F.filter(bounds, lambda bound: bound < F.col("doc_id"))), F.lit(0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

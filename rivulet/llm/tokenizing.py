@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_WORDS = 800_000
+JOINED_WORDS = 200
+PROBES = ("Niño", "THE", "größe", "Été", "a", "ing")
 
 
 class TextEncoder:
     """Encodes texts to little-endian id arrays, each closed by an end id.
 
     A tokenizer that drops white space treats every word on its own, so each
-    distinct word is encoded once and its ids are reused.  Other tokenizers get
-    the whole text.  The memory of words is emptied when it is full.
+    distinct word is encoded once per task and its ids are reused; other tokenizers
+    get the whole text.  Where the vocabulary marks word ends, plain words of Latin
+    letters are lower-cased here and encoded many at a time by the same model
+    without its normalizer, which gives the same ids several times faster.  The
+    memory of words is emptied when it is full.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -26,8 +32,25 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
-        self.by_word = self.ids(["a b \n c"]) == [b"".join(self.ids(["a", "b", "c"]))]
+        self.by_word = self.ids(["a, b \n c"]) == [b"".join(self.ids(["a", ",", "b", "c"]))]
         self.known: dict[bytes, bytes] = {}
+        self.letters: dict[str, bytes] = {}
+        self.plain = self.without_normalizer(tokenizer_file) if self.by_word else None
+
+    def without_normalizer(self, tokenizer_file: str) -> Tokenizer | None:
+        """The bare model for lower-case words separated by blanks, if it agrees with the tokenizer."""
+        with open(tokenizer_file, encoding="utf-8") as file:
+            word_end = json.load(file)["model"].get("end_of_word_suffix")
+        if not word_end:
+            return None
+        plain = Tokenizer(self.tokenizer.model)
+        plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
+        found = plain.encode_batch_fast([word.lower() for word in PROBES], add_special_tokens=False)
+        same = [np.array(one.ids, self.kind).tobytes() for one in found] == self.ids(PROBES)
+        return plain if same else None
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -38,18 +61,37 @@ class TextEncoder:
         texts = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
         if not self.by_word:
             return [ids + self.end for ids in self.ids([text.decode() for text in texts])]
-        return [self.encode_words(text.split()) for text in texts]
-
-    def encode_words(self, words: list[bytes]) -> bytes:
-        known = self.known
-        missing = [word for word in dict.fromkeys(words) if word not in known]
-        if missing:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                missing = list(dict.fromkeys(words))
-            known.update(zip(missing, self.ids([word.decode() for word in missing])))
-        out = b"".join(map(known.__getitem__, words)) + self.end
-        for word in missing:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return out
+        words = [text.split() for text in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+            self.letters.clear()
+        missing = list(set(chain.from_iterable(words)).difference(self.known))
+        self.known.update(zip(missing, self.encode_words([word.decode() for word in missing])))
+        return [b"".join(map(self.known.__getitem__, one)) + self.end for one in words]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; closing commas and full stops are encoded apart."""
+        if self.plain is None:
+            return self.ids(words)
+        bodies = [word.rstrip(",.") for word in words]
+        simple = [body.isalpha() and max(body) < "ɐ" and "İ" not in body for body in bodies]
+        bodies = [body.lower() for body in bodies]
+        ends = [word[len(body):] if plain else "" for word, body, plain in zip(words, bodies, simple)]
+        self.learn(list({body for body, plain in zip(bodies, simple) if plain}.difference(self.letters)))
+        rest = list({word for word, plain in zip(words, simple) if not plain}.union(ends).difference(("",)))
+        others = dict(zip(rest, self.ids(rest))) | {"": b""}
+        return [self.letters[body] + others[end] if plain else others[word]
+                for word, body, end, plain in zip(words, bodies, ends, simple)]
+
+    def learn(self, bodies: list[str]) -> None:
+        """Encode lower-case letter runs, joined by blanks, and cut the ids where words close."""
+        if not bodies:
+            return
+        texts = [" ".join(bodies[i:i + JOINED_WORDS]) for i in range(0, len(bodies), JOINED_WORDS)]
+        found = self.plain.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(one.ids, self.kind) for one in found])
+        cuts = ((np.flatnonzero(self.closes[ids]) + 1) * self.kind.itemsize).tolist()
+        if len(cuts) != len(bodies):
+            raise ValueError("the vocabulary does not close every word with a token of its own")
+        data = ids.tobytes()
+        self.letters.update(zip(bodies, (data[a:b] for a, b in zip([0, *cuts], cuts))))
