@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.llm import packing, quality_rules, sharding, site_quality, token_counts, token_files
+from rivulet.llm import decontaminate, line_dedup, packing, quality_rules, sharding, site_quality, token_counts, token_files
 from rivulet.session import fresh_dir
 from rivulet.sources.tables import read_table
 
@@ -50,3 +50,14 @@ def judge_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = site_quality.judged(read_table(spark, sf_dir, "documents").select("doc_id", "text", "source", "lang"),
                               read_table(spark, sf_dir, "labels"), "source", "lang", drop_text=True)
     return out.withColumn("kept", out["rejection"] < 0.5)
+
+
+def delete_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the line runs that an earlier place has, and how many lines went."""
+    return line_dedup.without_repeated_lines(
+        read_table(spark, sf_dir, "documents").select("doc_id", "text"), count="deleted_lines")
+
+
+def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far benchmark items cover each document."""
+    return decontaminate.contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
