@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.llm import decontaminate, line_dedup, packing, quality_rules, sharding, site_quality, token_counts, token_files
+from rivulet.llm import decontaminate, line_dedup, near_copies, packing, quality_rules, sharding, site_quality, token_counts, token_files
 from rivulet.session import fresh_dir
 from rivulet.sources.tables import read_table
 
@@ -61,3 +61,8 @@ def delete_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far benchmark items cover each document."""
     return decontaminate.contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies.near_copy_groups(read_table(spark, sf_dir, "documents")).drop("text_key")
