@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rivulet.llm import decontaminate, line_dedup, near_copies, packing, quality_rules, sharding, site_quality, token_counts, token_files
+from rivulet.llm import decontaminate, line_dedup, near_copies, packing, quality_rules, repeated_bytes, sharding, site_quality, token_counts, token_files
 from rivulet.session import fresh_dir
 from rivulet.sources.tables import read_table
 
@@ -66,3 +67,9 @@ def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.near_copy_groups(read_table(spark, sf_dir, "documents")).drop("text_key")
+
+
+def cut_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes found elsewhere, and a digest of the rest."""
+    left = repeated_bytes.without_repeated_bytes(read_table(spark, sf_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
