@@ -69,24 +69,8 @@ def short_matches(documents_rows: DataFrame, short: DataFrame) -> DataFrame:
             .select("row", "item_id", F.col("position").alias("first"), (F.col("position") + F.col("n")).alias("last")))
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
-    """One row per document: how many of its words benchmark items cover, and by which items.
-
-    A window is ``window`` consecutive words of an item, or all words of a shorter
-    one.  Every document word inside an occurrence of a window is hit; a document is
-    contaminated when at least ``percent`` of its words are hit.  Returns doc_id,
-    n_words, n_hit, n_items, items_sha256 (over the sorted, comma-joined item ids) and
-    contaminated.
-
-    Steps: find where documents hold three-word shingles of the benchmark; order the
-    shingles by how often the corpus has them, and let only those alignments of an
-    item with a document through that hold the rarest shingle of one of the item's
-    windows; an unbroken run of shingles along such an alignment that is as long as a
-    window is an exact occurrence.
-
-    Null and empty texts have no words and are clean; so is every document if the
-    benchmark is empty.  Repeated rows give repeated results.
-    """
+def measured(documents: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
+    """The result of ``contamination`` with a key (``row``) of each document's id and text."""
     spark = documents.sparkSession
     items_dir, found_dir = fresh_dir(spark, "benchmark-shingles"), fresh_dir(spark, "shared-shingles")
     item_shingles(benchmark).withColumn("shingle", F.xxhash64("a", "b", "c")).write.parquet(items_dir)
@@ -125,6 +109,36 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
                .agg(F.sum("new").cast("long").alias("n_hit"), F.collect_set(F.col("item_id").cast("string")).alias("items")))
     hit, ids = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))
     return (found.where((F.col("shingle") == DOCUMENT_MARK) & (F.col("position") == 0)).join(matched, "row", "left")
-            .select("doc_id", "n_words", hit.cast("long").alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
+            .select("row", "doc_id", "n_words", hit.cast("long").alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
                     F.sha2(F.array_join(F.array_sort(ids), ","), 256).alias("items_sha256"),
                     ((hit > 0) & (100 * hit >= percent * F.col("n_words"))).alias("contaminated")))
+
+
+def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
+    """One row per document: how many of its words benchmark items cover, and by which items.
+
+    A window is ``window`` consecutive words of an item, or all words of a shorter
+    one.  Every document word inside an occurrence of a window is hit; a document is
+    contaminated when at least ``percent`` of its words are hit.  Returns doc_id,
+    n_words, n_hit, n_items, items_sha256 (over the sorted, comma-joined item ids) and
+    contaminated.
+
+    Steps: find where documents hold three-word shingles of the benchmark; order the
+    shingles by how often the corpus has them, and let only those alignments of an
+    item with a document through that hold the rarest shingle of one of the item's
+    windows; an unbroken run of shingles along such an alignment that is as long as a
+    window is an exact occurrence.
+
+    Null and empty texts have no words and are clean; so is every document if the
+    benchmark is empty.  Repeated rows give repeated results.
+    """
+    return measured(documents, benchmark, window, percent).drop("row")
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
+    """The documents that ``contamination`` doesn't mark, with all their columns."""
+    marked = measured(documents, benchmark, window, percent).where("contaminated").select("row").distinct()
+    folder = fresh_dir(documents.sparkSession, "contaminated")
+    marked.write.parquet(folder)
+    marked = small(documents.sparkSession.read.parquet(folder)).alias("m")
+    return documents.alias("d").join(marked, F.xxhash64("d.doc_id", "d.text") == F.col("m.row"), "left_anti")
