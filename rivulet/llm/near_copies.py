@@ -11,6 +11,7 @@ such combinations are keys that far fewer documents have.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ SHINGLE_WORDS = 3
 COUNTER_BITS = 20
 COUNTERS_PER_ROW = 4096
 SKETCH_BYTES = 256
+BRIEF_WORDS = 8
 BROADCAST_SETS = 1_000_000
 
 
@@ -54,8 +56,8 @@ def counter(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(63 - COUNTER_BITS)).astype(np.int64)
 
 
-def frequent_classes(documents: DataFrame, times: int = 8, least: int = 64) -> np.ndarray:
-    """Marks, among 2**COUNTER_BITS classes of shingles, those far more frequent than the mean.
+def frequent_classes(documents: DataFrame) -> np.ndarray:
+    """Marks, among 2**COUNTER_BITS classes of shingles, those clearly more frequent than chance has it.
 
     Every shingle of every document is counted; the table has the same size for any corpus.
     """
@@ -80,7 +82,7 @@ def frequent_classes(documents: DataFrame, times: int = 8, least: int = 64) -> n
     if not rows:
         return np.zeros(1 << COUNTER_BITS, bool)
     total = np.concatenate([np.frombuffer(row["counts"], np.int64) for row in sorted(rows, key=lambda row: row["place"])])
-    return total > max(least, times * total.mean())
+    return total > total.mean() + 8 * np.sqrt(total.mean()) + 32
 
 
 def index_keys(values: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -102,7 +104,7 @@ def index_keys(values: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, text_key, number of shingles n, a key of the whole set, its index keys and parity sketch."""
+    """doc_id, text_key, number of shingles n, a key of the whole set, its index keys, parity sketch and a brief form of it."""
     frequent = documents.sparkSession.sparkContext.broadcast(np.packbits(frequent_classes(documents)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,15 +121,17 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                                    minlength=len(chunk) * SKETCH_BYTES * 8) & 1
                 sketches = np.packbits(bits.astype(np.uint8).reshape(len(chunk), -1), axis=1)
                 keys = [index_keys(values[a:b], common[a:b]).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:])]
+                brief = np.bitwise_xor.reduce(sketches.reshape(len(chunk), -1, BRIEF_WORDS * 8), axis=1)
                 rows = batch.slice(chunk.first, len(chunk))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_key"), pa.array(sizes), pa.array(whole, mask=sizes == 0),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array([one.tobytes() for one in sketches])],
-                    ["doc_id", "text_key", "n", "set_id", "keys", "sketch"])
+                     pa.array(keys, pa.list_(pa.int64())), pa.array([one.tobytes() for one in sketches]),
+                     pa.array(list(np.ascontiguousarray(brief).view(np.int64)), pa.list_(pa.int64()))],
+                    ["doc_id", "text_key", "n", "set_id", "keys", "sketch", "brief"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        describe, f"doc_id {kind}, text_key long, n long, set_id long, keys array<long>, sketch binary")
+        describe, f"doc_id {kind}, text_key long, n long, set_id long, keys array<long>, sketch binary, brief array<long>")
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -141,6 +145,13 @@ def similar_size(left: Column, right: Column) -> Column:
     return F.least(left, right) * 100 >= F.greatest(left, right) * PERCENT
 
 
+def may_link(one: Column, other: Column, together: Column) -> Column:
+    """False only if the brief sketches differ in more bits than similar sets of that total size can."""
+    apart = reduce(Column.__add__, [F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i))))
+                                    for i in range(BRIEF_WORDS)])
+    return apart * (100 + PERCENT) <= together * (100 - PERCENT)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold.
 
@@ -220,8 +231,9 @@ def linked_sets(sets: DataFrame, documents: DataFrame) -> DataFrame:
 
     Sets with a common key are first compared with one leader of that key: each set
     with the leader it meets most often, then with those still in other components.
-    Last, every pair with a common key that is still apart is compared.  A large
-    group of near copies is joined by its leaders, so its pairs are never listed.
+    Last, every pair with a common key that is still apart is compared, by brief
+    sketches first.  A large group of near copies is joined by its leaders, so its
+    pairs are never listed.
     """
     posts = sets.select("set_id", "n", F.explode("keys").alias("key"))
     member = F.struct(F.xxhash64("key", "set_id").alias("draw"), "set_id", "n")
@@ -240,12 +252,13 @@ def linked_sets(sets: DataFrame, documents: DataFrame) -> DataFrame:
         "key", "set_id", "n", F.coalesce("component", "set_id").alias("component")), "grouped-keys")
     open_keys = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low != high").select("key"))
-    rest = grouped.join(open_keys, "key", "left_semi")
-    other = rest.select("key", F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_component"))
-    left = (rest.withColumnRenamed("set_id", "a").join(other, "key")
-            .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("b_component"))
-                   & similar_size(F.col("n"), F.col("b_n"))).select("a", "b").distinct()
-            .join(met.select(*pair), ["a", "b"], "left_anti"))
+    rest = grouped.join(open_keys, "key", "left_semi").join(sets.select("set_id", "brief"), "set_id")
+    one, other = rest.alias("one"), rest.alias("other")
+    left = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.set_id") < F.col("other.set_id"))
+                    & (F.col("one.component") != F.col("other.component"))
+                    & similar_size(F.col("one.n"), F.col("other.n"))
+                    & may_link(F.col("one.brief"), F.col("other.brief"), F.col("one.n") + F.col("other.n"))).select(
+        F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
     return components(links.union(verified(left, sets, documents)))
 
 
@@ -261,7 +274,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     described = stored(describe_sets(documents), "shingle-sets")
     sets = stored(described.where("n > 0").groupBy("set_id").agg(
         F.first("n").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("source"),
-        F.first("keys").alias("keys"), F.first("sketch").alias("sketch")), "different-sets")
+        F.first("keys").alias("keys"), F.first("sketch").alias("sketch"), F.first("brief").alias("brief")), "different-sets")
     labels = linked_sets(sets, documents)
     grouped = described.select("doc_id", "text_key", "n", "set_id").join(labels, "set_id", "left").select(
         "doc_id", "text_key", "n", F.coalesce("component", "set_id").alias("component"))

@@ -24,7 +24,7 @@ from rivulet.llm.near_copies import stored
 LENGTH = 200
 GRAM = 32
 LARGEST_BUCKET = 4096
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 100_000
 
 
 def smallest_grams(chunk: TextChunk, grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
