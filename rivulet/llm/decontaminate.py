@@ -35,7 +35,7 @@ def shingles(words: Column) -> Column:
 def item_shingles(benchmark: DataFrame) -> DataFrame:
     """Every shingle of every item: item_id, a key of the text, its words n, the place k and the words a, b, c."""
     words = F.filter(word_list(F.col("text")), lambda word: word != "")
-    return (benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0).distinct()
+    return (benchmark.where("item_id is not null").select("item_id", words.alias("words")).where(F.size("words") > 0).distinct()
             .select("item_id", F.xxhash64("words").alias("version"), F.size("words").alias("n"),
                     F.posexplode(shingles(F.col("words"))).alias("k", "s"))
             .select("item_id", "version", "n", "k", "s.*").where((F.col("k") == 0) | F.col("c").isNotNull()))
@@ -130,7 +130,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     window is an exact occurrence.
 
     Null and empty texts have no words and are clean; so is every document if the
-    benchmark is empty.  Repeated rows give repeated results.
+    benchmark is empty.  Items without an id are left out.  Repeated rows give repeated results.
     """
     return measured(documents, benchmark, window, percent).drop("row")
 

@@ -98,9 +98,9 @@ def later_copies(documents: DataFrame, least_words: int) -> DataFrame:
     longest = ranked.agg(F.max(F.greatest("onward", "back"))).head()[0] or 0
     found, size = [], 1
     while size <= longest:
-        whole = spans.where(F.col("length").between(size, 2 * size - 1)).join(ranked.select(*DOCUMENT, "line", "rank"),
-                                                                              [*DOCUMENT, "line"])
         ends = following(ranked, 0)
+        whole = spans.where(F.col("length").between(size, 2 * size - 1)).join(ends, at_same_line()).select(
+            *DOCUMENT, "line", "length", F.col("next_rank").alias("rank"))
         tail = whole.withColumn("begin", F.col("line")).withColumn("line", F.col("line") + F.col("length") - size)
         found.append(tail.join(ends, at_same_line()).select(
             *DOCUMENT, F.col("begin").alias("line"), "length", F.xxhash64("length", "rank", "next_rank").alias("rank")))

@@ -102,25 +102,28 @@ def fit(texts: pa.Array, target: np.ndarray, least: int = 4, penalty: float = 1.
     base = float(np.log((positive + 0.5) / (n - positive + 0.5)))
     if min(positive, n - positive) < 5:
         return NgramModel(empty, empty, base)
-    found = [(documents + chunk.first, bins) for chunk in text_chunks(texts, lower=True)
-             for documents, bins in (occurrences(chunk),)]
-    rows, columns = (np.concatenate(part) for part in zip(*found))
     held_out = np.arange(n) % 5 == 4
-    known = ~held_out[rows]
+    held, hits = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for chunk in text_chunks(texts, lower=True):
+        documents, bins = occurrences(chunk)
+        known = ~held_out[documents + chunk.first]
+        held += np.bincount(bins[known], minlength=1 << BITS)
+        hits += np.bincount(bins[known], target[documents[known] + chunk.first], 1 << BITS)
     trained = np.flatnonzero(~held_out)
     ones, zeros = target[trained].sum(), (1 - target[trained]).sum()
-    held = np.bincount(columns[known], minlength=1 << BITS)
-    hits = np.bincount(columns[known], target[rows[known]], 1 << BITS)
     share = held / (ones + zeros)
     spread = np.sqrt(share * (1 - share) * (1 / ones + 1 / zeros)) + 1e-12
-    chosen = np.flatnonzero((held >= least) & (np.abs(hits / ones - (held - hits) / zeros) / spread > 4))
+    wanted = (held >= least) & (np.abs(hits / ones - (held - hits) / zeros) / spread > 4)
+    chosen = np.flatnonzero(wanted)
     if not len(chosen):
         return NgramModel(empty, empty, base)
-    place = np.full(1 << BITS, -1)
-    place[chosen] = np.arange(len(chosen))
-    use = known & (place[columns] >= 0)
+    place = np.cumsum(wanted) - 1
+    found = [(documents + chunk.first, place[bins]) for chunk in text_chunks(texts, lower=True)
+             for documents, bins in (occurrences(chunk, wanted),)]
+    rows, columns = (np.concatenate(part) for part in zip(*found))
+    use = ~held_out[rows]
     index = np.cumsum(~held_out) - 1
-    weights, bias = descend(index[rows[use]], place[columns[use]], (len(trained), len(chosen)),
+    weights, bias = descend(index[rows[use]], columns[use], (len(trained), len(chosen)),
                             target[trained], penalty, 200)
     model = NgramModel(chosen, weights, bias)
     raw, truth = model.logits(texts.filter(pa.array(held_out))), target[held_out]

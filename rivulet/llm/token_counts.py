@@ -15,7 +15,10 @@ REMEMBERED_WORDS = 1_000_000
 
 
 def byte_pieces(vocabulary: Iterable[str], word_end: str = "</w>") -> list[tuple[int, ...]]:
-    """Vocabulary entries as byte sequences; an entry that closes a word ends in WORD_END.
+    """Vocabulary entries as byte sequences; one that closes a word ends in WORD_END.
+
+    Entries for the inside of a word may also stand at its end, so a vocabulary with
+    all single bytes can spell every word.
 
     Byte-level vocabularies spell printable bytes as themselves and the others, in
     order, as the characters from U+0100 on.
@@ -28,7 +31,8 @@ def byte_pieces(vocabulary: Iterable[str], word_end: str = "</w>") -> list[tuple
         body = entry.removesuffix(word_end)
         if all(letter in spelled for letter in body):
             pieces.append((*(spelled[letter] for letter in body), *([WORD_END] if body != entry else [])))
-    return [piece for piece in pieces if piece]
+    closing = {(*piece, WORD_END) for piece in pieces if piece and piece[-1] != WORD_END}
+    return [piece for piece in {*pieces, *closing} if piece]
 
 
 class PieceCounter:
