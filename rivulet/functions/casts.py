@@ -17,6 +17,12 @@ from pyspark.sql import types as T
 # result; 20 integer digits still exceed every integer type's range.
 _DECIMAL_TEXT = "decimal(38,18)"
 
+# Plain and exponent numbers; type suffixes, 'nan' and 'inf' are not numbers here.
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+# Year, month and day in full, alone or before a time.
+_FULL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+
 # Type names accepted by the mapper's optional cast, with their Spark types.
 CAST_TYPES = {
     "string": T.StringType(),
@@ -38,12 +44,13 @@ def text_to_integer(c: Column, target: str = "int") -> Column:
 
 def text_to_double(c: Column) -> Column:
     """Trimmed text -> double; null when not a number ('2,5', 'abc', '')."""
-    return F.trim(c.cast("string")).try_cast("double")
+    t = F.trim(c.cast("string"))
+    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
 def decimal_text_to_double(c: Column) -> Column:
     """Trimmed text with '.' or ',' as decimal mark -> double, null when not a number."""
-    return F.regexp_replace(F.trim(c), ",", ".").try_cast("double")
+    return text_to_double(F.regexp_replace(c, ",", "."))
 
 
 def to_integer(c: Column, source_type: T.DataType, target: str = "int") -> Column:
@@ -69,6 +76,10 @@ def safe_cast(c: Column, type_name: str, source_type: T.DataType | None = None)
         if source_type is None or isinstance(source_type, T.StringType):
             return text_to_double(c)
         return c.try_cast("double")
+    if name in ("date", "datetime") and (source_type is None or isinstance(source_type, T.StringType)):
+        t = F.trim(c)
+        moment = F.when(t.rlike(_FULL_DATE), t.try_cast("timestamp_ntz"))
+        return moment.cast("date") if name == "date" else moment
     return c.try_cast(CAST_TYPES[name])
 
 

@@ -6,6 +6,7 @@ import re
 from typing import Any, Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,25 +41,24 @@ def apply_user_code(df: DataFrame, fn: Callable[[DataFrame], Any], *,
 
 
 _INTERPOLATION = re.compile(r"\{\s*[A-Za-z_][A-Za-z0-9_]*\s*\}")
-_QUOTED = re.compile(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`(?:[^`]|``)*`")
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
+_QUERY = re.compile(r"\s*(select|with)\b", re.I)
+_NOT_CODE = re.compile(
+    r"""(?P<quoted>'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`)|--[^\n]*|/\*.*?\*/""", re.S)
 
 
-def _without_quoted(text: str) -> str:
-    return _QUOTED.sub(lambda m: " " * len(m.group(0)), text)
+def _code_only(text: str) -> str:
+    """The text at the same length, with comments blanked and quoted text as letters."""
+    return _NOT_CODE.sub(lambda m: ("x" if m["quoted"] else " ") * len(m[0]), text)
 
 
 def split_statements(script: str) -> list[str]:
     """Statements of a script split on ``;`` outside quotes and comments."""
-    text = _COMMENTS.sub(" ", script)
-    masked = _without_quoted(text)
-    out, start = [], 0
-    for i, ch in enumerate(masked):
-        if ch == ";":
-            out.append(text[start:i])
-            start = i + 1
-    out.append(text[start:])
-    return [s.strip() for s in out if s.strip()]
+    masked, out, start = _code_only(script) + ";", [], 0
+    for end in (i for i, ch in enumerate(masked) if ch == ";"):
+        if masked[start:end].strip():
+            out.append(script[start:end].strip())
+        start = end + 1
+    return out
 
 
 def run_sql_script(spark: SparkSession, script: str, params: dict | None = None,
@@ -70,13 +70,13 @@ def run_sql_script(spark: SparkSession, script: str, params: dict | None = None,
     ``output_columns`` is given, the result's names must match it
     case-insensitively and in order.
     """
-    if _INTERPOLATION.search(_without_quoted(_COMMENTS.sub(" ", script))):
+    if _INTERPOLATION.search(_code_only(script)):
         raise ValueError("text interpolation of parameters is not allowed; use :name bindings")
     statements = split_statements(script)
     if not statements:
         raise ValueError("empty script")
     last = statements[-1]
-    if not re.match(r"(?is)^\s*(select|with)\b", last):
+    if not _QUERY.match(_code_only(last)):
         raise ValueError("the last statement must be a query (SELECT or WITH)")
     params = params or {}
     for stmt in statements[:-1]:
@@ -93,38 +93,32 @@ def run_sql_script(spark: SparkSession, script: str, params: dict | None = None,
     return df
 
 
-_MUTATING = re.compile(
-    r"\b(insert|update|delete|drop|create|alter|truncate|merge|grant|revoke|replace|attach|"
-    r"detach|copy|call|set|reset|use|refresh|cache|uncache|load|msck|analyze|vacuum)\b", re.I)
-
-
 def check_read_only(query: str) -> str:
-    """Validate an ad-hoc query: one statement starting with SELECT or WITH, no writes.
+    """Validate that an ad-hoc text is one statement starting with SELECT or WITH.
 
-    Comments are removed first.  Returns the cleaned statement or raises
-    ``ValueError`` before any data is read.
+    Comments and quoted text may hold anything.  Returns the text as written, without
+    a closing semicolon, or raises ``ValueError``.
     """
-    text = _COMMENTS.sub(" ", query).strip()
-    masked = _without_quoted(text).rstrip()
-    while masked.endswith(";"):
-        masked = masked[:-1].rstrip()
-        text = text[:len(masked)]
+    masked = _code_only(query).rstrip("; \t\r\n")
     if ";" in masked:
         raise ValueError("only one statement is allowed")
-    if not re.match(r"(?is)^\s*(select|with)\b", masked):
+    if not _QUERY.match(masked):
         raise ValueError("the query must start with SELECT or WITH")
-    if _MUTATING.search(masked):
-        raise ValueError("the query contains a statement that changes data")
-    return text
+    return query[:len(masked)]
 
 
 def guarded_select(spark: SparkSession, query: str, max_rows: int = 500) -> DataFrame:
     """Run a read-only query, keep at most ``max_rows`` rows and flag truncation.
 
     Reads at most ``max_rows + 1`` rows to decide ``truncated``, which is the
-    same on every returned row.
+    same on every returned row.  The text must also parse as a subquery, which no
+    statement that writes does; otherwise ``ValueError`` is raised before any read.
     """
     text = check_read_only(query)
+    try:
+        spark.sql(f"SELECT * FROM (\n{text}\n) LIMIT 0")
+    except ParseException as error:
+        raise ValueError("the text is not a query that only reads") from error
     df = spark.sql(text)
     truncated = df.limit(max_rows + 1).count() > max_rows
     return df.limit(max_rows).withColumn("truncated", F.lit(truncated))
