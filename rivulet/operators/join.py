@@ -27,8 +27,8 @@ JOIN_TYPES = ("inner", "left", "right", "full")
 
 
 def at_most_rows(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows; reads no more than ``n + 1`` rows."""
-    return df.limit(n + 1).count() <= n
+    """True when ``df`` has at most ``n`` rows; each task counts its own, so no rows are moved."""
+    return df.count() <= n
 
 
 def _pairs(on) -> list[tuple[str, str]]:

@@ -122,7 +122,9 @@ class FileTable:
 
     def _commit(self, paths: Sequence[str], operation: str, schema: T.StructType,
                 meta: str | None = None) -> int:
+        """Log a new snapshot; without ``meta`` it keeps the metadata of the one before."""
         version = self.version() + 1
+        meta = self.meta() if meta is None else meta
         row = (version, list(paths), operation, dt.datetime.now(dt.UTC).replace(tzinfo=None),
                schema.json(), meta)
         self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1) \
@@ -155,7 +157,7 @@ class FileTable:
 
     def truncate(self) -> int:
         """Empty the table, keeping its definition and the newest commit's metadata."""
-        return self._commit([], "truncate", self.schema(), self.meta())
+        return self._commit([], "truncate", self.schema())
 
     def delete_where(self, condition: Column) -> int:
         """Delete rows where ``condition`` is true (unknown rows stay); returns the count."""
@@ -174,8 +176,8 @@ class FileTable:
         ``order_by`` (any one without it).  On a match only ``update_columns``
         (default: every incoming non-key column) take the incoming values,
         nulls included; other target columns keep their values.  New keys are
-        inserted with nulls in columns the incoming side lacks.  Returns the
-        counts of updated and inserted rows.
+        inserted with nulls in columns the incoming side lacks.  Returns how many
+        target rows were updated and how many rows were inserted.
         """
         from rivulet.operators.window import deduplicate
 
@@ -186,11 +188,20 @@ class FileTable:
         got = obs.get
         return {"updated": int(got["updated"]), "inserted": int(got["inserted"])}
 
-    def insert_or_ignore(self, incoming: DataFrame, keys: Sequence[str],
-                         meta: str | None = None) -> dict:
-        """Insert rows whose key is not yet in the table; existing rows stay untouched."""
+    def insert_or_ignore(self, incoming: DataFrame, keys: Sequence[str], meta: str | None = None,
+                         order_by: Sequence[str] | None = None) -> dict:
+        """Insert rows whose key is not yet in the table; existing rows stay untouched.
+
+        Of several incoming rows with one key, one is inserted: the first by
+        ``order_by`` (any one without it).  A key with a null equals no other key, so
+        each such row is inserted.
+        """
+        from rivulet.operators.window import deduplicate
+
         target = self.read()
-        fresh = incoming.join(target.select(*[col(k) for k in keys]), list(keys), "left_anti")
+        unknown = reduce(lambda a, b: a | b, [col(k).isNull() for k in keys])
+        once = deduplicate(incoming.where(~unknown), list(keys), list(order_by) if order_by else None)
+        fresh = once.unionByName(incoming.where(unknown)).join(target.select(*[col(k) for k in keys]), list(keys), "left_anti")
         obs = Observation("insert_or_ignore")
         fresh = align_to(fresh, target.schema).observe(obs, F.count(F.lit(1)).alias("inserted"))
         head = self._head()
@@ -211,7 +222,7 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class _MergeCounts:
-    """Updated and inserted counts: observed during the write, or known up front."""
+    """Updated and inserted counts: observed during the write, or counted when asked for."""
 
     def __init__(self, updated, inserted):
         self._updated, self._inserted = updated, inserted
@@ -219,7 +230,7 @@ class _MergeCounts:
     @property
     def get(self) -> dict:
         def value(v):
-            return v.get["n"] if isinstance(v, Observation) else v
+            return v.get["n"] if isinstance(v, Observation) else v()
         return {"updated": value(self._updated), "inserted": value(self._inserted)}
 
 
@@ -272,12 +283,11 @@ def merge_frames(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
     key_rows = incoming.select(*[col(k) for k in keys])
     # keys of the (small) incoming batch already in the target: found by a
     # map-side semi join over the target's key columns, small by construction
-    matched = target.join(F.broadcast(key_rows), keys, "left_semi").select(*[col(k) for k in keys]) \
-        .distinct()
-    fresh = incoming.join(matched, keys, "left_anti")
+    updated = target.join(F.broadcast(key_rows), keys, "left_semi").select(*[col(k) for k in keys])
+    fresh = incoming.join(updated.distinct(), keys, "left_anti")
     fresh_rows = align_to(fresh.select(*keys, *[c for c in update_columns if c in incoming.columns]),
                           target.schema)
-    counts = _MergeCounts(matched.count(), fresh.count())
+    counts = _MergeCounts(updated.count, fresh.count)
     return kept.unionByName(fresh_rows), counts
 
 
@@ -286,13 +296,13 @@ class MergeOnReadTable:
 
     Rewriting a whole table for every micro-batch would make each batch cost
     as much as the table.  Here a batch only appends its rows to a change log
-    (one commit, with the batch id in its metadata); reading applies the
-    newest change per key to the base with one join, and ``compact`` folds the
-    changes into the base.  ``mode="upsert"`` lets the latest change win
-    (``update_columns`` replaced, nulls included; others kept);
-    ``mode="insert_or_ignore"`` keeps the first row per key.  Compaction is
-    safe to repeat: applying the same newest changes twice gives the same
-    table.
+    (one commit, with the batch id in its metadata), and reading applies one
+    change per key to the base with one join.  ``mode="upsert"`` lets the latest
+    change by ``order_by`` win, whichever batch brought it, and the later batch
+    among equals (``update_columns`` replaced, nulls included; others kept);
+    ``mode="insert_or_ignore"`` keeps the first row per key.  ``compact`` leaves
+    only the winning changes in the log, so an old change delivered again later
+    still loses against them.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], *,
@@ -327,18 +337,16 @@ class MergeOnReadTable:
         if head is not None and len(head["paths"]) > self.compact_after:
             self.compact()
 
-    def _latest(self) -> DataFrame | None:
+    def _winning(self) -> DataFrame:
+        """The change that counts for each key."""
         from rivulet.operators.window import deduplicate
 
-        if not self.changes.exists():
-            return None
-        changes = self.changes.read()
-        keep = "last" if self.mode == "upsert" else "first"
-        order = ["__seq", *self.order_by] if keep == "last" else ["__seq"]
-        return deduplicate(changes, self.keys, order, keep=keep).drop("__seq")
+        if self.mode == "upsert":
+            return deduplicate(self.changes.read(), self.keys, [*self.order_by, "__seq"], keep="last")
+        return deduplicate(self.changes.read(), self.keys, ["__seq"], keep="first")
 
     def read(self) -> DataFrame:
-        latest = self._latest()
+        latest = self._winning().drop("__seq") if self.changes.exists() else None
         if not self.base.exists():
             if latest is None:
                 raise FileNotFoundError("table has no rows yet")
@@ -353,8 +361,6 @@ class MergeOnReadTable:
         return merged
 
     def compact(self) -> None:
-        """Fold the change log into the base (two commits, safe to repeat)."""
-        if not self.changes.exists():
-            return
-        self.base.replace(self.read())
-        self.changes.truncate()
+        """Leave one change per key in the log (one commit, safe to repeat)."""
+        if self.changes.exists():
+            self.changes.replace(self._winning())

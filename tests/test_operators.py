@@ -204,6 +204,7 @@ def test_pivot_totals_by_status(spark):
 def test_pivot_names_and_limits(spark):
     assert pivot_column_name("valor-1", "sum") == "valor_1_sum"
     assert pivot_column_name(" a  b ", "count") == "a_b_count"
+    assert pivot_column_name(" -- ", "sum") == "val_sum"
     df = spark.createDataFrame([(1, f"v{i}", 1) for i in range(10)], "IDX bigint, CAT string, V bigint")
     with pytest.raises(PivotError):
         pivot(df, ["IDX"], "CAT", "V", max_pivot_values=5)
