@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from typing import Any, Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +128,8 @@ def map_rows(df: DataFrame, fn: Callable[[dict], dict], output_schema: T.StructT
              on_error: str = "fail_fast", max_rows: int | None = None) -> DataFrame:
     """Run a per-row sub-flow ``fn(row) -> dict`` on every row, in parallel.
 
-    Rows are processed in Arrow batches by ``mapInPandas`` on the executors.
+    Rows are processed in Arrow batches on the executors; ``fn`` gets plain Python
+    values, so whole numbers stay exact beside nulls.
     The output has ``row_index`` (rising in input order, so sorting by it
     restores the input order), ``ok``, ``error`` and the ``output_schema``
     fields.  ``fail_fast`` stops the job at the first failing row,
@@ -148,12 +149,13 @@ def map_rows(df: DataFrame, fn: Callable[[dict], dict], output_schema: T.StructT
                                *output_schema.fields])
     out_names = [f.name for f in output_schema.fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow_schema = df.sparkSession.createDataFrame([], out_schema).toArrow().schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = []
-            for rec in batch.to_dict("records"):
-                idx = rec.pop("row_index")
-                row = {k: (None if _is_missing(v) else v) for k, v in rec.items()}
+            for row in batch.to_pylist():
+                idx = row.pop("row_index")
                 try:
                     res = fn(row) or {}
                     records.append({"row_index": idx, "ok": True, "error": None,
@@ -165,13 +167,6 @@ def map_rows(df: DataFrame, fn: Callable[[dict], dict], output_schema: T.StructT
                         records.append({"row_index": idx, "ok": False,
                                         "error": f"{type(exc).__name__}: {exc}",
                                         **{n: None for n in out_names}})
-            yield pd.DataFrame.from_records(records, columns=["row_index", "ok", "error", *out_names])
-
-    return indexed.mapInPandas(run, out_schema)
+            yield pa.RecordBatch.from_pylist(records, schema=arrow_schema)
 
-
-def _is_missing(v) -> bool:
-    try:
-        return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
-    except Exception:
-        return False
+    return indexed.mapInArrow(run, out_schema)

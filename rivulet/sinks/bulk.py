@@ -15,12 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.casts import first_date, text_to_double, to_integer
+from rivulet.functions.casts import safe_cast, text_to_double, to_integer
 from rivulet.functions.conditions import col
 from rivulet.operators.window import deduplicate
 
-# Date layouts tried, in order, when text is loaded into a date or timestamp column.
-DATE_PATTERNS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd-MM-yyyy", "yyyyMMdd", "MM/dd/yyyy")
+# Digits kept of a decimal target that names no precision.
+PLAIN_DECIMAL = "decimal(38,10)"
+
+
+def iso_text(value: Column) -> Column:
+    """Text that begins with a day-first date (05/03/2025), or is a compact one (20250305), in ISO order."""
+    value = F.regexp_replace(value, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})(?![0-9])", "$3-$2-$1")
+    return F.regexp_replace(value, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3")
 
 
 def cast_to_target(value: Column, source_type: T.DataType, target_type: str) -> Column:
@@ -31,12 +37,15 @@ def cast_to_target(value: Column, source_type: T.DataType, target_type: str) ->
     if t in ("int", "integer", "bigint", "long", "smallint"):
         spark_t = {"integer": "int", "long": "bigint"}.get(t, t)
         return to_integer(v, source_type, spark_t)
-    if t in ("double", "float", "decimal", "numeric"):
+    if t in ("double", "float"):
         return text_to_double(v) if is_text else v.try_cast("double")
-    if t == "date":
-        return F.coalesce(first_date(v, DATE_PATTERNS), v.try_cast("date")) if is_text else v.try_cast("date")
-    if t in ("timestamp", "datetime"):
-        return v.try_cast("timestamp_ntz")
+    if t.startswith(("decimal", "numeric")):
+        exact = v.try_cast(t if "(" in t else PLAIN_DECIMAL)
+        return F.when(text_to_double(v).isNotNull(), exact) if is_text else exact
+    if t in ("date", "timestamp", "datetime"):
+        if is_text:
+            return safe_cast(iso_text(v), "date" if t == "date" else "datetime")
+        return v.try_cast("date" if t == "date" else "timestamp_ntz")
     if t in ("string", "text", "varchar"):
         return v.cast("string")
     if t == "boolean":

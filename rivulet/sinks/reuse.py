@@ -2,7 +2,7 @@
 
 A step's output is stored as a table under a key derived from its
 configuration (run-time fields such as run ids and timestamps removed, keys
-sorted), so the same configuration finds the same folder.  A stored output is
+sorted) and its inputs, so the same work finds the same folder.  A stored output is
 reused while it is younger than its time to live; ``refresh`` forces a
 rebuild.  With no time to live the store acts as a checkpoint: a stopped run
 started again reuses every step it had finished.
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-from typing import Callable, Iterable
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +23,16 @@ from rivulet.sinks.tables import FileTable
 RUNTIME_FIELDS = ("run_id", "execution_id", "started_at", "now", "refresh")
 
 
-def config_key(config: dict, runtime_fields: Iterable[str] = RUNTIME_FIELDS) -> str:
-    """Stable hash of a configuration, ignoring run-time fields."""
+def config_key(config: dict, runtime_fields: Iterable[str] = RUNTIME_FIELDS,
+               inputs: Sequence[str] = ()) -> str:
+    """Stable hash of a configuration, ignoring run-time fields.
+
+    ``inputs`` names the state of what the step reads: the keys of earlier steps or
+    the versions of tables, in the order in which the step takes them.
+    """
     skip = set(runtime_fields)
     clean = {k: v for k, v in config.items() if k not in skip}
-    text = json.dumps(clean, sort_keys=True, default=str, separators=(",", ":"))
+    text = json.dumps([clean, list(inputs)] if inputs else clean, sort_keys=True, default=str, separators=(",", ":"))
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
 
 
@@ -39,12 +44,13 @@ class StepStore:
         self.root = root.rstrip("/")
         self.ttl = ttl_seconds
 
-    def _table(self, step: str, config: dict) -> FileTable:
-        return FileTable(self.spark, f"{self.root}/{step}/{config_key(config)}")
+    def _table(self, step: str, config: dict, inputs: Sequence[str]) -> FileTable:
+        return FileTable(self.spark, f"{self.root}/{step}/{config_key(config, inputs=inputs)}")
 
-    def lookup(self, step: str, config: dict, now: dt.datetime | None = None) -> DataFrame | None:
+    def lookup(self, step: str, config: dict, now: dt.datetime | None = None,
+               inputs: Sequence[str] = ()) -> DataFrame | None:
         """The stored output when present and not expired, else None."""
-        table = self._table(step, config)
+        table = self._table(step, config, inputs)
         if not table.exists():
             return None
         stored_at = dt.datetime.fromisoformat(table.meta())
@@ -54,14 +60,18 @@ class StepStore:
         return table.read()
 
     def run(self, step: str, config: dict, build: Callable[[], DataFrame], *,
-            refresh: bool = False, now: dt.datetime | None = None) -> tuple[DataFrame, bool]:
-        """Stored output (``reused=True``) or a freshly built and stored one."""
+            refresh: bool = False, now: dt.datetime | None = None,
+            inputs: Sequence[str] = ()) -> tuple[DataFrame, bool]:
+        """Stored output (``reused=True``) or a freshly built and stored one.
+
+        A step is built anew when its configuration or any of its ``inputs`` changed.
+        """
         if not refresh:
-            found = self.lookup(step, config, now)
+            found = self.lookup(step, config, now, inputs)
             if found is not None:
                 return found, True
         now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        table = self._table(step, config)
+        table = self._table(step, config, inputs)
         df = build()
         table.replace(df, meta=now.isoformat())
         return table.read(), False

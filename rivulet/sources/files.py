@@ -9,8 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Encodings accepted for delimited files.
-CSV_ENCODINGS = ("utf-8", "utf-16", "latin-1", "iso-8859-1", "windows-1252", "cp1252", "ascii")
+from rivulet.functions.conditions import col
+
+# Encodings accepted for delimited files, and the name under which Spark reads each.
+CSV_ENCODINGS = {
+    "utf-8": "UTF-8",
+    "utf-16": "UTF-16",
+    "latin-1": "ISO-8859-1",
+    "iso-8859-1": "ISO-8859-1",
+    "windows-1252": "ISO-8859-1",
+    "cp1252": "ISO-8859-1",
+    "ascii": "US-ASCII",
+}
+
+# Windows-1252 is Latin-1 but for the bytes 128 to 159, which stand for printed characters.
+WINDOWS_BYTES = [byte for byte in range(128, 160) if bytes([byte]).decode("cp1252", "ignore")]
+WINDOWS_CHARACTERS = bytes(WINDOWS_BYTES).decode("cp1252")
 
 # Declared column types of an input model and their Spark types.
 MODEL_TYPES = {
@@ -41,7 +55,8 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = ",", has_header: b
     """Read delimited files with type inference (or a given schema).
 
     Short rows are padded with nulls (permissive mode).  The delimiter must be
-    one character.  ``require_rows`` fails on an input without rows, reading
+    one character.  A UTF-16 file is read by one task, as it can't be cut at a
+    line's bytes; other files are split.  ``require_rows`` fails on an input without rows, reading
     at most one row to find out; ``max_rows`` caps the rows returned.
     """
     if len(delimiter) != 1:
@@ -49,9 +64,12 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = ",", has_header: b
     if encoding.lower() not in CSV_ENCODINGS:
         raise ValueError(f"unsupported encoding {encoding!r}")
     reader = (spark.read.option("sep", delimiter).option("header", str(has_header).lower())
-              .option("encoding", encoding).option("mode", "PERMISSIVE"))
+              .option("encoding", CSV_ENCODINGS[encoding.lower()]).option("mode", "PERMISSIVE")
+              .option("multiLine", encoding.lower() == "utf-16"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
+    if encoding.lower() in ("windows-1252", "cp1252"):
+        df = with_windows_characters(df)
     if max_rows is not None:
         df = df.limit(max_rows)
     if require_rows and df.isEmpty():
@@ -59,6 +77,15 @@ def read_csv(spark: SparkSession, path: str, delimiter: str = ",", has_header: b
     return df
 
 
+def with_windows_characters(df: DataFrame) -> DataFrame:
+    """Names and text values read as Latin-1, with the characters that Windows-1252 has instead."""
+    held = "".join(map(chr, WINDOWS_BYTES))
+    names = str.maketrans(held, WINDOWS_CHARACTERS)
+    return df.select(*[
+        (F.translate(col(f.name), held, WINDOWS_CHARACTERS) if isinstance(f.dataType, T.StringType) else col(f.name))
+        .alias(f.name.translate(names)) for f in df.schema.fields])
+
+
 def inline_rows(spark: SparkSession, data: Any, schema: T.StructType | str | None = None) -> DataFrame:
     """Rows given inline: a dict is one row, a list of dicts is rows (keys united),
     a list of other values is one column ``value``; JSON text is parsed first.

@@ -9,6 +9,7 @@ is null are read by the first task, so nothing is lost or doubled.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 MAX_PARTITIONS = 64
 
 
-def _literal(v: Any) -> str:
+def _literal(v: Any, timestamp: str) -> str:
     if isinstance(v, dt.datetime):
-        return f"TIMESTAMP_NTZ '{v.isoformat(sep=' ')}'"
+        return f"{timestamp} '{v.isoformat(sep=' ')}'"
     if isinstance(v, dt.date):
         return f"DATE '{v.isoformat()}'"
+    if isinstance(v, Decimal):
+        return format(v, "f")
     return repr(v)
 
 
@@ -46,15 +49,19 @@ def range_bounds(lower, upper, n: int) -> list[tuple[Any, Any]]:
     return list(zip(points[:-1], points[1:]))
 
 
-def range_predicates(column: str, lower, upper, n: int) -> list[str]:
-    """SQL predicates, one per range; the first also takes null keys."""
+def range_predicates(column: str, lower, upper, n: int, timestamp: str = "TIMESTAMP_NTZ") -> list[str]:
+    """SQL predicates, one per range; the first also takes null keys.
+
+    ``timestamp`` is the word before a date-time literal: databases take the
+    standard ``TIMESTAMP``, Spark tells ``TIMESTAMP_NTZ`` from it.
+    """
     if lower is None:
         return [f"{column} IS NULL"]
     ranges = range_bounds(lower, upper, n)
     preds = []
     for i, (lo, hi) in enumerate(ranges):
         last = i == len(ranges) - 1
-        p = f"{column} >= {_literal(lo)} AND {column} {'<=' if last else '<'} {_literal(hi)}"
+        p = f"{column} >= {_literal(lo, timestamp)} AND {column} {'<=' if last else '<'} {_literal(hi, timestamp)}"
         if i == 0:
             p = f"({p}) OR {column} IS NULL"
         preds.append(p)
@@ -72,7 +79,7 @@ def read_jdbc_partitioned(spark: SparkSession, url: str, table: str, column: str
     props.setdefault("fetchsize", str(fetchsize))
     bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
                              properties=props).first()
-    preds = range_predicates(column, bounds["lo"], bounds["hi"], n)
+    preds = range_predicates(column, bounds["lo"], bounds["hi"], n, "TIMESTAMP")
     return spark.read.jdbc(url, table, predicates=preds, properties=props)
 
 
