@@ -53,7 +53,8 @@ def cast_to_target(value: Column, source_type: T.DataType, target_type: str) ->
     raise ValueError(f"unsupported target type {target_type!r}")
 
 
-def _present(value: Column, source_type: T.DataType) -> Column:
+def is_present(value: Column, source_type: T.DataType) -> Column:
+    """True for a value that isn't null, nor blank text."""
     if isinstance(source_type, T.StringType):
         return F.coalesce(F.trim(value) != "", F.lit(False))
     return value.isNotNull()
@@ -76,7 +77,7 @@ def typed_load_frame(df: DataFrame, target: Sequence[tuple[str, str]],
         src = col(name)
         cast = cast_to_target(src, types[name], ttype)
         out.append(cast.alias(name))
-        failed.append(F.when(_present(src, types[name]) & cast.isNull(), F.lit(name)))
+        failed.append(F.when(is_present(src, types[name]) & cast.isNull(), F.lit(name)))
     fails = F.array_compact(F.array(*failed))
     typed = rows.select(*out, fails.alias("__failed"), *[col(c) for c in carry])
     ok = F.size(F.col("__failed")) == 0
@@ -101,7 +102,7 @@ def cast_rejects(df: DataFrame, target: Sequence[tuple[str, str]], key_columns:
         if name in key_columns:
             continue
         src = col(name)
-        bad = _present(src, types[name]) & cast_to_target(src, types[name], ttype).isNull()
+        bad = is_present(src, types[name]) & cast_to_target(src, types[name], ttype).isNull()
         entries.append(F.when(bad, F.struct(F.lit(name).alias("column_name"),
                                             src.cast("string").alias("raw_value"),
                                             F.lit(_type_label(ttype)).alias("target_type"))))

@@ -7,21 +7,23 @@ keep their generated key, new ones get keys continuing after the target's
 largest key, assigned in natural-key order by the parallel numbering
 operator.  The generated keys are joined back onto the input rows by natural
 key, so a child row receives its parent's key without any row-by-row
-"returning" round trip.  Input rows missing a natural key at any level are
-rejected as a whole, from every table.
+"returning" round trip.  Input rows missing a natural key at any level, or
+holding a value that a typed column of any level can't take, are rejected as a
+whole, from every table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.conditions import col
 from rivulet.operators.window import number_rows
+from rivulet.sinks.bulk import cast_to_target, is_present
 from rivulet.sinks.tables import FileTable, merge_frames
 
 
@@ -33,7 +35,8 @@ class Level:
     columns identifying an entity; ``key_column`` receives the generated key;
     ``parent`` names the level whose key goes into ``parent_key_column``;
     ``conflict`` is ``insert`` (new entities only; existing ones are reused
-    unchanged), ``upsert`` (existing entities updated) or ``insert_or_ignore``.
+    unchanged), ``upsert`` (existing entities updated) or ``insert_or_ignore``;
+    ``types`` gives target columns a type, to which their values are cast.
     """
     name: str
     columns: dict[str, str]
@@ -43,6 +46,21 @@ class Level:
     parent_key_column: str | None = None
     conflict: str = "insert"
     output_key: str | None = None
+    types: dict[str, str] = field(default_factory=dict)
+
+    def value(self, rows: DataFrame, column: str) -> Column:
+        """The value that ``rows`` hold for a target column, in its type; null when it can't be cast."""
+        source = self.columns[column]
+        if column not in self.types:
+            return col(source)
+        return cast_to_target(col(source), rows.schema[source].dataType, self.types[column])
+
+    def accepts(self, rows: DataFrame) -> Column:
+        """True for rows with a whole natural key whose present values all fit their types."""
+        keys = [self.value(rows, k).isNotNull() for k in self.natural_key]
+        casts = [self.value(rows, c).isNotNull() | ~is_present(col(self.columns[c]), rows.schema[self.columns[c]].dataType)
+                 for c in self.types]
+        return reduce(Column.__and__, keys + casts)
 
 
 def write_linked(spark: SparkSession, rows: DataFrame, levels: Sequence[Level], root: str) -> dict:
@@ -52,8 +70,7 @@ def write_linked(spark: SparkSession, rows: DataFrame, levels: Sequence[Level],
     ``output_key`` or ``<name>_key``), "rejected": rejected input rows,
     "counts": {level: {"inserted": n, "updated": m}}}``.
     """
-    valid = reduce(lambda a, b: a & b,
-                   [col(lv.columns[k]).isNotNull() for lv in levels for k in lv.natural_key])
+    valid = reduce(Column.__and__, [lv.accepts(rows) for lv in levels])
     good = rows.filter(valid)
     rejected = rows.filter(~valid)
     keys_of = {}
@@ -62,7 +79,7 @@ def write_linked(spark: SparkSession, rows: DataFrame, levels: Sequence[Level],
     for lv in levels:
         table = FileTable(spark, f"{root}/{lv.name}")
         out_key = lv.output_key or f"{lv.name}_key"
-        entities = keyed.select(*[col(src).alias(tgt) for tgt, src in lv.columns.items()],
+        entities = keyed.select(*[lv.value(rows, target).alias(target) for target in lv.columns],
                                 *([F.col(keys_of[lv.parent]).alias(lv.parent_key_column)]
                                   if lv.parent else [])) \
             .dropDuplicates(list(lv.natural_key))
@@ -93,7 +110,7 @@ def write_linked(spark: SparkSession, rows: DataFrame, levels: Sequence[Level],
         mapping = table.read().select(F.col(lv.key_column).alias(out_key),
                                       *[F.col(k).alias(f"__nk_{lv.name}_{k}") for k in lv.natural_key])
         cond = reduce(lambda a, b: a & b,
-                      [col(lv.columns[k]) == F.col(f"__nk_{lv.name}_{k}") for k in lv.natural_key])
+                      [lv.value(rows, k) == F.col(f"__nk_{lv.name}_{k}") for k in lv.natural_key])
         keyed = keyed.join(mapping, cond, "inner").drop(*[f"__nk_{lv.name}_{k}" for k in lv.natural_key])
         keys_of[lv.name] = out_key
     return {"rows": keyed, "rejected": rejected, "counts": counts}
