@@ -95,6 +95,17 @@ def test_upload_lines_across_batches_and_late_header(spark, tmp_work):
     assert len(bad) == 1 and "cnpj_cliente" in bad[0]["missing_columns"]
 
 
+def test_lines_whose_header_never_comes_are_quarantined(spark, tmp_work):
+    lines = "upload_id bigint, file_name string, line_no bigint, line string, received_at timestamp_ntz"
+    landing, target, quarantine, cp = (f"{tmp_work}/{n}" for n in ("in", "out", "q", "cp"))
+    start = dt.datetime(2025, 4, 1)
+    # made-up uploaded file lines for the test; file 7 never sends its header
+    for upload, day in ((7, 0), (8, 5), (9, 6)):
+        _land(spark, [(upload, "x.csv", 2 if upload == 7 else 1, "P9;Vaso", start + dt.timedelta(days=day))], lines, landing)
+        streams.stream_uploads(spark, landing, spark.read.parquet(landing).schema, target, quarantine, cp)
+    assert [(row["upload_id"], row["line_no"]) for row in spark.read.parquet(quarantine).collect()] == [(7, 2)]
+
+
 def test_row_operators_accept_streams_and_whole_input_operators_refuse(spark, tmp_work):
     import pytest
 
