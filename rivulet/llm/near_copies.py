@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from rivulet.llm.batches import MULTIPLIER, WORD_BYTES, TextChunk, mix, text_chunks, windows
 from rivulet.session import fresh_dir
 
-PERCENT = 90
-SHINGLE_WORDS = 3
 COUNTER_BITS = 20
 COUNTERS_PER_ROW = 4096
 SKETCH_BYTES = 256
@@ -31,20 +29,24 @@ BRIEF_WORDS = 8
 BROADCAST_SETS = 1_000_000
 
 
-def distinct_shingles(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
-    """Owner and 63-bit value of each distinct shingle of a lower-cased chunk, ordered by both.
+def distinct_shingles(chunk: TextChunk, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and 63-bit value of each distinct shingle of ``length`` words of a lower-cased chunk, ordered by both.
 
     A document with fewer words has its whole word sequence as its only shingle.
     """
     begins, ends = chunk.runs(WORD_BYTES)
     words, owner = chunk.hashes(begins, ends), chunk.document_of(begins)
-    values, first = windows(words, owner, SHINGLE_WORDS)
+    values, first = windows(words, owner, length)
     held, start = np.bincount(owner, minlength=len(chunk)), np.searchsorted(owner, np.arange(len(chunk)))
-    one, two = np.flatnonzero(held == 1), np.flatnonzero(held == 2)
-    values = np.concatenate((values, mix(words[start[one]] + np.uint64(1)),
-                             mix(words[start[two]] * MULTIPLIER + words[start[two] + 1] + np.uint64(2))))
-    owner = np.concatenate((owner[first], one, two))
-    values = values >> np.uint64(1)
+    found, owners = [values], [owner[first]]
+    for size in range(1, length):
+        short = np.flatnonzero(held == size)
+        total = np.zeros(len(short), np.uint64)
+        for place in range(size):
+            total = total * MULTIPLIER + words[start[short] + place]
+        found.append(mix(total + np.uint64(size)))
+        owners.append(short)
+    owner, values = np.concatenate(owners), np.concatenate(found) >> np.uint64(1)
     order = np.lexsort((values, owner))
     owner, values = owner[order], values[order]
     fresh = np.ones(len(values), bool)
@@ -56,7 +58,7 @@ def counter(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(63 - COUNTER_BITS)).astype(np.int64)
 
 
-def frequent_classes(documents: DataFrame) -> np.ndarray:
+def frequent_classes(documents: DataFrame, length: int) -> np.ndarray:
     """Marks, among 2**COUNTER_BITS classes of shingles, those clearly more frequent than chance has it.
 
     Every shingle of every document is counted; the table has the same size for any corpus.
@@ -65,7 +67,7 @@ def frequent_classes(documents: DataFrame) -> np.ndarray:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             for chunk in text_chunks(batch.column("text"), lower=True):
-                total += np.bincount(counter(distinct_shingles(chunk)[1]), minlength=len(total))
+                total += np.bincount(counter(distinct_shingles(chunk, length)[1]), minlength=len(total))
         rows = total.reshape(-1, COUNTERS_PER_ROW)
         salt = np.random.default_rng(int(total.sum())).integers(0, 64)
         yield pa.RecordBatch.from_arrays(
@@ -85,33 +87,33 @@ def frequent_classes(documents: DataFrame) -> np.ndarray:
     return total > total.mean() + 8 * np.sqrt(total.mean()) + 32
 
 
-def index_keys(values: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def index_keys(values: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """The index keys of one set, given in order of value.
 
-    With n shingles, a similar set misses at most n/10 of them and both together
-    have at most n/9 unshared ones; sets of eight or fewer are similar only if equal.
+    At 90 percent and n shingles, a similar set misses at most n/10 of them and both
+    together have at most n/9 unshared ones; sets of eight or fewer are similar only if equal.
     """
     n = len(values)
-    miss, unshared = n * (100 - PERCENT) // 100, n * (100 - PERCENT) // PERCENT
+    miss, unshared = n * (100 - percent) // 100, n * (100 - percent) // percent
     if not unshared:
         return values[:0]
     rare, common = values[~frequent], values[frequent]
     keys = rare[:miss + 1]
-    if len(common) * 100 >= n * PERCENT:
+    if len(common) * 100 >= n * percent:
         near = common[:miss + unshared + 2]
         keys = np.concatenate((keys, mix(near[:-1] * MULTIPLIER + near[1:])))
     return keys
 
 
-def describe_sets(documents: DataFrame) -> DataFrame:
+def describe_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
     """doc_id, text_key, number of shingles n, a key of the whole set, its index keys, parity sketch and a brief form of it."""
-    frequent = documents.sparkSession.sparkContext.broadcast(np.packbits(frequent_classes(documents)))
+    frequent = documents.sparkSession.sparkContext.broadcast(np.packbits(frequent_classes(documents, length)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.unpackbits(frequent.value).astype(bool)
         for batch in batches:
             for chunk in text_chunks(batch.column("text"), lower=True):
-                owner, values = distinct_shingles(chunk)
+                owner, values = distinct_shingles(chunk, length)
                 cuts = np.searchsorted(owner, np.arange(len(chunk) + 1))
                 sizes = np.diff(cuts)
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(11)))))
@@ -120,7 +122,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                 bits = np.bincount(owner * SKETCH_BYTES * 8 + (values % np.uint64(SKETCH_BYTES * 8)).astype(np.int64),
                                    minlength=len(chunk) * SKETCH_BYTES * 8) & 1
                 sketches = np.packbits(bits.astype(np.uint8).reshape(len(chunk), -1), axis=1)
-                keys = [index_keys(values[a:b], common[a:b]).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:])]
+                keys = [index_keys(values[a:b], common[a:b], percent).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:])]
                 brief = np.bitwise_xor.reduce(sketches.reshape(len(chunk), -1, BRIEF_WORDS * 8), axis=1)
                 rows = batch.slice(chunk.first, len(chunk))
                 yield pa.RecordBatch.from_arrays(
@@ -141,18 +143,18 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(folder)
 
 
-def similar_size(left: Column, right: Column) -> Column:
-    return F.least(left, right) * 100 >= F.greatest(left, right) * PERCENT
+def similar_size(left: Column, right: Column, percent: int) -> Column:
+    return F.least(left, right) * 100 >= F.greatest(left, right) * percent
 
 
-def may_link(one: Column, other: Column, together: Column) -> Column:
+def may_link(one: Column, other: Column, together: Column, percent: int) -> Column:
     """False only if the brief sketches differ in more bits than similar sets of that total size can."""
     apart = reduce(Column.__add__, [F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i))))
                                     for i in range(BRIEF_WORDS)])
-    return apart * (100 + PERCENT) <= together * (100 - PERCENT)
+    return apart * (100 + percent) <= together * (100 - percent)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold.
 
     Parity sketches differ in at most as many bits as the sets in shingles, so they
@@ -162,7 +164,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFra
     def near(left: pd.Series, right: pd.Series, together: pd.Series) -> pd.Series:
         bits = [np.frombuffer(b"".join(one), np.uint64).reshape(len(one), -1) for one in (left, right)]
         apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
-        return pd.Series(apart * (100 + PERCENT) <= together * (100 - PERCENT))
+        return pd.Series(apart * (100 + percent) <= together * (100 - percent))
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -170,7 +172,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFra
             one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
             both = np.sort(np.concatenate((one, other)))
             shared = int((both[1:] == both[:-1]).sum())
-            return 100 * shared >= PERCENT * (len(one) + len(other) - shared)
+            return 100 * shared >= percent * (len(one) + len(other) - shared)
 
         return pd.Series([enough(one, other) for one, other in zip(left, right)], dtype=bool)
 
@@ -187,7 +189,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFra
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("text"), lower=True):
-                owner, found = distinct_shingles(chunk)
+                owner, found = distinct_shingles(chunk, length)
                 cuts = np.searchsorted(owner, np.arange(len(chunk) + 1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("set_id").slice(chunk.first, len(chunk)),
@@ -226,7 +228,7 @@ def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             .where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b"))
 
 
-def linked_sets(sets: DataFrame, documents: DataFrame) -> DataFrame:
+def linked_sets(sets: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """Components of all different sets.
 
     Sets with a common key are first compared with one leader of that key: each set
@@ -239,13 +241,13 @@ def linked_sets(sets: DataFrame, documents: DataFrame) -> DataFrame:
     member = F.struct(F.xxhash64("key", "set_id").alias("draw"), "set_id", "n")
     shared = stored(posts.groupBy("key").agg(F.min(member).alias("leader"), F.count(F.lit(1)).alias("held"))
                     .where("held > 1").join(posts, "key").select("key", "set_id", "n", "leader"), "shared-keys")
-    met = stored(shared.where((F.col("set_id") != F.col("leader.set_id")) & similar_size(F.col("n"), F.col("leader.n")))
+    met = stored(shared.where((F.col("set_id") != F.col("leader.set_id")) & similar_size(F.col("n"), F.col("leader.n"), percent))
                  .groupBy("set_id", F.col("leader.set_id").alias("leader")).agg(F.count(F.lit(1)).alias("times")), "leaders")
     pair = F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")
     best = met.groupBy("set_id").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"))
-    links = verified(best.select(*pair).distinct(), sets, documents)
+    links = verified(best.select(*pair).distinct(), sets, documents, length, percent)
     labels = components(links)
-    links = links.union(verified(apart(met.select(*pair).distinct(), labels), sets, documents))
+    links = links.union(verified(apart(met.select(*pair).distinct(), labels), sets, documents, length, percent))
     labels = components(links)
 
     grouped = stored(shared.join(labels, "set_id", "left").select(
@@ -256,26 +258,29 @@ def linked_sets(sets: DataFrame, documents: DataFrame) -> DataFrame:
     one, other = rest.alias("one"), rest.alias("other")
     left = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.set_id") < F.col("other.set_id"))
                     & (F.col("one.component") != F.col("other.component"))
-                    & similar_size(F.col("one.n"), F.col("other.n"))
-                    & may_link(F.col("one.brief"), F.col("other.brief"), F.col("one.n") + F.col("other.n"))).select(
+                    & similar_size(F.col("one.n"), F.col("other.n"), percent)
+                    & may_link(F.col("one.brief"), F.col("other.brief"), F.col("one.n") + F.col("other.n"), percent)).select(
         F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
-    return components(links.union(verified(left, sets, documents)))
+    return components(links.union(verified(left, sets, documents, length, percent)))
 
 
-def near_copy_groups(documents: DataFrame) -> DataFrame:
+def near_copy_groups(documents: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles and component_id.
 
     Words are separated by ASCII white space and lower-cased (A-Z).  Two documents
-    are linked when their sets of three-word shingles have at least 90 % of their
-    union in common; component_id is the smallest doc_id reachable by links.  A text
-    without words, or null, has an empty set and is linked with nothing.  Equal
-    texts and repeated rows share a component.
+    are linked when their sets of shingles of ``shingle_words`` words have at least
+    ``percent`` % of their union in common; component_id is the smallest doc_id
+    reachable by links.  A text without words, or null, has an empty set and is linked
+    with nothing.  Equal texts and repeated rows share a component.  Below 67 % two
+    similar sets of frequent shingles may have no index key in common.
     """
-    described = stored(describe_sets(documents), "shingle-sets")
+    if shingle_words < 1 or not 67 <= percent <= 100:
+        raise ValueError("shingle_words must be at least 1 and percent from 67 to 100")
+    described = stored(describe_sets(documents, shingle_words, percent), "shingle-sets")
     sets = stored(described.where("n > 0").groupBy("set_id").agg(
         F.first("n").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("source"),
         F.first("keys").alias("keys"), F.first("sketch").alias("sketch"), F.first("brief").alias("brief")), "different-sets")
-    labels = linked_sets(sets, documents)
+    labels = linked_sets(sets, documents, shingle_words, percent)
     grouped = described.select("doc_id", "text_key", "n", "set_id").join(labels, "set_id", "left").select(
         "doc_id", "text_key", "n", F.coalesce("component", "set_id").alias("component"))
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -283,9 +288,9 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
         "doc_id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
-def one_of_each_group(documents: DataFrame) -> DataFrame:
+def one_of_each_group(documents: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
     """The documents, with only the one of smallest doc_id left of each group of near copies."""
-    chosen = near_copy_groups(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+    chosen = near_copy_groups(documents, shingle_words, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
         F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key")).distinct()
     if chosen.count() <= BROADCAST_SETS:
         chosen = F.broadcast(chosen)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rivulet.llm import (decontaminate, line_dedup, near_copies, ngram_model, packing, quality_rules,
                          range_coding, repeated_bytes, sharding, site_quality, token_counts, token_files)
 
@@ -134,31 +135,40 @@ def test_benchmark_words_are_found(spark, documents, rows):
     assert left.count() == sum(count for key, count in expected.items() if not key[4])
 
 
-def test_groups_of_near_copies(documents, rows):
+@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
+def test_groups_of_near_copies(documents, rows, length, percent):
     sets = []
     for _, text in rows:
         own = lowered(text).split()
-        sets.append({tuple(own[i:i + 3]) for i in range(max(1, len(own) - 2))} if own else set())
+        sets.append({tuple(own[i:i + length]) for i in range(max(1, len(own) - length + 1))} if own else set())
     group = list(range(len(rows)))
     for i, one in enumerate(sets):
         for j in range(i):
-            if one and sets[j] and 100 * len(one & sets[j]) >= 90 * len(one | sets[j]):
+            if one and sets[j] and 100 * len(one & sets[j]) >= percent * len(one | sets[j]):
                 group = [group[j] if value == group[i] else value for value in group]
     smallest = {g: min((rows[i][0] for i, value in enumerate(group) if value == g and rows[i][0] is not None), default=None)
                 for g in group}
     expected = collections.Counter((key, len(one), smallest[g]) for (key, _), one, g in zip(rows, sets, group))
-    assert result(near_copies.near_copy_groups(documents), "doc_id", "n_shingles", "component_id") == expected
-    left = near_copies.one_of_each_group(documents)
+    assert result(near_copies.near_copy_groups(documents, length, percent), "doc_id", "n_shingles", "component_id") == expected
+    left = near_copies.one_of_each_group(documents, length, percent)
     assert left.columns == documents.columns and left.where("doc_id in (12, 13, 14)").count() == 1
 
 
-def test_frequent_shingles_are_indexed_in_pairs():
+def test_pipeline_drops_copies_with_words_added(spark):
+    """The texts are made up: one of 100 words, and its copy with 15 more."""
+    words = [f"word{i}" for i in range(115)]
+    texts = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words))], "doc_id long, text string")
+    assert [row.doc_id for row in corpus_pipeline.drop_near_copies(spark, texts, "").collect()] == [1]
+
+
+@pytest.mark.parametrize("percent", [67, 80, 90])
+def test_frequent_shingles_are_indexed_in_pairs(percent):
     draw = np.random.default_rng(3)
     for size in (9, 40, 500):
         values = np.unique(draw.integers(0, 1 << 62, size, dtype=np.uint64))
         for _ in range(30):
-            other = np.delete(values, draw.choice(len(values), len(values) // 10, replace=False))
-            keys = [set(near_copies.index_keys(one, np.ones(len(one), bool)).tolist()) for one in (values, other)]
+            other = np.delete(values, draw.choice(len(values), len(values) * (100 - percent) // 100, replace=False))
+            keys = [set(near_copies.index_keys(one, np.ones(len(one), bool), percent).tolist()) for one in (values, other)]
             assert len(other) == len(values) or keys[0] & keys[1]
 
 
