@@ -23,14 +23,23 @@ ITEM_PAYLOAD_FIELDS = [("item_id", "bigint"), ("product_code", "string"), ("quan
 RETRY_RUN_TIME = dt.datetime(2026, 1, 1)
 
 
-def item_load_rows(items: DataFrame) -> DataFrame:
-    """Distinct items cast to the target types with outcome and error."""
-    return typed_load_frame(items, ITEM_TARGET_TYPES, ["item_id"])
+def item_load_rows(items: DataFrame, unique: bool = True) -> DataFrame:
+    """Items cast to the target types with outcome and error; one row per item_id if ``unique``."""
+    return typed_load_frame(items, ITEM_TARGET_TYPES, ["item_id"] if unique else None)
 
 
 def item_bulk_insert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per distinct item: target columns, outcome success/on_error and error."""
-    return item_load_rows(table(spark, base_dir, "invoice_items")).drop("__failed")
+    """One row per distinct item: target columns, outcome success/on_error and error.
+
+    The items are loaded into a new target first; success rows are read from it, error
+    rows from the dead letters.  The counts of the load are written beside them.
+    """
+    target, dead_letters, _ = load_into_new_target(spark, base_dir)
+    original = F.from_json("payload", table(spark, base_dir, "invoice_items").select(*ITEM_COLUMNS).schema,
+                           dlq.PAYLOAD_JSON_OPTIONS)
+    failed = item_load_rows(dead_letters.read().select(original.alias("item")).select("item.*"), unique=False)
+    loaded = target.read().select("*", F.lit("success").alias("outcome"), F.lit(None).cast("string").alias("error"))
+    return loaded.unionByName(failed.drop("__failed"))
 
 
 ITEM_BULK_INSERT_SQL = """
@@ -77,14 +86,20 @@ def load_items(items: DataFrame, target: FileTable, dead_letters: FileTable,
             "target_rows_after": int(target.read().count())}
 
 
-def item_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the items into a new, empty target and report the counts of the load."""
+def load_into_new_target(spark: SparkSession, base_dir: str) -> tuple[FileTable, FileTable, DataFrame]:
+    """Load the items into new tables in one folder: ``target``, ``dead_letters`` and the counts as ``report``."""
     root = fresh_dir(spark, "item-load")
-    report = load_items(table(spark, base_dir, "invoice_items"),
-                        FileTable(spark, f"{root}/target"), FileTable(spark, f"{root}/dead_letters"))
+    target, dead_letters = FileTable(spark, f"{root}/target"), FileTable(spark, f"{root}/dead_letters")
+    counts = load_items(table(spark, base_dir, "invoice_items"), target, dead_letters, run_id=root.rsplit("/", 1)[1])
     cols = ["received", "duplicates_removed", "written", "rejected", "target_rows_after"]
-    return spark.createDataFrame([tuple(int(report[c]) for c in cols)],
-                                 ", ".join(f"{c} bigint" for c in cols))
+    report = spark.createDataFrame([tuple(int(counts[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
+    report.write.parquet(f"{root}/report")
+    return target, dead_letters, report
+
+
+def item_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the items into a new, empty target and report the counts of the load."""
+    return load_into_new_target(spark, base_dir)[2]
 
 
 ITEM_LOAD_REPORT_SQL = """
@@ -114,11 +129,11 @@ WHERE nullif(trim(quantity), '') IS NOT NULL AND TRY_CAST(trim(quantity) AS INTE
 
 
 def dead_letter_capture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dead-letter rows for every item the bulk load rejects, with the original row as JSON."""
-    items = table(spark, base_dir, "invoice_items")
-    rejected = item_load_rows(items).filter(F.col("outcome") == "on_error").select("item_id", "error")
-    failed = items.dropDuplicates(["item_id"]).join(rejected, "item_id")
-    return dlq.capture(failed, ITEM_LOAD_STEP, "error", ITEM_COLUMNS, ["item_id"])
+    """Dead-letter rows for every item the bulk load rejects, with the original row as JSON.
+
+    They are read from the dead-letter table of the load, which also keeps run id and time.
+    """
+    return load_into_new_target(spark, base_dir)[1].read().drop("run_id", "created_at")
 
 
 def dead_letter_payload_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,11 +155,27 @@ FROM p
 """
 
 
+def dead_letter_table(spark: SparkSession, base_dir: str, root: str) -> FileTable:
+    """The dead letters as a table that can be updated; ``open_before`` marks those now unresolved."""
+    dead_letters = FileTable(spark, root)
+    dead_letters.append(table(spark, base_dir, "dead_letters").withColumn("open_before", F.col("resolved_at").isNull()))
+    return dead_letters
+
+
 def dead_letter_retry(spark: SparkSession, base_dir: str,
                       run_time: dt.datetime = RETRY_RUN_TIME) -> DataFrame:
-    """Open dead letters retried through the quantity cast; passing ones resolved at run_time."""
-    dl = table(spark, base_dir, "dead_letters")
-    return dlq.retry_outcome(dl, dlq.item_quantity_retry(), run_time)
+    """Open dead letters retried through the quantity cast; passing ones resolved at run_time.
+
+    The outcome is recorded in the dead-letter table and read from there; the items of
+    resolved dead letters are loaded into the table ``target`` beside it.
+    """
+    root = fresh_dir(spark, "dead-letter-retry")
+    dead_letters = dead_letter_table(spark, base_dir, f"{root}/dead_letters")
+    resolved = dlq.apply_retry(dead_letters, dlq.item_quantity_retry(), run_time)
+    FileTable(spark, f"{root}/target").append(
+        reload_rows(resolved).filter(F.col("outcome") == "success").select(*[c for c, _ in RELOAD_TARGET_TYPES]))
+    return dead_letters.read().filter("open_before").select(
+        "dead_letter_id", F.col("resolved_at").isNotNull().alias("resolved"), "retry_count", "resolved_at")
 
 
 _RETRY_PASSES = """
@@ -164,9 +195,15 @@ FROM o
 
 
 def dead_letter_retry_rounds(spark: SparkSession, base_dir: str, limit: int = 5) -> DataFrame:
-    """End state of retrying open dead letters round after round up to the retry limit."""
-    dl = table(spark, base_dir, "dead_letters")
-    return dlq.retry_rounds_outcome(dl, dlq.item_quantity_retry(), limit)
+    """End state of retrying open dead letters round after round up to the retry limit.
+
+    Each round updates the dead-letter table, from which the end state is read.
+    """
+    dead_letters = dead_letter_table(spark, base_dir, f"{fresh_dir(spark, 'dead-letter-rounds')}/dead_letters")
+    dlq.run_retry_rounds(dead_letters, dlq.item_quantity_retry(), RETRY_RUN_TIME, limit)
+    return dead_letters.read().filter("open_before").select(
+        "dead_letter_id", F.col("resolved_at").isNotNull().alias("resolved"), "retry_count",
+        F.col("resolved_at").isNull().alias("given_up"))
 
 
 DEAD_LETTER_RETRY_ROUNDS_SQL = f"""
@@ -184,6 +221,16 @@ RELOAD_TARGET_TYPES = [("item_id", "bigint"), ("product_code", "string"), ("quan
                        ("unit_price", "double"), ("cfop", "string")]
 
 
+def reload_rows(resolved: DataFrame) -> DataFrame:
+    """Item rows of resolved dead letters, cast for the target; the newest dead letter of an item wins."""
+    from rivulet.operators.window import deduplicate
+
+    rows = dlq.parse_dead_letters(resolved, ITEM_PAYLOAD_FIELDS, keep=["dead_letter_id"]).drop("parse_ok")
+    newest = deduplicate(rows, ["item_id"], ["dead_letter_id"], keep="last")
+    return typed_load_frame(newest, RELOAD_TARGET_TYPES, carry=["dead_letter_id"]) \
+        .select("dead_letter_id", *[c for c, _ in RELOAD_TARGET_TYPES], "outcome", "error")
+
+
 def dead_letter_reload(spark: SparkSession, base_dir: str,
                        run_time: dt.datetime = RETRY_RUN_TIME) -> DataFrame:
     """Dead letters that pass a retry, parsed back into item rows and cast for the target.
@@ -192,16 +239,10 @@ def dead_letter_reload(spark: SparkSession, base_dir: str,
     of an item wins): dead_letter_id, the typed item fields and the load
     outcome and error under the bulk-load rules.
     """
-    from rivulet.operators.window import deduplicate
-
     dl = table(spark, base_dir, "dead_letters")
     resolved = dlq.retry_outcome(dl, dlq.item_quantity_retry(), run_time) \
         .filter(F.col("resolved")).select("dead_letter_id")
-    rows = dlq.parse_dead_letters(dl.join(resolved, "dead_letter_id", "left_semi"),
-                                  ITEM_PAYLOAD_FIELDS, keep=["dead_letter_id"]).drop("parse_ok")
-    newest = deduplicate(rows, ["item_id"], ["dead_letter_id"], keep="last")
-    return typed_load_frame(newest, RELOAD_TARGET_TYPES, carry=["dead_letter_id"]) \
-        .select("dead_letter_id", *[c for c, _ in RELOAD_TARGET_TYPES], "outcome", "error")
+    return reload_rows(dl.join(resolved, "dead_letter_id", "left_semi"))
 
 
 DEAD_LETTER_RELOAD_SQL = f"""

@@ -4,7 +4,7 @@ A dead letter keeps the failing step, the error text and the original row as
 a JSON payload.  Payloads are parsed with Spark's JSON variant functions,
 so malformed or truncated text is detected without Python; a retry re-runs
 the failed cast over all open rows at once and records the outcome with a
-merge on the dead-letter table.
+rewrite of the dead-letter table.
 """
 
 from __future__ import annotations
@@ -125,24 +125,26 @@ def apply_retry(table, passes: Callable[[DataFrame], Column], run_time: dt.datet
     """Retry open rows of a dead-letter table once and record the outcome in place.
 
     Only rows with ``retry_count`` below ``limit`` (all open rows without a
-    limit) take part.  The table is updated with one merge on
-    ``dead_letter_id``; the rows resolved in this round are returned so they
-    can be sent on to the target load.
+    limit) take part.  The table is rewritten row by row, so rows with a
+    repeated or null ``dead_letter_id`` keep their own state; the rows resolved
+    in this round are returned so they can be sent on to the target load.
     """
     current = table.read()
+    due = F.col("resolved_at").isNull()
     if limit is not None:
-        current = current.filter(F.col("retry_count") < limit)
-    outcome = retry_outcome(current, passes, run_time)
-    table.merge(outcome.select("dead_letter_id", "retry_count", "resolved_at"), ["dead_letter_id"])
-    resolved = outcome.filter("resolved").select("dead_letter_id")
-    return table.read().join(resolved, "dead_letter_id", "left_semi")
+        due = due & F.coalesce(F.col("retry_count") < limit, F.lit(False))
+    ok = due & F.coalesce(passes(current), F.lit(False))
+    table.replace(current.withColumns({
+        "retry_count": F.when(due & ~ok, F.col("retry_count") + 1).otherwise(F.col("retry_count")),
+        "resolved_at": F.when(ok, value_literal(run_time)).otherwise(F.col("resolved_at"))}))
+    return current.filter(ok).withColumn("resolved_at", value_literal(run_time))
 
 
 def run_retry_rounds(table, passes: Callable[[DataFrame], Column], run_time: dt.datetime,
                      limit: int = 5) -> int:
     """Retry open rows round after round until none is left below ``limit``.
 
-    Each round is one set-based merge; the number of rounds is at most
+    Each round is one set-based rewrite; the number of rounds is at most
     ``limit``.  Returns the number of rounds run.
     """
     rounds = 0
