@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every pipeline benefits from: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
@@ -59,6 +59,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared work folder and read it back.
+
+    This cuts the lineage, survives lost executors and gives later joins a known size.
+    """
+    folder = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def scale_conf(input_bytes: int, cores: int, *, target_partition_bytes: int = 256 * 1024 ** 2,
                max_partition_bytes: int = 256 * 1024 ** 2, max_waves: int = 20) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
