@@ -7,16 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontaminate, line_dedup, near_copies, packing, quality_rules, repeated_bytes, sharding, site_quality, token_counts, token_files
+from rivulet.llm import (centroid_clusters, decontaminate, line_dedup, near_copies, packing, quality_rules, repeated_bytes,
+                         sharding, site_quality, token_alignment, token_counts, token_files, vector_copies)
 from rivulet.session import fresh_dir
 from rivulet.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
-def tokenizer_file() -> str:
-    """The tokenizer used by the jobs, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
+    """A tokenizer used by the jobs, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def count_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,3 +76,19 @@ def cut_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in strings of 200 bytes found elsewhere, and a digest of the rest."""
     left = repeated_bytes.without_repeated_bytes(read_table(spark, sf_dir, "documents"))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def link_similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many embeddings are near-copies of each one, and which of each connected group is kept."""
+    return vector_copies.vector_copies(read_table(spark, sf_dir, "embeddings"))
+
+
+def cluster_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each embedding after three rounds over 16 centroids."""
+    return centroid_clusters.clustered(read_table(spark, sf_dir, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer cover each document, and how usual those matches are."""
+    return token_alignment.aligned_documents(
+        read_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
