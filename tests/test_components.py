@@ -3,8 +3,6 @@
 import random
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rivulet.operators.components import connected_components, groups_by_equal_keys
@@ -50,9 +48,10 @@ def test_links_without_an_end_or_no_links(spark):
     assert found(spark, []) == {}
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=40))
-def test_any_links(spark, links):
+def test_many_random_graphs_at_once(spark):
+    draw = random.Random(11)
+    links = [(100 * graph + draw.randrange(30), 100 * graph + draw.randrange(30))
+             for graph in range(200) for _ in range(draw.randrange(40))]
     assert found(spark, links) == expected(links)
 
 
