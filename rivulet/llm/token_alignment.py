@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,10 +28,14 @@ from tokenizers import Tokenizer
 from rivulet.llm.batches import byte_table, text_chunks
 from rivulet.session import stored
 
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
+LONGEST_WORD = 50_000
 BROADCAST_PAIRS = 4_000_000
 BLANK = "▁"
 
+# How byte-level vocabularies of this kind split a text into words.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Bytes after which a blank may not begin a word: ASCII white space and the last bytes
 # of white space outside ASCII.
 NO_WORD_END = byte_table(bytes([*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]))
@@ -46,18 +51,30 @@ def byte_letters() -> dict[str, int]:
 
 
 class ByteTokenizer:
-    """A byte-level BPE file; strings of special tokens are plain text."""
+    """A byte-level BPE file; strings of special tokens are plain text.
+
+    The vocabulary is in order of its merges, so tiktoken gives the same ids several
+    times faster.  Its search for words can't take very long ones, which go to the
+    tokenizer of the file itself.
+    """
 
     def __init__(self, file: str):
-        self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
-        letters, vocabulary = byte_letters(), self.tokenizer.get_vocab(with_added_tokens=False)
-        self.pieces: list[bytes | None] = [None] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.pieces[number] = bytes(letters[x] for x in token) if letters.keys() >= set(token) else token.encode()
+        self.file = file
+        with open(file, encoding="utf-8") as opened:
+            model = json.load(opened)["model"]
+        letters, vocabulary = byte_letters(), model["vocab"]
+        ranks = {bytes(letters[x] for x in token): number for token, number in vocabulary.items() if letters.keys() >= set(token)}
+        if [vocabulary["".join(pair)] for pair in model["merges"]] != list(range(256, 256 + len(model["merges"]))):
+            raise ValueError(f"the token ids of {file} aren't in order of its merges")
+        self.pieces = sorted(ranks, key=ranks.get)
+        self.model = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [one.ids for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if max(map(len, words), default=0) <= LONGEST_WORD:
+            return list(map(self.model.encode_ordinary, words))
+        tokenizer = Tokenizer.from_file(self.file)
+        tokenizer.encode_special_tokens = True
+        return [one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 class PieceTokenizer:
