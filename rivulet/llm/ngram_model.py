@@ -1,7 +1,7 @@
 """Hashed n-gram logistic regression over whole texts, with calibrated probabilities.
 
 Features are the distinct lower-cased words, word pairs and three-byte grams of
-a text, hashed into a fixed number of bins.  A model is fitted in the driver on
+a text, hashed into a fixed number of bins.  A model is fitted in one task on
 a bounded, documented sample of labelled rows; scoring runs in Arrow batches.
 """
 
@@ -11,14 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.batches import WORD_BYTES, TextChunk, mix, text_chunks
+from rivulet.session import stored
 
 BITS = 20
 SAMPLE_ROWS = 6000
-SAMPLE_CHARS = 30_000
+SAMPLE_BYTES = 32_000_000
 REPEATED_WORD = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -144,19 +145,47 @@ def calibration(raw: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     return (float(line[0]), float(line[1])) if line[0] > 0.05 else (1.0, 0.0)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> pa.Table:
-    """At most ``rows`` labelled texts of at most SAMPLE_CHARS characters, chosen by a hash of the id."""
-    chosen = (labels.where("doc_id is not null").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return (documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality", "toxic")
-            .dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id"))
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, most_bytes: int) -> DataFrame:
+    """At most ``rows`` labelled texts, drawn by a hash of the id until they hold ``most_bytes`` together.
 
-
-def fit_targets(sample: pa.Table) -> tuple[NgramModel, NgramModel]:
-    """Two models: the chance that a text is of low quality, and that it is toxic."""
-    def of(name: str, positive: int) -> NgramModel:
-        part = sample.filter(pa.compute.is_valid(sample[name]))
-        return fit(part["text"].combine_chunks(), (part[name].to_numpy() == positive).astype(float))
-
-    return of("quality", 0), of("toxic", 1)
+    The text that crosses the bound is the last one in.  Of several labels for one id the
+    worse ones count, of several texts the first in order.
+    """
+    draw = F.xxhash64("doc_id")
+    chosen = (labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+              .orderBy(draw, "doc_id").limit(rows))
+    found = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                   .groupBy("doc_id", "quality", "toxic").agg(F.min("text").alias("text"))
+                   .withColumns({"draw": draw, "size": F.octet_length("text")}), "labelled-texts")
+    before = F.sum("size").over(Window.orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    kept = found.select("doc_id", "draw", "size").withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < most_bytes)
+    return found.join(F.broadcast(kept.select("doc_id")), "doc_id").select("draw", "doc_id", "text", "quality", "toxic")
+
+
+def fitted_models(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
+                  most_bytes: int = SAMPLE_BYTES) -> list[NgramModel]:
+    """Two models: the chance that a text is of low quality, and that it is toxic.
+
+    They are fitted in one executor task on a sample bounded by ``rows`` and
+    ``most_bytes``; only their weights come back.
+    """
+    def fit_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        sample = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("doc_id", "ascending")]) if batches else None
+        for name, positive in (("quality", 0), ("toxic", 1)):
+            part = sample.filter(pa.compute.is_valid(sample[name])) if batches else None
+            model = (fit(part["text"].combine_chunks(), (part[name].to_numpy() == positive).astype(float)) if batches
+                     else fit(pa.array([], pa.string()), np.zeros(0)))
+            yield pa.RecordBatch.from_pylist([{
+                "name": name, "bins": model.bins.tolist(), "weights": model.weights.tolist(),
+                "bias": float(model.bias), "slope": float(model.slope), "shift": float(model.shift)}], MODEL_COLUMNS)
+
+    found = labelled_sample(documents, labels, rows, most_bytes).coalesce(1).mapInArrow(
+        fit_both, "name string, bins array<long>, weights array<double>, bias double, slope double, shift double").collect()
+    models = {row["name"]: NgramModel(np.array(row["bins"], np.int64), np.array(row["weights"], float), *row[3:]) for row in found}
+    nothing = np.zeros(0, np.int64)
+    return [models.get(name, NgramModel(nothing, nothing, 0.0)) for name in ("quality", "toxic")]
+
+
+MODEL_COLUMNS = pa.schema([("name", pa.string()), ("bins", pa.list_(pa.int64())), ("weights", pa.list_(pa.float64())),
+                           ("bias", pa.float64()), ("slope", pa.float64()), ("shift", pa.float64())])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from rivulet.llm.batches import (WORD_BYTES, TextChunk, byte_table, covered, repeated,
                                  text_chunks, windows)
-from rivulet.llm.ngram_model import SAMPLE_ROWS, fit_targets, labelled_sample
+from rivulet.llm.ngram_model import SAMPLE_BYTES, SAMPLE_ROWS, fitted_models
 
 SYMBOLS = byte_table(b"#*$%&|<>")
 LINE_BYTES = ~byte_table(b"\n")
@@ -43,7 +43,7 @@ def text_counts(chunk: TextChunk, window: int = 5) -> tuple[np.ndarray, ...]:
             np.bincount(owner[inside], minlength=len(chunk)))
 
 
-def quality_verdicts(documents: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS,
+def quality_verdicts(documents: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES,
                      least_words: int = 10, most_repeated_percent: int = 20,
                      most_low_quality: float = 0.5, most_toxic: float = 0.5) -> DataFrame:
     """One row per document: its text counts, both classifier probabilities and the verdict.
@@ -55,11 +55,11 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, *, sample_rows: in
     inside five-word runs that it repeats.  It is kept if it passes them and both
     probabilities stay under their thresholds.
 
-    The classifier is fitted on at most ``sample_rows`` labelled texts; null labels
-    are left out, and without labels of both kinds it returns their overall share.
+    The classifier is fitted on at most ``sample_rows`` labelled texts, which hold about
+    ``sample_bytes`` together; null labels are left out, and without labels of both kinds it returns their overall share.
     Null and empty texts have no words and fail.  Repeated rows give repeated results.
     """
-    models = fit_targets(labelled_sample(documents, labels, sample_rows))
+    models = fitted_models(documents, labels, sample_rows, sample_bytes)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

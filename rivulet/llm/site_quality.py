@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.ngram_model import SAMPLE_ROWS, fit_targets, labelled_sample
+from rivulet.llm.ngram_model import SAMPLE_BYTES, SAMPLE_ROWS, fitted_models
 from rivulet.session import fresh_dir
 
 BROADCAST_GROUPS = 100_000
@@ -23,9 +23,9 @@ def free_name(frame: DataFrame, name: str) -> str:
 
 
 def with_text_evidence(documents: DataFrame, labels: DataFrame, name: str, sample_rows: int,
-                       drop_text: bool) -> DataFrame:
+                       sample_bytes: int, drop_text: bool) -> DataFrame:
     """Append the chance, by its text alone, that a document is poor or toxic."""
-    models = fit_targets(labelled_sample(documents, labels, sample_rows))
+    models = fitted_models(documents, labels, sample_rows, sample_bytes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,11 +67,11 @@ def odds(chance: Column) -> Column:
 
 
 def judged(documents: DataFrame, labels: DataFrame, host: str, path: str, *, verdict: str = "rejection",
-           sample_rows: int = SAMPLE_ROWS, drop_text: bool = False) -> DataFrame:
+           sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES, drop_text: bool = False) -> DataFrame:
     """Append to each document the chance that it should be rejected.
 
     Three levels are combined: the text's own evidence from an n-gram classifier
-    fitted on at most ``sample_rows`` labelled rows; the mean evidence of the
+    fitted on at most ``sample_rows`` labelled rows of about ``sample_bytes`` together; the mean evidence of the
     document's ``path`` within its ``host``, shrunk towards the host's; and the
     host's, shrunk towards the mean of all documents.  How strongly sparse groups
     are shrunk follows from the spread between groups.  A document's own score is
@@ -84,7 +84,7 @@ def judged(documents: DataFrame, labels: DataFrame, host: str, path: str, *, ver
     spark = documents.sparkSession
     score = free_name(documents, "text_evidence")
     written = fresh_dir(spark, "scored")
-    with_text_evidence(documents, labels, score, sample_rows, drop_text).write.parquet(written)
+    with_text_evidence(documents, labels, score, sample_rows, sample_bytes, drop_text).write.parquet(written)
     scored = spark.read.parquet(written)
     rates_dir = fresh_dir(spark, "site-rates")
     site_rates(scored, F.col(host), F.col(path), score).write.parquet(rates_dir)

@@ -100,7 +100,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     staged = fresh_dir(spark, "tokens")
     (tokenized(documents, tokenizer_file, end_id).write.option("compression", "zstd").parquet(staged))
     tokens = spark.read.parquet(staged)
-    id_counts(tokens).coalesce(1).write.parquet(f"{folder}/frequencies")
+    id_counts(tokens).write.parquet(f"{folder}/frequencies")
     table = spark.sparkContext.broadcast(table_of(spark.read.parquet(f"{folder}/frequencies")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = tokens.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10_000)).head()[0]
@@ -130,7 +130,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     kind = documents.schema["doc_id"].dataType.simpleString()
     (tokens.withColumn("part", part)
      .mapInArrow(run, f"doc_id {kind}, part int, n_tokens long, checkpoints binary, words binary")
-     .repartition(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens", "words")
+     .repartitionByRange(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens", "words")
      .write.parquet(f"{folder}/documents"))
 
 
