@@ -7,6 +7,7 @@ code generation on the executors; none needs a Python UDF.
 from __future__ import annotations
 
 import re
+import unicodedata
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -18,6 +19,22 @@ def remove_special(c: Column) -> Column:
     return F.regexp_replace(c, r"[^A-Za-z0-9 ]", "")
 
 
+def _accented_letters() -> dict[str, str]:
+    """Every single accented Latin letter with the ASCII letter that it decomposes to."""
+    plain = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))}
+    return {letter: base for letter, base in plain.items() if base.isascii() and base != letter}
+
+
+def compared_name(c: Column) -> Column:
+    """Text reduced to what names are compared by: A-Z and 0-9, without accents, case, blanks or punctuation.
+
+    Composed and decomposed accents give the same letters; text of which nothing is left is null.
+    """
+    letters = _accented_letters()
+    plain = F.upper(F.translate(c, "".join(letters), "".join(letters.values())))
+    return F.nullif(F.regexp_replace(plain, "[^A-Z0-9]", ""), F.lit(""))
+
+
 def only_digits(c: Column) -> Column:
     """Keep only the characters 0-9."""
     return F.regexp_replace(c, r"[^0-9]", "")

@@ -41,3 +41,13 @@ def spark():
 def tmp_work(spark):
     """A fresh folder for tables written by one test."""
     return tempfile.mkdtemp(prefix="run-")
+
+
+@pytest.fixture()
+def tables(spark, tmp_work):
+    """Writes small tables, given as ``name=(schema, rows)``, and returns their folder."""
+    def write(**given):
+        for name, (schema, rows) in given.items():
+            spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{tmp_work}/{name}.parquet")
+        return tmp_work
+    return write

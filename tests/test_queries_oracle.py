@@ -4,8 +4,8 @@ the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from rivulet.plans import (aggregates, columns, filters, joins, loads, operations, ordering, reports,
-                           reshaping, routing, uploads)
+from rivulet.plans import (aggregates, capacity, columns, customers, filters, joins, loads, operations, ordering, reports,
+                           reshaping, routing, settlement, uploads)
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -74,6 +74,11 @@ CASES = [
     (loads.dead_letter_retry, loads.DEAD_LETTER_RETRY_SQL),
     (loads.dead_letter_retry_rounds, loads.DEAD_LETTER_RETRY_ROUNDS_SQL),
     (loads.dead_letter_reload, loads.DEAD_LETTER_RELOAD_SQL),
+    (customers.company_master_resolution, customers.COMPANY_MASTER_RESOLUTION_SQL),
+    (customers.company_state_changes, customers.COMPANY_STATE_CHANGES_SQL),
+    (customers.invoice_customer_at_issue, customers.INVOICE_CUSTOMER_AT_ISSUE_SQL),
+    (capacity.execution_peak_concurrency, capacity.EXECUTION_PEAK_CONCURRENCY_SQL),
+    (settlement.icms_monthly_settlement, settlement.ICMS_MONTHLY_SETTLEMENT_SQL),
     (operations.invoice_partitioned_extract, operations.INVOICE_PARTITIONED_EXTRACT_SQL),
     (operations.invoice_incremental_extract, operations.INVOICE_INCREMENTAL_EXTRACT_SQL),
     (operations.invoice_parent_child_write, operations.INVOICE_PARENT_CHILD_WRITE_SQL),
