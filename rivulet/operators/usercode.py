@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 from typing import Any, Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +43,10 @@ def apply_user_code(df: DataFrame, fn: Callable[[DataFrame], Any], *,
 
 _INTERPOLATION = re.compile(r"\{\s*[A-Za-z_][A-Za-z0-9_]*\s*\}")
 _QUERY = re.compile(r"\s*(select|with)\b", re.I)
+# Functions that call any Java method, and so could change the session or the machine; IDENTIFIER could spell their names.
+_JAVA_CALL = re.compile(r"\b(reflect|java_method|try_reflect|identifier)`?\s*\(", re.I)
+_FILES_BY_PATH = "spark.sql.runSQLOnFiles"
+_BY_PATH = re.compile(r"\b\w+`?\s*\.\s*`[^`]*[/:]")
 _NOT_CODE = re.compile(
     r"""(?P<quoted>'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`)|--[^\n]*|/\*.*?\*/""", re.S)
 
@@ -104,22 +109,42 @@ def check_read_only(query: str) -> str:
         raise ValueError("only one statement is allowed")
     if not _QUERY.match(masked):
         raise ValueError("the query must start with SELECT or WITH")
+    with_names = _NOT_CODE.sub(lambda m: m[0] if m[0][0] == "`" else " ", query)
+    if _JAVA_CALL.search(with_names):
+        raise ValueError("functions that call Java methods are not allowed")
     return query[:len(masked)]
 
 
+@contextmanager
+def _no_files_by_path(spark: SparkSession) -> Iterator[None]:
+    """While it lasts, a query can name tables and views only, not files by their path."""
+    before = spark.conf.get(_FILES_BY_PATH, "true")
+    spark.conf.set(_FILES_BY_PATH, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FILES_BY_PATH, before)
+
+
 def guarded_select(spark: SparkSession, query: str, max_rows: int = 500) -> DataFrame:
     """Run a read-only query, keep at most ``max_rows`` rows and flag truncation.
 
     Reads at most ``max_rows + 1`` rows to decide ``truncated``, which is the
     same on every returned row.  The text must also parse as a subquery, which no
-    statement that writes does; otherwise ``ValueError`` is raised before any read.
+    statement that writes does, and may neither call Java methods nor name files by
+    their path; otherwise ``ValueError`` is raised before any read.
     """
     text = check_read_only(query)
-    try:
-        spark.sql(f"SELECT * FROM (\n{text}\n) LIMIT 0")
-    except ParseException as error:
-        raise ValueError("the text is not a query that only reads") from error
-    df = spark.sql(text)
+    with _no_files_by_path(spark):
+        try:
+            spark.sql(f"SELECT * FROM (\n{text}\n) LIMIT 0")
+            df = spark.sql(text)
+        except ParseException as error:
+            raise ValueError("the text is not a query that only reads") from error
+        except AnalysisException as error:
+            if _BY_PATH.search(_NOT_CODE.sub(lambda m: m[0] if m[0][0] == "`" else " ", text)):
+                raise ValueError("files can't be read by their path") from error
+            raise
     truncated = df.limit(max_rows + 1).count() > max_rows
     return df.limit(max_rows).withColumn("truncated", F.lit(truncated))
 

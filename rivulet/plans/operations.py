@@ -45,15 +45,17 @@ def linked_invoice_levels(conflict: str = "insert") -> list[Level]:
     return [
         Level("nota", {"invoice_id": "invoice_id", "numero": "invoice_number",
                        "company_id": "company_id", "total": "total_declared"},
-              ["invoice_id"], key_column="id", output_key="nota_key", conflict=conflict),
+              ["invoice_id"], key_column="id", output_key="nota_key", conflict=conflict,
+              types={"invoice_id": "bigint", "company_id": "bigint", "total": "double"}),
         Level("notaitem", {"item_id": "item_id", "produto": "product_code",
                            "quantidade": "quantity"},
               ["item_id"], key_column="id", parent="nota", parent_key_column="nota_id",
-              output_key="item_key", conflict=conflict),
+              output_key="item_key", conflict=conflict, types={"item_id": "bigint"}),
         Level("notaimposto", {"tax_id": "tax_id", "tipo": "tax_kind", "aliquota": "rate",
                               "valor": "amount"},
               ["tax_id"], key_column="id", parent="notaitem", parent_key_column="notaitem_id",
-              output_key="tax_key", conflict=conflict),
+              output_key="tax_key", conflict=conflict,
+              types={"tax_id": "bigint", "aliquota": "double", "valor": "double"}),
     ]
 
 

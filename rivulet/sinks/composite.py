@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.conditions import col
 from rivulet.operators.window import number_rows
+from rivulet.session import stored
 from rivulet.sinks.bulk import cast_to_target, is_present
 from rivulet.sinks.tables import FileTable, merge_frames
 
@@ -68,8 +69,10 @@ def write_linked(spark: SparkSession, rows: DataFrame, levels: Sequence[Level],
 
     Returns ``{"rows": input rows with every level's generated key (column
     ``output_key`` or ``<name>_key``), "rejected": rejected input rows,
-    "counts": {level: {"inserted": n, "updated": m}}}``.
+    "counts": {level: {"inserted": n, "updated": m}}}``.  The input is computed once
+    and written to the shared work folder, from which all levels read it.
     """
+    rows = stored(rows, "linked-rows")
     valid = reduce(Column.__and__, [lv.accepts(rows) for lv in levels])
     good = rows.filter(valid)
     rejected = rows.filter(~valid)

@@ -6,6 +6,10 @@ sorted) and its inputs, so the same work finds the same folder.  A stored output
 reused while it is younger than its time to live; ``refresh`` forces a
 rebuild.  With no time to live the store acts as a checkpoint: a stopped run
 started again reuses every step it had finished.
+
+:class:`StepGraph` runs steps that build on each other.  A step's key then covers its
+own settings and everything upstream: the keys of the steps and the content of the
+tables that it reads.
 """
 
 from __future__ import annotations
@@ -13,14 +17,16 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-from typing import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.sinks.tables import FileTable
 
-# Configuration fields that change on every run and must not change the key.
-RUNTIME_FIELDS = ("run_id", "execution_id", "started_at", "now", "refresh")
+# Configuration fields that change nothing about a result: those of one run, and how a step is shown or supervised.
+RUNTIME_FIELDS = ("run_id", "execution_id", "started_at", "now", "refresh", "label", "position", "timeout_seconds", "retries")
 
 
 def config_key(config: dict, runtime_fields: Iterable[str] = RUNTIME_FIELDS,
@@ -75,3 +81,66 @@ class StepStore:
         df = build()
         table.replace(df, meta=now.isoformat())
         return table.read(), False
+
+
+def content_version(table: DataFrame) -> str:
+    """A text that changes when any row of ``table`` does, whatever the order of its rows.
+
+    It is one partially aggregated pass: the number of rows and the sum of their hashes.
+    """
+    row = F.xxhash64(*[F.lit(0), *[F.col(f"`{c}`") for c in table.columns]]).cast("decimal(38,0)")
+    found = table.agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("sum")).first()
+    return f"{table.schema.simpleString()}:{found['rows']}:{found['sum']}"
+
+
+@dataclass(frozen=True)
+class Step:
+    """A step: a function of its inputs (earlier steps or tables, by name) and its settings.
+
+    Settings named in RUNTIME_FIELDS are not passed on and never cause a new calculation.
+    """
+
+    build: Callable[..., DataFrame]
+    inputs: Sequence[str] = ()
+    settings: Mapping[str, object] = field(default_factory=dict)
+
+
+class StepGraph:
+    """One run of connected steps over a store: each result is read from it or calculated and kept there.
+
+    Only what a wanted result needs is looked at.  ``calculated`` names the steps that had
+    no stored result, in the order in which they finished.
+    """
+
+    def __init__(self, store: StepStore, steps: Mapping[str, Step], tables: Mapping[str, DataFrame]):
+        unknown = {name for step in steps.values() for name in step.inputs} - steps.keys() - tables.keys()
+        if unknown or steps.keys() & tables.keys():
+            raise ValueError(f"inputs must name one step or table each: {sorted(unknown or steps.keys() & tables.keys())}")
+        self.store, self.steps, self.tables = store, steps, tables
+        self.calculated: list[str] = []
+        self._keys: dict[str, str | None] = {}
+
+    def key(self, name: str) -> str:
+        """The state of a table, or of a step with all that it depends on."""
+        if name not in self._keys:
+            self._keys[name] = None
+            if name in self.tables:
+                self._keys[name] = content_version(self.tables[name])
+            else:
+                step = self.steps[name]
+                self._keys[name] = config_key(dict(step.settings), inputs=[self.key(part) for part in step.inputs])
+        if self._keys[name] is None:
+            raise ValueError(f"step {name!r} depends on itself")
+        return self._keys[name]
+
+    def result(self, name: str) -> DataFrame:
+        """The rows of a table or step."""
+        if name in self.tables:
+            return self.tables[name]
+        step = self.steps[name]
+        options = {k: v for k, v in step.settings.items() if k not in RUNTIME_FIELDS}
+        rows, reused = self.store.run(name, dict(step.settings), lambda: step.build(*map(self.result, step.inputs), **options),
+                                      inputs=[self.key(part) for part in step.inputs])
+        if not reused and name not in self.calculated:
+            self.calculated.append(name)
+        return rows

@@ -47,13 +47,20 @@ def stored_mark(target: FileTable):
 def incremental_extract(source: DataFrame, mark_column: str, target: FileTable) -> dict:
     """Append source rows newer than the stored mark to ``target``.
 
+    The first run takes every row, those without a mark included; later runs can't tell
+    whether such rows are new and leave them out.
     Returns ``{"status": "loaded"|"skipped", "mark": new mark, "rows": DataFrame}``
     where ``rows`` are this run's rows (empty when skipped).
     """
-    mark = stored_mark(target)
+    first_run, mark = not target.exists(), stored_mark(target)
     kind = source.schema[mark_column].dataType
     newer = source if mark is None else source.filter(F.col(mark_column) > value_literal(mark, kind))
     top = newer.agg(F.max(mark_column).alias("m")).first()["m"]
+    if first_run and not source.isEmpty():
+        unmarked = F.col(mark_column).isNull()
+        batch = source if top is None else source.filter(unmarked | (F.col(mark_column) <= value_literal(top, kind)))
+        target.append(batch, meta=None if top is None else _encode(top))
+        return {"status": "loaded", "mark": top, "rows": target.read_last_folder()}
     if top is None:
         return {"status": "skipped", "mark": mark, "rows": newer.limit(0)}
     batch = newer.filter(F.col(mark_column) <= value_literal(top, kind))
