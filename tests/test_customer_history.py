@@ -1,9 +1,10 @@
-"""Customer masters, state changes, values at issue, busy slots and tax settlement on small tables written here."""
+"""Customer masters, state changes, values at issue, busy slots, settlement and open orders on small tables written here."""
 
 import datetime as dt
 
 from rivulet.plans.capacity import execution_peak_concurrency
 from rivulet.plans.customers import company_master_resolution, company_state_changes, invoice_customer_at_issue
+from rivulet.plans.demand import ordered_vs_invoiced
 from rivulet.plans.settlement import icms_monthly_settlement
 
 COMPANIES = "company_id long, cnpj string, legal_name string, city string, state string, segment string, credit_limit double"
@@ -108,3 +109,20 @@ def test_credit_is_carried_over_months_without_lines(spark, tables):
         ("F01", 1, 100.0, 130.01, 0.0, 0.0, 30.01), ("F01", 2, 0.0, 20.0, 30.01, 0.0, 50.01), ("F01", 3, 0.0, 0.0, 50.01, 0.0, 50.01),
         ("F01", 4, 0.0, 0.0, 50.01, 0.0, 50.01), ("F01", 5, 30.0, 0.0, 50.01, 0.0, 20.01), ("F01", 6, 50.0, 5.5, 20.01, 24.49, 0.0),
         ("F02", 1, 1.5, 0.0, 0.0, 1.5, 0.0)]
+
+
+def test_open_orders_leave_out_rejected_and_repeated_files(spark, tables):
+    header = "codigo;descricao;quantidade;valor_unitario;data_emissao;cnpj_cliente"
+    files = {1: [header, "p1 ;x;2,5;1;2024-03-05;1", "P1;x;1;1;2024-03-31;1", ";x;7;1;2024-03-05;1", "P1;x;7;1;2024-02-31;1", "P9;x;abc;1;05/04/2024;1"],
+             2: [header.replace("valor_unitario", "valor"), "P1;x;100;1;2024-03-05;1"]}
+    files[3] = files[1]
+    lines = [(upload, "b.csv" if upload == 2 else "a.csv", place, line, at(upload)) for upload, rows in files.items()
+             for place, line in enumerate(rows, 1)]
+    folder = tables(
+        file_lines=("upload_id long, file_name string, line_no long, line string, received_at timestamp_ntz", lines),
+        invoices=("invoice_id long, issued_at timestamp_ntz, status string", [(1, at(9, month=3), "Autorizada "), (2, at(9, month=3), "CANCELADA")]),
+        invoice_items=("item_id long, invoice_id long, product_code string, quantity string",
+                       [(1, 1, " P1", "1e1"), (1, 1, " P1", "1e1"), (2, 1, "p1", "2,5"), (3, 2, "P1", "9"), (4, 1, None, "9"), (5, 1, "P2", " 4 ")]),
+        products=("product_code string, description string", [("P1", "One")]))
+    out = {(r["product"], r["month"].month): tuple(r)[2:] for r in ordered_vs_invoiced(spark, folder).collect()}
+    assert out == {("P1", 3): ("One", 3.5, 10.0, -6.5), ("P9", 4): (None, 0.0, 0.0, 0.0), ("P2", 3): (None, 0.0, 4.0, -4.0)}

@@ -4,7 +4,7 @@ the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from rivulet.plans import (aggregates, capacity, columns, customers, filters, joins, loads, migration, operations, ordering, reports,
+from rivulet.plans import (aggregates, capacity, columns, customers, demand, filters, joins, loads, migration, operations, ordering, reports,
                            reshaping, routing, settlement, uploads)
 from tests.oracle import assert_same_rows
 
@@ -80,6 +80,7 @@ CASES = [
     (capacity.execution_peak_concurrency, capacity.EXECUTION_PEAK_CONCURRENCY_SQL),
     (settlement.icms_monthly_settlement, settlement.ICMS_MONTHLY_SETTLEMENT_SQL),
     (migration.erp_migration, migration.ERP_MIGRATION_SQL),
+    (demand.ordered_vs_invoiced, demand.ORDERED_VS_INVOICED_SQL),
     (operations.invoice_partitioned_extract, operations.INVOICE_PARTITIONED_EXTRACT_SQL),
     (operations.invoice_incremental_extract, operations.INVOICE_INCREMENTAL_EXTRACT_SQL),
     (operations.invoice_parent_child_write, operations.INVOICE_PARENT_CHILD_WRITE_SQL),
