@@ -8,10 +8,12 @@ random byte values; equal byte strings always get equal hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -19,6 +21,18 @@ INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 SPACES = b" \t\n\x0b\x0c\r"
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """While it lasts, tables are written with Arrow batches of at most ``size``, so that wide rows don't fill an executor."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def byte_table(members: bytes) -> np.ndarray:
     """A 256-entry truth table of the given bytes."""
     table = np.zeros(256, bool)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.batches import MULTIPLIER, WORD_BYTES, TextChunk, mix, text_chunks, windows
+from rivulet.llm.batches import MULTIPLIER, WORD_BYTES, TextChunk, mix, small_batches, text_chunks, windows
 from rivulet.session import fresh_dir
 
 COUNTER_BITS = 20
@@ -276,11 +276,12 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 3, percent: int
     """
     if shingle_words < 1 or not 67 <= percent <= 100:
         raise ValueError("shingle_words must be at least 1 and percent from 67 to 100")
-    described = stored(describe_sets(documents, shingle_words, percent), "shingle-sets")
-    sets = stored(described.where("n > 0").groupBy("set_id").agg(
-        F.first("n").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("source"),
-        F.first("keys").alias("keys"), F.first("sketch").alias("sketch"), F.first("brief").alias("brief")), "different-sets")
-    labels = linked_sets(sets, documents, shingle_words, percent)
+    with small_batches(documents.sparkSession):
+        described = stored(describe_sets(documents, shingle_words, percent), "shingle-sets")
+        sets = stored(described.where("n > 0").groupBy("set_id").agg(
+            F.first("n").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("source"),
+            F.first("keys").alias("keys"), F.first("sketch").alias("sketch"), F.first("brief").alias("brief")), "different-sets")
+        labels = linked_sets(sets, documents, shingle_words, percent)
     grouped = described.select("doc_id", "text_key", "n", "set_id").join(labels, "set_id", "left").select(
         "doc_id", "text_key", "n", F.coalesce("component", "set_id").alias("component"))
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))

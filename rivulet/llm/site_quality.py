@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.batches import small_batches
 from rivulet.llm.ngram_model import SAMPLE_BYTES, SAMPLE_ROWS, fitted_models
 from rivulet.session import fresh_dir
 
@@ -84,7 +85,8 @@ def judged(documents: DataFrame, labels: DataFrame, host: str, path: str, *, ver
     spark = documents.sparkSession
     score = free_name(documents, "text_evidence")
     written = fresh_dir(spark, "scored")
-    with_text_evidence(documents, labels, score, sample_rows, sample_bytes, drop_text).write.parquet(written)
+    with small_batches(spark):
+        with_text_evidence(documents, labels, score, sample_rows, sample_bytes, drop_text).write.parquet(written)
     scored = spark.read.parquet(written)
     rates_dir = fresh_dir(spark, "site-rates")
     site_rates(scored, F.col(host), F.col(path), score).write.parquet(rates_dir)
