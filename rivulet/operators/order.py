@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.conditions import col
 from rivulet.operators.window import SortKey, keys_of, number_rows, refuse_streaming
+from rivulet.session import work_dir
 
-# Above this many rows a "first n" is taken by parallel numbering instead of a
-# per-task take merged in a single task.
-SMALL_LIMIT = 100_000
+# Up to this many rows a "first n" is a take of each task, merged in one task.
+# Beyond it that task would receive n rows from every other one.
+SMALL_LIMIT = 1_000
 
 
 def first_n(df: DataFrame, keys: Sequence[SortKey], n: int, rank_column: str | None = None,
@@ -33,7 +34,6 @@ def first_n(df: DataFrame, keys: Sequence[SortKey], n: int, rank_column: str | N
     picked = df.orderBy(*[k.order() for k in keys]).limit(n)
     if not rank_column:
         return picked
-    from pyspark.sql import Window
     # ``picked`` holds at most ``small_limit`` rows, so this window is small.
     w = Window.orderBy(*[k.order() for k in keys])
     return picked.select(F.row_number().over(w).cast("bigint").alias(rank_column),
@@ -62,26 +62,33 @@ def top_k(df: DataFrame, sort_columns: Sequence, k: int, rank_column: str = "ran
 def sample_first(df: DataFrame, n: int, small_limit: int = SMALL_LIMIT) -> DataFrame:
     """The first ``n`` rows in scan order (``n = 0`` gives an empty result).
 
-    A preview of at most ``small_limit`` rows is a plain limit; larger ``n``
-    numbers rows by their position in the scan, in parallel, and keeps the
-    first ``n``.
+    A preview of at most ``small_limit`` rows is a plain limit.  For larger ``n``
+    every task keeps its own first ``n`` rows in the work folder; the counts of
+    the tasks before it then tell how many of them each one gives, so no rows
+    are moved.
     """
     if n < 0:
         raise ValueError("n must not be negative")
     if n <= small_limit:
         return df.limit(n)
     refuse_streaming(df, "a preview of more than a small number of rows")
-    pos = df.withColumn("__scan_pos", F.monotonically_increasing_id())
-    return number_rows(pos, ["__scan_pos"], id_column="__n").filter(F.col("__n") <= n) \
-        .drop("__n", "__scan_pos")
+    work_dir(df.sparkSession)
+    scan_id = F.monotonically_increasing_id()  # task number and position in it
+    taken = (df.withColumn("__task", F.shiftright(scan_id, 33)).withColumn("__pos", scan_id.bitwiseAND((1 << 33) - 1))
+             .filter(F.col("__pos") < n).checkpoint())
+    before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)  # one row a task
+    quota = (taken.groupBy("__task").agg(F.count(F.lit(1)).alias("held"))
+             .select("__task", (F.lit(n) - F.coalesce(F.sum("held").over(before), F.lit(0))).alias("__quota")))
+    return taken.join(F.broadcast(quota), "__task").filter(F.col("__pos") < F.col("__quota")) \
+        .drop("__task", "__pos", "__quota")
 
 
 def sample_random(df: DataFrame, n: int, seed: int = 42,
-                  prefilter_above: int = 200_000) -> DataFrame:
+                  prefilter_above: int = SMALL_LIMIT) -> DataFrame:
     """Exactly ``min(n, rows)`` rows chosen at random, repeatable by ``seed``.
 
     Rows are ranked by a 64-bit hash of their values and the seed, so the
-    sample does not depend on partitioning or input order.  For large ``n``,
+    sample does not depend on partitioning or input order.  Above ``prefilter_above``,
     rows whose hash falls above a threshold chosen to keep roughly ``n`` rows
     (with a safety margin) are dropped first, so the final sort sees only a
     little more than ``n`` rows; if the margin ever falls short the exact path

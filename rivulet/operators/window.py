@@ -15,13 +15,13 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rivulet.functions.conditions import col, value_literal
+from rivulet.functions.conditions import col
 
 
 class SortKey:
@@ -187,44 +187,21 @@ def _ranged_numbering(df: DataFrame, groups: list[SortKey], keys: list[SortKey],
         rn = (F.col("__off") + F.col("__pos") + F.lit(start_at)).cast("bigint")
         return out.select(rn.alias(id_column), *cols)
     edge = F.struct(*[F.col(g) for g in gnames])
-    ends = staged.groupBy("__p").agg(F.min_by(edge, F.col("__pos")).alias("first"),
-                                     F.max_by(edge, F.col("__pos")).alias("last")).collect()
-    crossing = {tuple(r["first"]) for r in ends} | {tuple(r["last"]) for r in ends}
-    gtypes = [f.dataType for f in staged.select(*gnames).schema.fields]
-    is_crossing = F.lit(False)
-    for g in crossing:
-        same = F.lit(True)
-        for name, v, t in zip(gnames, g, gtypes):
-            same = same & F.col(name).eqNullSafe(value_literal(v, t))
-        is_crossing = is_crossing | same
-    counts = staged.filter(is_crossing).groupBy("__p", *gnames).agg(F.count(F.lit(1)).alias("n")).collect()
-    per_group: dict = {}
-    for r in counts:
-        per_group.setdefault(tuple(r[g] for g in gnames), []).append((r["__p"], r["n"]))
-    rows = []
-    for g, parts in per_group.items():
-        acc = 0
-        for p, n in sorted(parts):
-            if acc:
-                rows.append((p, *g, acc))
-            acc += n
-    w = Window.partitionBy("__p", *gnames).orderBy("__pos")
-    numbered = staged.withColumn("__rn", F.row_number().over(w))
-    if rows:
-        types = [f.dataType for f in staged.select(*gnames).schema.fields]
-        schema = T.StructType([T.StructField("__p", T.IntegerType()),
-                               *[T.StructField(f"__o{i}", t) for i, t in enumerate(types)],
-                               T.StructField("__off", T.LongType())])
-        table = spark.createDataFrame(rows, schema)
-        cond = F.col("__p") == F.col("__op")
-        for i, g in enumerate(gnames):
-            cond = cond & F.col(g).eqNullSafe(F.col(f"__o{i}"))
-        table = table.withColumnRenamed("__p", "__op")
-        numbered = numbered.join(F.broadcast(table), cond, "left")
-        offset = F.coalesce(F.col("__off"), F.lit(0))
-    else:
-        offset = F.lit(0)
-    rn = (F.col("__rn") + offset + F.lit(start_at - 1)).cast("bigint")
+    edges = (staged.groupBy("__p").agg(F.min_by(edge, F.col("__pos")).alias("first"), F.max_by(edge, F.col("__pos")).alias("last"))
+             .select(F.explode(F.array("first", "last")).alias("g")).distinct()
+             .select(*[F.col(f"g.{g}").alias(f"__e{g}") for g in gnames]))
+
+    def same(prefix: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"{prefix}{g}")) for g in gnames])
+
+    # at most two groups a range reach beyond it, so both joined tables are small
+    before = Window.partitionBy(*gnames).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (staged.join(F.broadcast(edges), same("__e"), "left_semi").groupBy("__p", *gnames)
+               .agg(F.count(F.lit(1)).alias("n")).withColumn("__off", F.sum("n").over(before)).where("__off is not null")
+               .select(F.col("__p").alias("__op"), "__off", *[F.col(g).alias(f"__o{g}") for g in gnames]))
+    numbered = (staged.withColumn("__rn", F.row_number().over(Window.partitionBy("__p", *gnames).orderBy("__pos")))
+                .join(F.broadcast(offsets), (F.col("__p") == F.col("__op")) & same("__o"), "left"))
+    rn = (F.col("__rn") + F.coalesce("__off", F.lit(0)) + F.lit(start_at - 1)).cast("bigint")
     return numbered.select(rn.alias(id_column), *cols)
 
 

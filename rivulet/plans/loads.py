@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.plans.fiscal import ITEM_COLUMNS, ITEM_TARGET_TYPES, table
-from rivulet.session import fresh_dir, work_dir
+from rivulet.session import fresh_dir
 from rivulet.sinks import dead_letter as dlq
-from rivulet.sinks.bulk import cast_rejects, typed_load_frame
+from rivulet.sinks.bulk import BulkLoad, cast_rejects, load_rows, typed_load_frame
 from rivulet.sinks.tables import FileTable
 
 ITEM_LOAD_STEP = "bulk_insert_itens"
@@ -23,23 +23,13 @@ ITEM_PAYLOAD_FIELDS = [("item_id", "bigint"), ("product_code", "string"), ("quan
 RETRY_RUN_TIME = dt.datetime(2026, 1, 1)
 
 
-def item_load_rows(items: DataFrame, unique: bool = True) -> DataFrame:
-    """Items cast to the target types with outcome and error; one row per item_id if ``unique``."""
-    return typed_load_frame(items, ITEM_TARGET_TYPES, ["item_id"] if unique else None)
-
-
 def item_bulk_insert(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct item: target columns, outcome success/on_error and error.
 
-    The items are loaded into a new target first; success rows are read from it, error
-    rows from the dead letters.  The counts of the load are written beside them.
+    The items are loaded into a new target first, error rows into its dead letters, and
+    the counts of the load are written beside them.
     """
-    target, dead_letters, _ = load_into_new_target(spark, base_dir)
-    original = F.from_json("payload", table(spark, base_dir, "invoice_items").select(*ITEM_COLUMNS).schema,
-                           dlq.PAYLOAD_JSON_OPTIONS)
-    failed = item_load_rows(dead_letters.read().select(original.alias("item")).select("item.*"), unique=False)
-    loaded = target.read().select("*", F.lit("success").alias("outcome"), F.lit(None).cast("string").alias("error"))
-    return loaded.unionByName(failed.drop("__failed"))
+    return load_into_new_target(spark, base_dir)[0].rows
 
 
 ITEM_BULK_INSERT_SQL = """
@@ -54,47 +44,24 @@ FROM c
 
 
 def load_items(items: DataFrame, target: FileTable, dead_letters: FileTable,
-               run_id: str = "manual", now: dt.datetime | None = None) -> dict:
-    """Bulk-load items: success rows to ``target``, error rows to ``dead_letters``.
-
-    The input is read once: the typed, de-duplicated rows are checkpointed to
-    the shared work folder and both sinks read from there.  Counts come from
-    Observations on the writes, not from extra passes.  Returns the load
-    report: received, duplicates removed, written, rejected and the target's
-    row count afterwards.
+               run_id: str = "manual", now: dt.datetime | None = None) -> BulkLoad:
+    """Bulk-load items, one row per item_id: success rows to ``target``, error rows to ``dead_letters``."""
+    return load_rows(items.select(*ITEM_COLUMNS), target, ITEM_TARGET_TYPES, unique_columns=["item_id"],
+                     dead_letters=dead_letters, node_id=ITEM_LOAD_STEP, run_id=run_id, now=now)
+
+
+def load_into_new_target(spark: SparkSession, base_dir: str) -> tuple[BulkLoad, FileTable, DataFrame]:
+    """Load the items into new tables in one folder (``target``, ``dead_letters``), with the counts as ``report``.
+
+    Returns the load, the dead letters and the report.
     """
-    work_dir(items.sparkSession)  # checkpoints go to the shared work folder
-    target.exists(), dead_letters.exists()  # read both commit logs before any observation
-    now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    seen = Observation("received")
-    raw = items.select(*ITEM_COLUMNS).observe(seen, F.count(F.lit(1)).alias("n"))
-    with_raw = raw.select("*", *[F.col(c).alias(f"__raw_{c}") for c in ITEM_COLUMNS])
-    staged = typed_load_frame(with_raw, ITEM_TARGET_TYPES, ["item_id"],
-                              carry=[f"__raw_{c}" for c in ITEM_COLUMNS]).checkpoint()
-    good, bad = Observation("written"), Observation("rejected")
-    success = staged.filter(F.col("outcome") == "success").select(*[c for c, _ in ITEM_TARGET_TYPES])
-    target.append(success.observe(good, F.count(F.lit(1)).alias("n")))
-    failed = staged.filter(F.col("outcome") == "on_error").select(
-        "error", *[F.col(f"__raw_{c}").alias(c) for c in ITEM_COLUMNS])
-    dead_letters.append(dlq.capture(failed, ITEM_LOAD_STEP, "error", ITEM_COLUMNS, ["item_id"],
-                                    run_id=run_id, created_at=now)
-                        .observe(bad, F.count(F.lit(1)).alias("n")))
-    received = int(seen.get["n"])
-    distinct = int(staged.count())
-    return {"received": received, "duplicates_removed": received - distinct,
-            "written": int(good.get["n"]), "rejected": int(bad.get["n"]),
-            "target_rows_after": int(target.read().count())}
-
-
-def load_into_new_target(spark: SparkSession, base_dir: str) -> tuple[FileTable, FileTable, DataFrame]:
-    """Load the items into new tables in one folder: ``target``, ``dead_letters`` and the counts as ``report``."""
     root = fresh_dir(spark, "item-load")
     target, dead_letters = FileTable(spark, f"{root}/target"), FileTable(spark, f"{root}/dead_letters")
-    counts = load_items(table(spark, base_dir, "invoice_items"), target, dead_letters, run_id=root.rsplit("/", 1)[1])
-    cols = ["received", "duplicates_removed", "written", "rejected", "target_rows_after"]
-    report = spark.createDataFrame([tuple(int(counts[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
+    load = load_items(table(spark, base_dir, "invoice_items"), target, dead_letters, run_id=root.rsplit("/", 1)[1])
+    counts = {**load.counts, "target_rows_after": load.rows_after}
+    report = spark.createDataFrame([tuple(counts.values())], ", ".join(f"{c} bigint" for c in counts))
     report.write.parquet(f"{root}/report")
-    return target, dead_letters, report
+    return load, dead_letters, report
 
 
 def item_load_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ from rivulet.sources.tables import read_table, register_views
 
 def invoice_partitioned_extract(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
     """Read the invoice source in parallel invoice_id ranges and land it as a staging table."""
-    staged = read_partitioned(lambda: read_table(spark, base_dir, "invoices"), "invoice_id",
-                              partitions)
+    staged = read_partitioned(read_table(spark, base_dir, "invoices"), "invoice_id", partitions)
     target = FileTable(spark, fresh_dir(spark, "invoice-staging"))
     target.append(staged)
     return target.read()

@@ -9,6 +9,8 @@ their reason, to the dead-letter table; nothing is retried row by row.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from rivulet.functions.casts import safe_cast, text_to_double, to_integer
 from rivulet.functions.conditions import col
 from rivulet.operators.window import deduplicate
+from rivulet.session import stored
 
 # Digits kept of a decimal target that names no precision.
 PLAIN_DECIMAL = "decimal(38,10)"
@@ -120,54 +123,120 @@ class RejectedRows(RuntimeError):
     """Raised by :func:`bulk_insert` with ``on_reject="abort"`` before anything is written."""
 
 
-def bulk_insert(df: DataFrame, target, column_mapping: dict, target_types: Sequence[tuple[str, str]],
-                *, unique_columns: Sequence[str] | None = None, load_strategy: str = "append",
-                on_reject: str = "split", dead_letters=None, node_id: str = "bulk_insert") -> dict:
-    """Map, de-duplicate, cast and load rows into a :class:`~rivulet.sinks.tables.FileTable`.
+@dataclass(frozen=True)
+class BulkLoad:
+    """What one load did.
 
-    ``column_mapping`` maps target column -> source column name or Column.
-    Rows are de-duplicated on ``unique_columns`` over the whole input.
-    ``load_strategy`` is ``append``, ``upsert`` (on the unique columns) or
-    ``insert_or_ignore``.  With ``on_reject="split"`` good rows are written and
-    error rows go to ``dead_letters``; with ``"abort"`` any error row stops the
-    load before anything is written.  Returns the load report.
+    ``counts`` holds received, duplicates_removed, written and rejected; ``rows`` every row
+    of the load after removal of repeats, cast to the target types, with ``outcome`` and ``error``.
+    All frames read the staged load, so using them casts nothing again.
     """
-    from pyspark.sql import Observation
 
+    counts: dict
+    rows_before: int
+    rows_after: int
+    unique_columns: tuple
+    staged: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.staged.drop("__raw", "__copies")
+
+    @property
+    def success(self) -> DataFrame:
+        """The rows given to the target."""
+        return self.rows.filter(F.col("outcome") == "success").drop("outcome", "error")
+
+    @property
+    def errors(self) -> DataFrame:
+        """The rejected rows with their input values, and ``error``."""
+        return self.staged.filter(F.col("outcome") == "on_error").select("error", "__raw.*")
+
+    @property
+    def repeated(self) -> DataFrame:
+        """The unique columns of each key that came more than once, and how many of its rows were ``removed``."""
+        return self.staged.filter(F.col("__copies") > 1).select(
+            *[col(c) for c in self.unique_columns], (F.col("__copies") - 1).alias("removed"))
+
+    def report(self, samples: int = 5) -> dict:
+        """The counts, the target's size before and after, and up to ``samples`` removed and rejected rows.
+
+        Samples are the first in order of their values, so a repeated load reports the same ones.
+        """
+        def first(df: DataFrame) -> list[dict]:
+            ordered = [col(f.name) for f in df.schema.fields if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+            return [r.asDict(recursive=True) for r in df.orderBy(*ordered).limit(samples).collect()]
+
+        return {**self.counts, "target_rows_before": self.rows_before, "target_rows_after": self.rows_after,
+                "removed_sample": first(self.repeated), "rejected_sample": first(self.errors)}
+
+
+def once_per_key(df: DataFrame, unique_columns: Sequence[str]) -> DataFrame:
+    """One row of each key, with the number of its rows as ``__copies``; without unique columns every row."""
+    if not unique_columns:
+        return df.withColumn("__copies", F.lit(1).cast("bigint"))
+    keys = [col(c).alias(f"__k{i}") for i, c in enumerate(unique_columns)]
+    return df.groupBy(*keys).agg(F.any_value(F.struct(*[col(c) for c in df.columns])).alias("__row"),
+                                 F.count(F.lit(1)).alias("__copies")).select("__row.*", "__copies")
+
+
+def load_rows(df: DataFrame, target, target_types: Sequence[tuple[str, str]], *,
+              unique_columns: Sequence[str] | None = None, load_strategy: str = "append",
+              on_reject: str = "split", dead_letters=None, node_id: str = "bulk_insert",
+              run_id: str = "manual", now: dt.datetime | None = None) -> BulkLoad:
+    """Remove repeats, cast, and write ``df`` to a :class:`~rivulet.sinks.tables.FileTable`.
+
+    ``df`` holds the target's columns under their names; further columns only go
+    into dead letters.  The input is read and cast once,
+    into a staged table in the shared work folder; the target, the dead letters and all
+    counts come from there.  See :func:`bulk_insert` for the other parameters.
+    """
     from rivulet.sinks import dead_letter as dlq
 
-    from rivulet.session import work_dir
-
     if on_reject not in ("split", "abort"):
         raise ValueError("on_reject must be 'split' or 'abort'")
-    work_dir(df.sparkSession)
-    target.exists()  # read the commit logs before any observation is registered
-    if dead_letters is not None:
-        dead_letters.exists()
-    seen = Observation("bulk_received")
-    mapped = df.observe(seen, F.count(F.lit(1)).alias("n")).select(
-        *[(col(src) if isinstance(src, str) else src).alias(tgt) for tgt, src in column_mapping.items()])
-    raw_names = [f"__raw_{c}" for c in mapped.columns]
-    with_raw = mapped.select("*", *[col(c).alias(r) for c, r in zip(mapped.columns, raw_names)])
-    staged = typed_load_frame(with_raw, target_types, unique_columns, carry=raw_names).checkpoint()
-    stats = staged.agg(F.count(F.lit(1)).alias("rows"),
-                       F.count(F.when(F.col("outcome") == "on_error", F.lit(1))).alias("bad")).first()
-    received = int(seen.get["n"])
-    if on_reject == "abort" and stats["bad"]:
-        raise RejectedRows(f"{stats['bad']} rows fail the cast to the target types; nothing written")
-    good = staged.filter(F.col("outcome") == "success").select(*[c for c, _ in target_types])
+    if load_strategy not in ("append", "upsert", "insert_or_ignore"):
+        raise ValueError("load_strategy must be append, upsert or insert_or_ignore")
     keys = list(unique_columns or [])
-    if load_strategy == "append" or not target.exists():
+    names = [c for c, _ in target_types]
+    raw = once_per_key(df, keys).withColumn("__raw", F.struct(*[col(c) for c in df.columns]))
+    typed = typed_load_frame(raw, target_types, carry=["__raw", "__copies"])
+    staged = stored(typed.withColumn("__raw", F.when(F.col("outcome") == "on_error", F.col("__raw"))).drop("__failed"),
+                    "bulk-load")
+    n = staged.agg(F.count(F.lit(1)).alias("rows"), F.sum("__copies").alias("received"),
+                   F.count(F.when(F.col("outcome") == "on_error", F.lit(1))).alias("bad")).first()
+    received, rejected = int(n["received"] or 0), int(n["bad"])
+    if on_reject == "abort" and rejected:
+        raise RejectedRows(f"{rejected} rows fail the cast to the target types; nothing written")
+    counts = {"received": received, "duplicates_removed": received - int(n["rows"]),
+              "written": int(n["rows"]) - rejected, "rejected": rejected}
+    exists = target.exists()
+    before = target.read().count() if exists else 0
+    good = staged.filter(F.col("outcome") == "success").select(*[col(c) for c in names])
+    if load_strategy == "append" or not exists:
         target.append(good)
-    elif load_strategy == "upsert":
-        target.merge(good, keys)
-    elif load_strategy == "insert_or_ignore":
-        target.insert_or_ignore(good, keys)
+        after = before + counts["written"]
     else:
-        raise ValueError("load_strategy must be append, upsert or insert_or_ignore")
-    if dead_letters is not None and stats["bad"]:
-        failed = staged.filter(F.col("outcome") == "on_error").select(
-            "error", *[col(r).alias(c) for c, r in zip(mapped.columns, raw_names)])
-        dead_letters.append(dlq.capture(failed, node_id, "error", list(mapped.columns), keys))
-    return {"received": received, "duplicates_removed": received - int(stats["rows"]),
-            "written": int(stats["rows"]) - int(stats["bad"]), "rejected": int(stats["bad"])}
+        write = target.merge if load_strategy == "upsert" else target.insert_or_ignore
+        after = before + write(good, keys)["inserted"]
+    load = BulkLoad(counts, before, after, tuple(keys), staged)
+    if dead_letters is not None and (rejected or not dead_letters.exists()):
+        dead_letters.append(dlq.capture(load.errors, node_id, "error", df.columns, keys, run_id=run_id,
+                                        created_at=now or dt.datetime.now(dt.UTC).replace(tzinfo=None)))
+    return load
+
+
+def bulk_insert(df: DataFrame, target, column_mapping: dict, target_types: Sequence[tuple[str, str]],
+                **options) -> dict:
+    """Map columns and load the rows; returns the counts received, duplicates_removed, written and rejected.
+
+    ``column_mapping`` maps target column -> source column name or Column.
+    Rows are de-duplicated on ``unique_columns`` over the whole input.
+    ``load_strategy`` is ``append``, ``upsert`` (on the unique columns) or
+    ``insert_or_ignore``.  With ``on_reject="split"`` good rows are written and
+    error rows go to ``dead_letters``; with ``"abort"`` any error row stops the
+    load before anything is written.  :func:`load_rows` takes the same options
+    and returns the loaded and rejected rows as well.
+    """
+    mapped = df.select(*[(col(src) if isinstance(src, str) else src).alias(name) for name, src in column_mapping.items()])
+    return load_rows(mapped, target, target_types, **options).counts

@@ -239,13 +239,13 @@ def merge_frames(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
                  broadcast_rows: int | None = 1_000_000):
     """The merged rows of an upsert (incoming has unique keys).
 
-    When ``incoming`` is proved to hold at most ``broadcast_rows`` rows, the
+    When ``incoming`` is proved to be small (``broadcast_rows``, and a bound on its bytes), the
     target is joined map-side against a broadcast of it, so the large table is
     scanned and rewritten but never shuffled; otherwise one full outer join
     is used.  Returns the merged frame and an object whose ``get`` holds the
     ``updated`` and ``inserted`` counts once the frame is written.
     """
-    from rivulet.operators.join import at_most_rows
+    from rivulet.operators.join import can_broadcast
 
     keys = list(keys)
     if update_columns is None:
@@ -254,7 +254,7 @@ def merge_frames(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
     def cond_of():
         return reduce(lambda a, b: a & b, [F.col(f"t.`{k}`") == F.col(f"i.`{k}`") for k in keys])
 
-    small = broadcast_rows is not None and at_most_rows(incoming, broadcast_rows)
+    small = broadcast_rows is not None and can_broadcast(incoming, broadcast_rows)
     i = incoming.select("*", F.lit(True).alias("__in"))
     if small:
         i = F.broadcast(i)

@@ -1,9 +1,10 @@
 """Parallel range reads of a source table split on a numeric or temporal key.
 
 The key's minimum and maximum come from one small aggregate query; the span
-is cut into ``n`` equal ranges (the last one closed) and each range becomes
-one read task with its own predicate, pushed to the source.  Rows whose key
-is null are read by the first task, so nothing is lost or doubled.
+is cut into ``n`` equal ranges (the last one closed).  A database is read by
+one task for each range, with its own predicate; files are scanned once and
+their rows dealt to the ranges.  Rows whose key is null belong to the first
+range, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.conditions import value_literal
+
 MAX_PARTITIONS = 64
 
 
@@ -83,16 +86,16 @@ def read_jdbc_partitioned(spark: SparkSession, url: str, table: str, column: str
     return spark.read.jdbc(url, table, predicates=preds, properties=props)
 
 
-def read_partitioned(load, column: str, n: int) -> DataFrame:
-    """Range-split read of any source: ``load()`` returns a fresh DataFrame of it.
+def read_partitioned(source: DataFrame, column: str, n: int) -> DataFrame:
+    """The rows of a file source in ``n`` partitions, one for each key range.
 
-    Each range is a separate filtered read of the source, so with Parquet the
-    predicate prunes row groups and with JDBC it runs in the database.
+    The files are scanned once and every row goes to the partition of its range, where
+    a filtered read for each range would scan them ``n`` times.  For a database, whose
+    index serves the ranges, see :func:`read_jdbc_partitioned`.
     """
-    bounds = load().agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    preds = range_predicates(column, bounds["lo"], bounds["hi"], n)
-    parts = [load().filter(F.expr(p)) for p in preds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bounds = source.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    ranges = range_bounds(bounds["lo"], bounds["hi"], n) if bounds["lo"] is not None else []
+    place = F.lit(0)
+    for begin, _ in ranges[1:]:
+        place = place + F.when(F.col(column) >= value_literal(begin, source.schema[column].dataType), 1).otherwise(0)
+    return source.repartitionById(max(1, len(ranges)), place)

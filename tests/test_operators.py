@@ -1,5 +1,7 @@
 """Operators on small frames built here, including odd rows (nulls, repeats, ties)."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from rivulet.functions import text as tx
 from rivulet.functions.casts import round_half_away, safe_cast, text_to_integer
 from rivulet.functions.conditions import combine, predicate
 from rivulet.operators.aggregate import PivotError, aggregate, pivot, pivot_column_name
-from rivulet.operators.join import hot_keys, join, lookup
+from rivulet.operators.join import can_broadcast, hot_keys, join, lookup
 from rivulet.operators.order import sample_first, sample_percent, sample_random, sort, top_k
 from rivulet.operators.project import add_columns, map_columns
 from rivulet.operators.reshape import fan_out, text_to_rows, union, unpivot
@@ -152,11 +154,22 @@ def test_salted_join_equals_plain_join(spark):
                                  "k bigint, n bigint")
     dim = spark.createDataFrame([(i, f"name{i}") for i in range(0, 300, 3)] + [(1, "hot")],
                                 "k bigint, name string")
-    assert (1,) in hot_keys(fact, ["k"], 0.1)
+    assert hot_keys(fact, ["k"], 0.1).collect() == [(1, 200)]
+    # a small share, but more rows than one task should take
+    assert hot_keys(fact, ["k"], 1.0, rows_per_key=100).collect() == [(1, 200)]
+    assert hot_keys(fact, ["k"], 1.0, rows_per_key=200).isEmpty()
     plain = sorted(rows(join(fact, dim, ["k"], "left"), "k", "n", "name"), key=str)
     salted = sorted(rows(join(fact, dim, ["k"], "left", salt_hot_keys=True, min_share=0.1,
                               salt_buckets=4), "k", "n", "name"), key=str)
     assert plain == salted
+    crowded = join(fact, dim, ["k"], "left", salt_hot_keys=True, min_share=1.0, salt_buckets=2, rows_per_key=20)
+    assert sorted(rows(crowded, "k", "n", "name"), key=str) == plain
+
+
+def test_broadcast_needs_few_rows_and_few_bytes(spark):
+    df = spark.createDataFrame([(1, "x" * 1000, ["y" * 500]), (2, None, None)], "k bigint, t string, a array<string>")
+    assert can_broadcast(df, 2) and can_broadcast(df.limit(0), 0)
+    assert not can_broadcast(df, 1) and not can_broadcast(df, 2, size=1500) and can_broadcast(df.select("k"), 2, size=100)
 
 
 def test_salted_outer_joins_equal_plain_ones(spark):
@@ -332,6 +345,9 @@ def test_large_limits_use_parallel_numbering(spark):
                       "rank", "id"))
     assert small == big and len(big) == 40
     assert sample_first(df, 120, small_limit=50).count() == 120
+    spread = spark.range(0, 100, 1, 7)
+    for n in (1, 14, 15, 99, 100, 500):
+        assert sorted(r["id"] for r in sample_first(spread, n, small_limit=0).collect()) == list(range(min(n, 100)))
     assert sort(df, ["id"], limit=30).count() == 30
 
 
@@ -372,6 +388,11 @@ def test_unpivot_months_and_types(spark):
     assert out.filter(F.col("value").isNull()).count() == 1
     names = spark.createDataFrame([(1, "Mesa", "Table")], "ID bigint, NOME_PT string, NOME_EN string")
     assert unpivot(names, ["ID"], by_type="all_string").count() == 2
+    prices = spark.createDataFrame([(1, "2.345", 7.0), (2, "x", None)], "ID int, A string, B double")
+    exact = unpivot(prices, ["ID"], ["A", "B"], cast_value_to="decimal(12,2)")
+    assert exact.schema["value"].dataType.simpleString() == "decimal(12,2)"
+    assert sorted(rows(exact, "ID", "variable", "value"), key=str) == [
+        (1, "A", Decimal("2.35")), (1, "B", Decimal("7.00")), (2, "A", None), (2, "B", None)]
     casted = unpivot(names, ["ID"], ["NOME_PT"], cast_value_to="integer", keep="index")
     assert rows(casted, "value") == [(None,)]
 
