@@ -105,6 +105,31 @@ def index_keys(values: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
     return keys
 
 
+def sketch_widths(sizes: np.ndarray) -> np.ndarray:
+    """Bits of each set's parity sketch: a power of two, and no fewer than the set has shingles."""
+    return np.maximum(SKETCH_BYTES * 8, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+
+
+def parity_sketches(owner: np.ndarray, values: np.ndarray, widths: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its shingles falls on each of its bits."""
+    begin = np.concatenate((np.zeros(1, np.int64), np.cumsum(widths)))
+    place = begin[owner] + (values % widths.astype(np.uint64)[owner]).astype(np.int64)
+    packed = np.packbits((np.bincount(place, minlength=begin[-1]) & 1).astype(np.uint8))
+    return [packed[a:b].tobytes() for a, b in zip(begin[:-1] // 8, begin[1:] // 8)]
+
+
+def bits_apart(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """In how many bits the sketches of each pair differ, the wider one folded to the width of the other."""
+    widths = np.array([[len(one) // 8 for one in side] for side in (left, right)], np.int64)
+    apart = np.zeros(len(left), np.int64)
+    for one, other in np.unique(widths, axis=1).T:
+        rows = np.flatnonzero((widths[0] == one) & (widths[1] == other))
+        folded = [np.bitwise_xor.reduce(np.frombuffer(b"".join(side.iloc[rows]), np.uint64)
+                                        .reshape(len(rows), -1, min(one, other)), axis=1) for side in (left, right)]
+        apart[rows] = np.bitwise_count(folded[0] ^ folded[1]).sum(axis=1, dtype=np.int64)
+    return apart
+
+
 def describe_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
     """doc_id, text_key, number of shingles n, a key of the whole set, its index keys, parity sketch and a brief form of it."""
     frequent = documents.sparkSession.sparkContext.broadcast(np.packbits(frequent_classes(documents, length)))
@@ -119,16 +144,14 @@ def describe_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(11)))))
                 whole = mix(total[cuts[1:]] - total[cuts[:-1]] + sizes.astype(np.uint64)).view(np.int64)
                 common = marks[counter(values)]
-                bits = np.bincount(owner * SKETCH_BYTES * 8 + (values % np.uint64(SKETCH_BYTES * 8)).astype(np.int64),
-                                   minlength=len(chunk) * SKETCH_BYTES * 8) & 1
-                sketches = np.packbits(bits.astype(np.uint8).reshape(len(chunk), -1), axis=1)
+                sketches = parity_sketches(owner, values, sketch_widths(sizes))
+                brief = np.frombuffer(b"".join(parity_sketches(owner, values, np.full(len(chunk), BRIEF_WORDS * 64))), np.int64)
                 keys = [index_keys(values[a:b], common[a:b], percent).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:])]
-                brief = np.bitwise_xor.reduce(sketches.reshape(len(chunk), -1, BRIEF_WORDS * 8), axis=1)
                 rows = batch.slice(chunk.first, len(chunk))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_key"), pa.array(sizes), pa.array(whole, mask=sizes == 0),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array([one.tobytes() for one in sketches]),
-                     pa.array(list(np.ascontiguousarray(brief).view(np.int64)), pa.list_(pa.int64()))],
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
+                     pa.array(list(brief.reshape(len(chunk), BRIEF_WORDS)), pa.list_(pa.int64()))],
                     ["doc_id", "text_key", "n", "set_id", "keys", "sketch", "brief"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -162,9 +185,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, length: in
     """
     @F.pandas_udf("boolean")
     def near(left: pd.Series, right: pd.Series, together: pd.Series) -> pd.Series:
-        bits = [np.frombuffer(b"".join(one), np.uint64).reshape(len(one), -1) for one in (left, right)]
-        apart = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
-        return pd.Series(apart * (100 + percent) <= together * (100 - percent))
+        return pd.Series(bits_apart(left, right) * (100 + percent) <= together * (100 - percent))
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -238,11 +259,13 @@ def linked_sets(sets: DataFrame, documents: DataFrame, length: int, percent: int
     pairs are never listed.
     """
     posts = sets.select("set_id", "n", F.explode("keys").alias("key"))
-    member = F.struct(F.xxhash64("key", "set_id").alias("draw"), "set_id", "n")
-    shared = stored(posts.groupBy("key").agg(F.min(member).alias("leader"), F.count(F.lit(1)).alias("held"))
-                    .where("held > 1").join(posts, "key").select("key", "set_id", "n", "leader"), "shared-keys")
-    met = stored(shared.where((F.col("set_id") != F.col("leader.set_id")) & similar_size(F.col("n"), F.col("leader.n"), percent))
-                 .groupBy("set_id", F.col("leader.set_id").alias("leader")).agg(F.count(F.lit(1)).alias("times")), "leaders")
+    draw = F.xxhash64("key", "set_id")
+    shared = stored(posts.groupBy("key").agg(F.min(draw).alias("drawn"), F.max(draw).alias("last"))
+                    .where("drawn != last").join(posts, "key").select("key", "set_id", "n", "drawn"), "shared-keys")
+    leaders = shared.where(draw == F.col("drawn")).select("key", F.col("set_id").alias("leader"), F.col("n").alias("leader_n"))
+    met = stored(shared.join(leaders, "key").where((F.col("set_id") != F.col("leader"))
+                                                   & similar_size(F.col("n"), F.col("leader_n"), percent))
+                 .groupBy("set_id", "leader").agg(F.count(F.lit(1)).alias("times")), "leaders")
     pair = F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")
     best = met.groupBy("set_id").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"))
     links = verified(best.select(*pair).distinct(), sets, documents, length, percent)
@@ -290,10 +313,22 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 3, percent: int
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
-    """The documents, with only the one of smallest doc_id left of each group of near copies."""
-    chosen = near_copy_groups(documents, shingle_words, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key")).distinct()
+    """The documents, with only the one of smallest doc_id left of each group of near copies.
+
+    Of repeated rows with one doc_id and text one stays, whatever their other columns
+    hold; which one depends on their values alone.  Documents without words all stay.
+    """
+    chosen = near_copy_groups(documents, shingle_words, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
+        F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key")).agg(F.count(F.lit(1)).alias("held"))
     if chosen.count() <= BROADCAST_SETS:
         chosen = F.broadcast(chosen)
-    same = F.col("d.doc_id").eqNullSafe(F.col("c.chosen_id")) & (F.xxhash64("d.text") == F.col("c.chosen_key"))
-    return documents.alias("d").join(chosen.alias("c"), same, "left_semi").distinct()
+
+    def left(held: Column) -> DataFrame:
+        same = F.col("d.doc_id").eqNullSafe(F.col("c.chosen_id")) & (F.xxhash64("d.text") == F.col("c.chosen_key"))
+        return documents.alias("d").join(chosen.where(held).alias("c"), same, "left_semi")
+
+    repeated = left(F.col("held") > 1)
+    row = F.struct(*[repeated[f"`{name}`"] for name in repeated.columns])
+    once = repeated.groupBy("doc_id", F.xxhash64("text").alias("text_key")).agg(
+        F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
+    return left(F.col("held") == 1).unionByName(once)

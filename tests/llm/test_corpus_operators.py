@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -161,6 +162,30 @@ def test_pipeline_drops_copies_with_words_added(spark):
     assert [row.doc_id for row in corpus_pipeline.drop_near_copies(spark, texts, "").collect()] == [1]
 
 
+def test_one_row_stays_of_repeated_documents(spark):
+    """The texts are made up; document 1 comes twice with another source, document 2 three times alike."""
+    rows = [(1, "a b c d", "x", {"k": 1}), (1, "a b c d", "y", {"k": 2}), (2, "e f g h", "x", None), (2, "e f g h", "x", None),
+            (2, "e f g h", "x", None), (3, None, "x", None), (3, None, "y", None), (None, "", "z", None), (4, "a b c d", "x", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, `source.name` string, marks map<string,int>")
+    left = [tuple(row) for row in near_copies.one_of_each_group(documents).collect()]
+    assert sorted((row[0] or 0, row[1] or "") for row in left) == [(0, ""), (1, "a b c d"), (2, "e f g h"), (3, "")]
+    again = near_copies.one_of_each_group(documents.repartition(5, "`source.name`")).collect()
+    assert all(row in rows for row in left) and sorted(map(str, left)) == sorted(str(tuple(row)) for row in again)
+
+
+def test_sketches_of_long_sets_differ_in_no_more_bits_than_the_sets():
+    draw = np.random.default_rng(4)
+    for size in (1, 2000, 4090, 30_000):
+        values = np.unique(draw.integers(0, 1 << 62, size, dtype=np.uint64))
+        near, far = np.append(values[size // 10:], np.uint64(7)), draw.integers(0, 1 << 62, size, dtype=np.uint64)
+        sets = [values, near, far]
+        owner = np.repeat(np.arange(3), [len(one) for one in sets])
+        sketches = near_copies.parity_sketches(owner, np.concatenate(sets), near_copies.sketch_widths(np.bincount(owner)))
+        apart = near_copies.bits_apart(pd.Series([sketches[0]] * 2), pd.Series(sketches[1:]))
+        assert apart[0] <= len(np.setxor1d(values, near)) and (size < 2 or apart[1] > size // 3)
+    assert not len(near_copies.bits_apart(pd.Series([], dtype=object), pd.Series([], dtype=object)))
+
+
 @pytest.mark.parametrize("percent", [67, 80, 90])
 def test_frequent_shingles_are_indexed_in_pairs(percent):
     draw = np.random.default_rng(3)
