@@ -61,15 +61,16 @@ def linked_invoice_levels(conflict: str = "insert") -> list[Level]:
 def linked_invoice_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tax rows with their item (counted once) and invoice; rows without both parents dropped."""
     taxes = table(spark, base_dir, "item_taxes").select("tax_id", "item_id", "tax_kind", "rate", "amount")
-    items = distinct_items(table(spark, base_dir, "invoice_items")).select(
-        "item_id", "invoice_id", "product_code", "quantity")
+    items = distinct_items(table(spark, base_dir, "invoice_items").select(
+        "item_id", "invoice_id", "product_code", "quantity"))
     invoices = table(spark, base_dir, "invoices").select(
         "invoice_id", "invoice_number", "company_id", "total_declared")
     return taxes.join(items, "item_id").join(invoices, "invoice_id")
 
 
-def write_invoice_tree(spark: SparkSession, rows: DataFrame, root: str, conflict: str = "insert") -> dict:
-    return write_linked(spark, rows, linked_invoice_levels(conflict), root)
+def write_invoice_tree(spark: SparkSession, rows: DataFrame, root: str, conflict: str = "insert", *,
+                       store: bool = True) -> dict:
+    return write_linked(spark, rows, linked_invoice_levels(conflict), root, store=store)
 
 
 def invoice_parent_child_write(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,14 +18,14 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.conditions import col
 from rivulet.operators.window import number_rows
 from rivulet.session import stored
 from rivulet.sinks.bulk import cast_to_target, is_present
-from rivulet.sinks.tables import FileTable, merge_frames
+from rivulet.sinks.tables import FileTable
 
 
 @dataclass
@@ -64,56 +64,70 @@ class Level:
         return reduce(Column.__and__, keys + casts)
 
 
-def write_linked(spark: SparkSession, rows: DataFrame, levels: Sequence[Level], root: str) -> dict:
+def write_linked(spark: SparkSession, rows: DataFrame, levels: Sequence[Level], root: str, *,
+                 store: bool = True) -> dict:
     """Write ``levels`` from ``rows`` into tables ``root/<level name>``.
 
     Returns ``{"rows": input rows with every level's generated key (column
     ``output_key`` or ``<name>_key``), "rejected": rejected input rows,
     "counts": {level: {"inserted": n, "updated": m}}}``.  The input is computed once
-    and written to the shared work folder, from which all levels read it.
+    and written to the shared work folder, from which all levels read it; rows that come
+    straight from files need no copy (``store=False``).  Each level looks up only its
+    parent's keys and meets its target in one join, whose result is stored.
     """
-    rows = stored(rows, "linked-rows")
+    rows = stored(rows, "linked-rows") if store else rows
     valid = reduce(Column.__and__, [lv.accepts(rows) for lv in levels])
-    good = rows.filter(valid)
-    rejected = rows.filter(~valid)
-    keys_of = {}
-    counts = {}
-    keyed = good
+    keyed = good = rows.filter(valid)
+    named = {lv.name: lv for lv in levels}
+    counts, mappings = {}, {}
+
+    def with_key(frame: DataFrame, lv: Level) -> DataFrame:
+        """``frame`` with the generated key of each row's entity at a level already written."""
+        mapping = mappings[lv.name]
+        same = [lv.value(rows, k) == F.col(f"__nk_{lv.name}_{k}") for k in lv.natural_key]
+        return frame.join(mapping, reduce(Column.__and__, same)).drop(*[f"__nk_{lv.name}_{k}" for k in lv.natural_key])
+
     for lv in levels:
         table = FileTable(spark, f"{root}/{lv.name}")
         out_key = lv.output_key or f"{lv.name}_key"
-        entities = keyed.select(*[lv.value(rows, target).alias(target) for target in lv.columns],
-                                *([F.col(keys_of[lv.parent]).alias(lv.parent_key_column)]
-                                  if lv.parent else [])) \
-            .dropDuplicates(list(lv.natural_key))
-        if table.exists():
-            existing = table.read()
-            start = (existing.agg(F.max(lv.key_column)).first()[0] or 0) + 1
-            known = existing.select(lv.key_column, *lv.natural_key)
-            new = entities.join(known.select(*lv.natural_key), list(lv.natural_key), "left_anti")
+        parent = named.get(lv.parent)
+        entities = (with_key(good, parent) if parent else good).select(
+            *[lv.value(rows, target).alias(target) for target in lv.columns],
+            *([F.col(parent.output_key or f"{parent.name}_key").alias(lv.parent_key_column)] if parent else [])
+        ).dropDuplicates(list(lv.natural_key))
+        existing = table.read() if table.exists() else None
+        start = 1 if existing is None else (existing.agg(F.max(lv.key_column)).first()[0] or 0) + 1
+        updated = 0
+        if existing is not None and lv.conflict == "upsert":
+            met = stored(met_by_natural_key(existing, entities, lv), "linked-entities")
+            new = met.where("__new").drop("__new", "__updated", lv.key_column)
+            updated = met.where("__updated").count()
+            table.replace(met.where("not __new").drop("__new", "__updated").unionByName(
+                number_rows(new, list(lv.natural_key), id_column=lv.key_column, start_at=start)))
         else:
-            existing, known, start = None, None, 1
-            new = entities
-        numbered = number_rows(new, list(lv.natural_key), id_column=lv.key_column, start_at=start)
-        added = Observation(f"inserted_{lv.name}")
-        if existing is None:
-            table.append(numbered.observe(added, F.count(F.lit(1)).alias("n")))
-            inserted, updated = int(added.get["n"]), 0
-        elif lv.conflict == "upsert":
-            matched = entities.join(known, list(lv.natural_key))
-            incoming = matched.unionByName(numbered)
-            merged, obs = merge_frames(existing, incoming, [lv.key_column])
-            table.replace(merged)
-            got = obs.get
-            inserted, updated = int(got["inserted"]), int(got["updated"])
-        else:
-            table.append(numbered.observe(added, F.count(F.lit(1)).alias("n")))
-            inserted, updated = int(added.get["n"]), 0
-        counts[lv.name] = {"inserted": inserted, "updated": updated}
-        mapping = table.read().select(F.col(lv.key_column).alias(out_key),
-                                      *[F.col(k).alias(f"__nk_{lv.name}_{k}") for k in lv.natural_key])
-        cond = reduce(lambda a, b: a & b,
-                      [lv.value(rows, k) == F.col(f"__nk_{lv.name}_{k}") for k in lv.natural_key])
-        keyed = keyed.join(mapping, cond, "inner").drop(*[f"__nk_{lv.name}_{k}" for k in lv.natural_key])
-        keys_of[lv.name] = out_key
-    return {"rows": keyed, "rejected": rejected, "counts": counts}
+            if existing is not None:
+                entities = entities.join(existing.select(*lv.natural_key), list(lv.natural_key), "left_anti")
+            new = stored(entities, "linked-entities")
+            table.append(number_rows(new, list(lv.natural_key), id_column=lv.key_column, start_at=start))
+        counts[lv.name] = {"inserted": new.count(), "updated": updated}
+        mappings[lv.name] = table.read().select(F.col(lv.key_column).alias(out_key),
+                                                *[F.col(k).alias(f"__nk_{lv.name}_{k}") for k in lv.natural_key])
+    for lv in levels:
+        keyed = with_key(keyed, lv)
+    return {"rows": keyed, "rejected": rows.filter(~valid), "counts": counts}
+
+
+def met_by_natural_key(existing: DataFrame, entities: DataFrame, lv: Level) -> DataFrame:
+    """The target's rows with the values of ``entities``, and the entities it lacks, without a key yet.
+
+    ``__updated`` marks the target's rows that an entity updates, ``__new`` the entities it lacks.
+    """
+    held = existing.withColumn("__held", F.lit(True)).alias("t")
+    given = entities.withColumn("__given", F.lit(True)).alias("e")
+    same = reduce(Column.__and__, [F.col(f"t.`{k}`") == F.col(f"e.`{k}`") for k in lv.natural_key])
+    brought = {column.lower() for column in entities.columns}
+    values = [F.when(F.col("e.__given"), F.col(f"e.`{f.name}`")).otherwise(F.col(f"t.`{f.name}`")).cast(f.dataType).alias(f.name)
+              if f.name.lower() in brought else F.col(f"t.`{f.name}`") for f in existing.schema.fields]
+    return held.join(given, same, "full").select(
+        *values, F.col("t.__held").isNull().alias("__new"),
+        (F.col("t.__held").isNotNull() & F.col("e.__given").isNotNull()).alias("__updated"))
