@@ -129,8 +129,8 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     (tokens.withColumn("part", part)
+     .repartitionByRange(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens", "ids")
      .mapInArrow(run, f"doc_id {kind}, part int, n_tokens long, checkpoints binary, words binary")
-     .repartitionByRange(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens", "words")
      .write.parquet(f"{folder}/documents"))
 
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 REMEMBERED_WORDS = 800_000
 JOINED_WORDS = 200
 PROBES = ("Niño", "THE", "größe", "Été", "a", "ing")
+CLOSED_WORD = r"([A-Za-z])([,.]+)([\t-\r ]|$)"
+NOT_LATIN = r"[^\x00-\x{24F}]|İ"
 
 
 class TextEncoder:
@@ -21,10 +23,11 @@ class TextEncoder:
 
     A tokenizer that drops white space treats every word on its own, so each
     distinct word is encoded once per task and its ids are reused; other tokenizers
-    get the whole text.  Where the vocabulary marks word ends, plain words of Latin
-    letters are lower-cased here and encoded many at a time by the same model
-    without its normalizer, which gives the same ids several times faster.  The
-    memory of words is emptied when it is full.
+    get the whole text.  Where the vocabulary marks word ends, texts are lower-cased
+    (A-Z) and commas and full stops cut off the ends of words first, which leaves fewer
+    distinct words, and plain words of Latin letters are encoded many at a time by the
+    same model without its normalizer, which gives the same ids several times faster.
+    The memory of words is emptied when it is full.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -33,8 +36,7 @@ class TextEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
         self.by_word = self.ids(["a, b \n c"]) == [b"".join(self.ids(["a", ",", "b", "c"]))]
-        self.known: dict[bytes, bytes] = {}
-        self.letters: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.plain = self.without_normalizer(tokenizer_file) if self.by_word else None
 
     def without_normalizer(self, tokenizer_file: str) -> Tokenizer | None:
@@ -49,7 +51,8 @@ class TextEncoder:
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
         found = plain.encode_batch_fast([word.lower() for word in PROBES], add_special_tokens=False)
-        same = [np.array(one.ids, self.kind).tobytes() for one in found] == self.ids(PROBES)
+        same = ([np.array(one.ids, self.kind).tobytes() for one in found] == self.ids(PROBES)
+                and self.ids(["The END.,"]) == [b"".join(self.ids(["the", "end", ".,"]))])
         return plain if same else None
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
@@ -58,35 +61,42 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text, with the end id; null counts as empty."""
-        texts = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        texts = column.cast(pa.large_string()).fill_null("")
         if not self.by_word:
-            return [ids + self.end for ids in self.ids([text.decode() for text in texts])]
-        words = [text.split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-            self.letters.clear()
-        missing = list(set(chain.from_iterable(words)).difference(self.known))
-        self.known.update(zip(missing, self.encode_words([word.decode() for word in missing])))
-        return [b"".join(map(self.known.__getitem__, one)) + self.end for one in words]
+            return [ids + self.end for ids in self.ids(texts.to_pylist())]
+        if self.plain:
+            texts = pc.ascii_lower(pc.replace_substring_regex(texts, CLOSED_WORD, r"\1 \2\3"))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        found = self.words_ids(words.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(found), self.kind)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        places = words.indices.to_numpy()
+        held = sizes[places]
+        ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(held)))
+        data = ids[np.repeat((np.cumsum(sizes) - sizes)[places] - ends[:-1], held) + np.arange(ends[-1])].tobytes()
+        offsets = split.offsets.to_numpy()
+        cuts = (ends[offsets - offsets[0]] * self.kind.itemsize).tolist()
+        return [data[a:b] + self.end for a, b in zip(cuts, cuts[1:])]
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct words; closing commas and full stops are encoded apart."""
-        if self.plain is None:
-            return self.ids(words)
-        bodies = [word.rstrip(",.") for word in words]
-        simple = [body.isalpha() and max(body) < "ɐ" and "İ" not in body for body in bodies]
-        bodies = [body.lower() for body in bodies]
-        ends = [word[len(body):] if plain else "" for word, body, plain in zip(words, bodies, simple)]
-        self.learn(list({body for body, plain in zip(bodies, simple) if plain}.difference(self.letters)))
-        rest = list({word for word, plain in zip(words, simple) if not plain}.union(ends).difference(("",)))
-        others = dict(zip(rest, self.ids(rest))) | {"": b""}
-        return [self.letters[body] + others[end] if plain else others[word]
-                for word, body, end, plain in zip(words, bodies, ends, simple)]
+    def words_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, remembered ones first."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
+        missing = pa.array([word for word in words if word not in self.known], pa.large_string())
+        if self.plain:
+            simple = pc.and_not(pc.utf8_is_alpha(missing), pc.match_substring_regex(missing, NOT_LATIN))
+            self.learn(missing.filter(simple))
+            missing = missing.filter(pc.invert(simple))
+        rest = missing.to_pylist()
+        self.known.update(zip(rest, self.ids(rest)))
+        return [self.known[word] for word in words]
 
-    def learn(self, bodies: list[str]) -> None:
-        """Encode lower-case letter runs, joined by blanks, and cut the ids where words close."""
-        if not bodies:
+    def learn(self, words: pa.Array) -> None:
+        """Encode words of Latin letters in lower case, joined by blanks, and cut the ids where words close."""
+        if not len(words):
             return
+        bodies = pc.utf8_lower(words).to_pylist()
         texts = [" ".join(bodies[i:i + JOINED_WORDS]) for i in range(0, len(bodies), JOINED_WORDS)]
         found = self.plain.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.concatenate([np.array(one.ids, self.kind) for one in found])
@@ -94,4 +104,4 @@ class TextEncoder:
         if len(cuts) != len(bodies):
             raise ValueError("the vocabulary does not close every word with a token of its own")
         data = ids.tobytes()
-        self.letters.update(zip(bodies, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+        self.known.update(zip(words.to_pylist(), (data[a:b] for a, b in zip([0, *cuts], cuts))))

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rivulet.llm import (decontaminate, line_dedup, near_copies, ngram_model, packing, quality_rules,
                          range_coding, repeated_bytes, sharding, site_quality, token_counts, token_files)
+from rivulet.llm.tokenizing import TextEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, n int, kept int, runs int"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -225,6 +226,29 @@ def test_token_files_give_all_ids_back(spark, documents, rows, tmp_work):
     assert keys == sorted(keys)
 
 
+def test_token_ids_are_coded_once(documents, rows, tmp_work, monkeypatch):
+    coder, log = token_files.encode, tmp_work + "/coded"
+
+    def noted(ids, lengths, table):
+        with open(log, "a", encoding="utf-8") as file:
+            file.write(f"{len(ids)}\n")
+        return coder(ids, lengths, table)
+
+    monkeypatch.setattr(token_files, "encode", noted)
+    token_files.write_token_files(documents, TOKENIZER, tmp_work + "/once")
+    with open(log, encoding="utf-8") as file:
+        assert sum(map(int, file)) == sum(len(ids) for _, ids in own_ids(rows))
+
+
+def test_remembered_words_give_the_ids_of_whole_texts():
+    # words and punctuation invented for the test
+    texts = ["Ba, ko. RI.,", ",", "...a", " x. y,\tz.\v.", "a.b, c.\x1cd", "ÉTÉ, İx. ß.", "a's, b-.", None, "", "7, 7.5."]
+    encoder = TextEncoder(TOKENIZER, 2)
+    for column in (pa.array(texts), pa.array(["no", *texts]).slice(1)):
+        found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(column)]
+        assert found == [ids for _, ids in own_ids(enumerate(texts))]
+
+
 def test_windows_hold_every_id_once(documents, rows):
     pieces = packing.packed(documents, TOKENIZER, capacity=256).collect()
     windows = collections.defaultdict(list)
