@@ -119,13 +119,15 @@ def fit(texts: pa.Array, target: np.ndarray, least: int = 4, penalty: float = 1.
     if not len(chosen):
         return NgramModel(empty, empty, base)
     place = np.cumsum(wanted) - 1
-    found = [(documents + chunk.first, place[bins]) for chunk in text_chunks(texts, lower=True)
-             for documents, bins in (occurrences(chunk, wanted),)]
-    rows, columns = (np.concatenate(part) for part in zip(*found))
-    use = ~held_out[rows]
     index = np.cumsum(~held_out) - 1
-    weights, bias = descend(index[rows[use]], columns[use], (len(trained), len(chosen)),
-                            target[trained], penalty, 200)
+    found = []
+    for chunk in text_chunks(texts, lower=True):
+        documents, bins = occurrences(chunk, wanted)
+        use = ~held_out[documents + chunk.first]
+        found.append((index[documents[use] + chunk.first], place[bins[use]]))
+    rows, columns = (np.concatenate(part) for part in zip(*found))
+    del found
+    weights, bias = descend(rows, columns, (len(trained), len(chosen)), target[trained], penalty, 200)
     model = NgramModel(chosen, weights, bias)
     raw, truth = model.logits(texts.filter(pa.array(held_out))), target[held_out]
     if 0 < truth.sum() < len(truth):

@@ -4,6 +4,7 @@ import collections
 import json
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from rivulet.llm import (decontaminate, line_dedup, near_copies, ngram_model, packing, quality_rules,
+from rivulet.llm import (batches, decontaminate, line_dedup, near_copies, ngram_model, packing, quality_rules,
                          range_coding, repeated_bytes, sharding, site_quality, token_counts, token_files)
 from rivulet.llm.tokenizing import TextEncoder
 
@@ -249,6 +250,16 @@ def test_remembered_words_give_the_ids_of_whole_texts():
         assert found == [ids for _, ids in own_ids(enumerate(texts))]
 
 
+def test_long_columns_of_text_need_little_memory():
+    texts = pa.array([sentences(random.Random(i), 40) for i in range(600)])
+    tracemalloc.start()
+    for chunk in batches.text_chunks(texts, lower=True):
+        near_copies.distinct_shingles(chunk, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 1 << 20 and peak < 16 << 20
+
+
 def test_windows_hold_every_id_once(documents, rows):
     pieces = packing.packed(documents, TOKENIZER, capacity=256).collect()
     windows = collections.defaultdict(list)
