@@ -135,6 +135,8 @@ def without_repeated_lines(documents: DataFrame, least_words: int = 10, count: s
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([delete_lines(text, found) for text, found in zip(texts, runs)], columns=["text", "deleted"])
 
+    # Marked so that a filter on the result does not make Spark cut every text twice, in two Python workers at a time.
+    cut = cut.asNondeterministic()
     name = free_name(documents.withColumn("runs", F.lit(0)), "cut")
     joined = documents.alias("d").join(runs.alias("r"), (F.col("d.doc_id").eqNullSafe(F.col("r.next_id")))
                                        & (F.xxhash64("d.text") == F.col("r.next_key")), "left")

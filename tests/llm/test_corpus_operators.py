@@ -157,6 +157,11 @@ def test_groups_of_near_copies(documents, rows, length, percent):
     assert left.columns == documents.columns and left.where("doc_id in (12, 13, 14)").count() == 1
 
 
+def test_dropping_emptied_documents_cuts_texts_once(spark, documents, capsys):
+    corpus_pipeline.drop_repeated_lines(spark, documents, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_pipeline_drops_copies_with_words_added(spark):
     """The texts are made up: one of 100 words, and its copy with 15 more."""
     words = [f"word{i}" for i in range(115)]
