@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rivulet.llm.tokenizing import TextEncoder
+from rivulet.llm.batches import text_chunks
+from rivulet.llm.tokenizing import TEXT_BYTES, TextEncoder
 
 GROUP_PIECES = 1024
 PIECES = ("doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -109,8 +110,9 @@ def packed(documents: DataFrame, tokenizer_file: str, end_id: int = 2, capacity:
         for batch in batches:
             kinds = [batch.schema.field("doc_id").type, *[pa.int64()] * 6, pa.binary()]
             texts, documents = batch.column("text"), batch.column("doc_id").to_pylist()
-            for first in range(0, len(documents), 256):
-                for document, found in zip(documents[first:first + 256], encoder.encode(texts.slice(first, 256))):
+            for chunk in text_chunks(texts, limit=TEXT_BYTES):
+                first, last = chunk.first, chunk.first + len(chunk)
+                for document, found in zip(documents[first:last], encoder.encode(texts.slice(first, len(chunk)))):
                     ids = np.frombuffer(found, encoder.kind)
                     whole = len(ids) // capacity * capacity
                     for start in range(0, whole, capacity):

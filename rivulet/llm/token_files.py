@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.batches import text_chunks
 from rivulet.llm.range_coding import LANES, FrequencyTable, decode, encode
-from rivulet.llm.tokenizing import TextEncoder
+from rivulet.llm.tokenizing import TEXT_BYTES, TextEncoder
 from rivulet.session import fresh_dir
 
 BLOCK = 2048
@@ -50,8 +51,8 @@ def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_file, end_id)
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.slice(first, 1000)
+            for chunk in text_chunks(batch.column("text"), limit=TEXT_BYTES):
+                part = batch.slice(chunk.first, len(chunk))
                 found = encoder.encode(part.column("text"))
                 sizes = [len(ids) // encoder.kind.itemsize for ids in found]
                 yield pa.RecordBatch.from_arrays(

@@ -11,23 +11,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-REMEMBERED_WORDS = 800_000
+TEXT_BYTES = 4 << 20
 JOINED_WORDS = 200
 PROBES = ("Niño", "THE", "größe", "Été", "a", "ing")
-CLOSED_WORD = r"([A-Za-z])([,.]+)([\t-\r ]|$)"
+CLOSED_WORD = r"""([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!"#$%&)*,.:;?]+)([\t-\r ]|$)"""
 NOT_LATIN = r"[^\x00-\x{24F}]|İ"
 
 
+def binary_values(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column whose values are the consecutive pieces of ``data`` that close at ``ends``."""
+    offsets = np.concatenate((np.zeros(1, np.int64), ends * data.itemsize))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 class TextEncoder:
     """Encodes texts to little-endian id arrays, each closed by an end id.
 
     A tokenizer that drops white space treats every word on its own, so each
-    distinct word is encoded once per task and its ids are reused; other tokenizers
+    distinct word of a column is encoded once and its ids are reused; other tokenizers
     get the whole text.  Where the vocabulary marks word ends, texts are lower-cased
-    (A-Z) and commas and full stops cut off the ends of words first, which leaves fewer
+    (A-Z) and punctuation is cut off the ends of words first, which leaves fewer
     distinct words, and plain words of Latin letters are encoded many at a time by the
     same model without its normalizer, which gives the same ids several times faster.
-    The memory of words is emptied when it is full.
+    The words of one column are remembered for the next, and no longer.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -36,7 +42,7 @@ class TextEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
         self.by_word = self.ids(["a, b \n c"]) == [b"".join(self.ids(["a", ",", "b", "c"]))]
-        self.known: dict[str, bytes] = {"": b""}
+        self.words, self.known = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self.plain = self.without_normalizer(tokenizer_file) if self.by_word else None
 
     def without_normalizer(self, tokenizer_file: str) -> Tokenizer | None:
@@ -52,7 +58,7 @@ class TextEncoder:
         self.closes[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
         found = plain.encode_batch_fast([word.lower() for word in PROBES], add_special_tokens=False)
         same = ([np.array(one.ids, self.kind).tobytes() for one in found] == self.ids(PROBES)
-                and self.ids(["The END.,"]) == [b"".join(self.ids(["the", "end", ".,"]))])
+                and self.ids(['The END.,"', "Été?*"]) == [b"".join(self.ids(one)) for one in (["the", "end", '.,"'], ["été", "?*"])])
         return plain if same else None
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
@@ -68,40 +74,46 @@ class TextEncoder:
             texts = pc.ascii_lower(pc.replace_substring_regex(texts, CLOSED_WORD, r"\1 \2\3"))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        found = self.words_ids(words.dictionary.to_pylist())
-        ids = np.frombuffer(b"".join(found), self.kind)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
-        places = words.indices.to_numpy()
-        held = sizes[places]
-        ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(held)))
-        data = ids[np.repeat((np.cumsum(sizes) - sizes)[places] - ends[:-1], held) + np.arange(ends[-1])].tobytes()
+        found = self.words_ids(words.dictionary).take(words.indices)
+        _, ends, data = found.buffers()
+        ends, data = np.frombuffer(ends, np.int64), data.to_pybytes() if data else b""
         offsets = split.offsets.to_numpy()
-        cuts = (ends[offsets - offsets[0]] * self.kind.itemsize).tolist()
+        cuts = ends[offsets - offsets[0]].tolist()
         return [data[a:b] + self.end for a, b in zip(cuts, cuts[1:])]
 
-    def words_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct words, remembered ones first."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        missing = pa.array([word for word in words if word not in self.known], pa.large_string())
-        if self.plain:
-            simple = pc.and_not(pc.utf8_is_alpha(missing), pc.match_substring_regex(missing, NOT_LATIN))
-            self.learn(missing.filter(simple))
-            missing = missing.filter(pc.invert(simple))
-        rest = missing.to_pylist()
-        self.known.update(zip(rest, self.ids(rest)))
-        return [self.known[word] for word in words]
-
-    def learn(self, words: pa.Array) -> None:
+    def words_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, one binary value each."""
+        place = pc.index_in(words, value_set=self.words)
+        missing = place.is_null()
+        simple = pc.and_(missing, self.simple(words))
+        parts, held = [self.known], len(self.known)
+        place = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        for chosen, encode in ((simple, self.joined_ids), (pc.and_not(missing, simple), self.single_ids)):
+            parts.append(encode(words.filter(chosen)))
+            rows = np.flatnonzero(chosen.to_numpy(zero_copy_only=False))
+            place[rows] = held + np.arange(len(rows))
+            held += len(rows)
+        self.words, self.known = words, pa.concat_arrays(parts).take(pa.array(place))
+        return self.known
+
+    def simple(self, words: pa.Array) -> pa.Array:
+        """True for the words that the bare model encodes alike."""
+        if not self.plain:
+            return pa.repeat(False, len(words))
+        return pc.and_not(pc.utf8_is_alpha(words), pc.match_substring_regex(words, NOT_LATIN))
+
+    def single_ids(self, words: pa.Array) -> pa.Array:
+        return pa.array(self.ids(words.to_pylist()), pa.large_binary())
+
+    def joined_ids(self, words: pa.Array) -> pa.Array:
         """Encode words of Latin letters in lower case, joined by blanks, and cut the ids where words close."""
         if not len(words):
-            return
-        bodies = pc.utf8_lower(words).to_pylist()
-        texts = [" ".join(bodies[i:i + JOINED_WORDS]) for i in range(0, len(bodies), JOINED_WORDS)]
-        found = self.plain.encode_batch_fast(texts, add_special_tokens=False)
+            return pa.array([], pa.large_binary())
+        firsts = pa.array([*range(0, len(words), JOINED_WORDS), len(words)], pa.int64())
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(firsts, pc.utf8_lower(words)), pa.scalar(" ", pa.large_string()))
+        found = self.plain.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         ids = np.concatenate([np.array(one.ids, self.kind) for one in found])
-        cuts = ((np.flatnonzero(self.closes[ids]) + 1) * self.kind.itemsize).tolist()
-        if len(cuts) != len(bodies):
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(words):
             raise ValueError("the vocabulary does not close every word with a token of its own")
-        data = ids.tobytes()
-        self.known.update(zip(words.to_pylist(), (data[a:b] for a, b in zip([0, *cuts], cuts))))
+        return binary_values(ids, ends)

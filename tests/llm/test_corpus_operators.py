@@ -255,6 +255,23 @@ def test_remembered_words_give_the_ids_of_whole_texts():
         assert found == [ids for _, ids in own_ids(enumerate(texts))]
 
 
+def test_each_word_is_encoded_once_whatever_closes_it():
+    # words and punctuation invented for the test
+    encoder = TextEncoder(TOKENIZER, 2)
+    encoder.encode(pa.array(["Bako! bako? bako, (bako", "lén) LéN lén."]))
+    assert sorted(encoder.words.to_pylist()) == sorted(["bako", "(bako", "lén", *"!?,)."])
+
+
+def test_words_of_odd_characters_give_the_ids_of_whole_texts():
+    # characters strung together at random for the test
+    draw = random.Random(3)
+    parts = [*"aBéÉİßñ'’,.!?\")(*$|<>7² \n&;:×ŉ中я-", "'s", "e\u0301", "\u0338", "\x1c", "\u2003", "<|endoftext|>", ". ", "\u212a"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
+    encoder = TextEncoder(TOKENIZER, 2)
+    found = [*encoder.encode(pa.array(texts[:1500])), *encoder.encode(pa.array(texts[1500:]))]
+    assert [np.frombuffer(ids, encoder.kind).tolist() for ids in found] == [ids for _, ids in own_ids(enumerate(texts))]
+
+
 def test_long_columns_of_text_need_little_memory():
     texts = pa.array([sentences(random.Random(i), 40) for i in range(600)])
     tracemalloc.start()
