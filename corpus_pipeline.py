@@ -12,7 +12,7 @@ from rivulet.llm.near_copies import one_of_each_group
 from rivulet.llm.packing import packed
 from rivulet.llm.queries import tokenizer_file
 from rivulet.llm.site_quality import accepted
-from rivulet.session import fresh_dir
+from rivulet.session import fresh_dir, stored
 from rivulet.sources.tables import read_table
 
 
@@ -39,8 +39,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the token ids of what is left into training windows."""
-    return packed(docs, tokenizer_file())
+    """Lay the token ids of what is left into training windows, in small batches however the result is read."""
+    with small_batches(spark):
+        return stored(packed(docs, tokenizer_file()), "windows")
 
 
 STAGES = [

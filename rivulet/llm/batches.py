@@ -7,6 +7,7 @@ random byte values; equal byte strings always get equal hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -33,6 +34,21 @@ def small_batches(spark: SparkSession, size: str = "2m") -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; after each, memory that is free again goes back to the system.
+
+    Spark keeps its Python workers for later steps, and what one step has freed would
+    otherwise stay with them while other steps need the executor's memory.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
 def byte_table(members: bytes) -> np.ndarray:
     """A 256-entry truth table of the given bytes."""
     table = np.zeros(256, bool)

@@ -57,7 +57,8 @@ def shared_shingles(documents: DataFrame, known: DataFrame) -> DataFrame:
             .select("doc_id", "row", word_count(F.col("w")).alias("n_words"),
                     F.posexplode(shingles(F.concat(mark, F.col("w")))).alias("position", "s"))
             .select("doc_id", "row", "n_words", "position", "s.*"))
-    everywhere = known.sparkSession.createDataFrame([("", "", "", DOCUMENT_MARK)], "a string, b string, c string, shingle long")
+    everywhere = known.sparkSession.range(1).select(
+        *[F.lit("").alias(name) for name in "abc"], F.lit(DOCUMENT_MARK).cast("long").alias("shingle"))
     return (rows.join(small(known.unionByName(everywhere)), ["a", "b", "c"])
             .select("doc_id", "row", "n_words", "position", "shingle"))
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.batches import WORD_BYTES, TextChunk, byte_table, text_chunks
+from rivulet.llm.batches import WORD_BYTES, TextChunk, byte_table, sparing, text_chunks
 from rivulet.llm.site_quality import free_name
 from rivulet.session import fresh_dir
 
@@ -44,7 +44,7 @@ def text_lines(documents: DataFrame, least_words: int) -> DataFrame:
     A document is known by its id and the hash of its text, so repeated rows count once.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sparing(batches):
             for chunk in text_chunks(batch.column("text")):
                 begins, ends = chunk.runs(LINE_BYTES)
                 total = np.concatenate(([0], np.cumsum(word_starts(chunk))))

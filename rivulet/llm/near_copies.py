@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.batches import MULTIPLIER, WORD_BYTES, TextChunk, mix, small_batches, text_chunks, windows
+from rivulet.llm.batches import MULTIPLIER, WORD_BYTES, TextChunk, mix, small_batches, sparing, text_chunks, windows
 from rivulet.session import fresh_dir
 
 COUNTER_BITS = 20
@@ -65,7 +65,7 @@ def frequent_classes(documents: DataFrame, length: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
+        for batch in sparing(batches):
             for chunk in text_chunks(batch.column("text"), lower=True):
                 total += np.bincount(counter(distinct_shingles(chunk, length)[1]), minlength=len(total))
         rows = total.reshape(-1, COUNTERS_PER_ROW)
@@ -136,7 +136,7 @@ def describe_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.unpackbits(frequent.value).astype(bool)
-        for batch in batches:
+        for batch in sparing(batches):
             for chunk in text_chunks(batch.column("text"), lower=True):
                 owner, values = distinct_shingles(chunk, length)
                 cuts = np.searchsorted(owner, np.arange(len(chunk) + 1))
@@ -208,7 +208,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, length: in
         wanted = F.broadcast(wanted)
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sparing(batches):
             for chunk in text_chunks(batch.column("text"), lower=True):
                 owner, found = distinct_shingles(chunk, length)
                 cuts = np.searchsorted(owner, np.arange(len(chunk) + 1))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.batches import WORD_BYTES, TextChunk, mix, text_chunks
+from rivulet.llm.batches import WORD_BYTES, TextChunk, mix, sparing, text_chunks
 from rivulet.session import stored
 
 BITS = 20
@@ -124,8 +124,8 @@ def fit(texts: pa.Array, target: np.ndarray, least: int = 4, penalty: float = 1.
     for chunk in text_chunks(texts, lower=True):
         documents, bins = occurrences(chunk, wanted)
         use = ~held_out[documents + chunk.first]
-        found.append((index[documents[use] + chunk.first], place[bins[use]]))
-    rows, columns = (np.concatenate(part) for part in zip(*found))
+        found.append((index[documents[use] + chunk.first].astype(np.int32), place[bins[use]].astype(np.int32)))
+    rows, columns = (np.concatenate(part, dtype=np.int64) for part in zip(*found))
     del found
     weights, bias = descend(rows, columns, (len(trained), len(chosen)), target[trained], penalty, 200)
     model = NgramModel(chosen, weights, bias)
@@ -171,13 +171,16 @@ def fitted_models(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_RO
     They are fitted in one executor task on a sample bounded by ``rows`` and
     ``most_bytes``; only their weights come back.
     """
+    def labelled(sample: pa.Table, name: str, positive: int) -> tuple[pa.Array, np.ndarray]:
+        part = sample.select(["text", name]).filter(pa.compute.is_valid(sample[name]))
+        return part["text"].combine_chunks(), (part[name].to_numpy() == positive).astype(float)
+
     def fit_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        sample = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("doc_id", "ascending")]) if batches else None
+        given = list(sparing(batches))
+        sample = pa.Table.from_batches(given).sort_by([("draw", "ascending"), ("doc_id", "ascending")]) if given else None
+        del given
         for name, positive in (("quality", 0), ("toxic", 1)):
-            part = sample.filter(pa.compute.is_valid(sample[name])) if batches else None
-            model = (fit(part["text"].combine_chunks(), (part[name].to_numpy() == positive).astype(float)) if batches
-                     else fit(pa.array([], pa.string()), np.zeros(0)))
+            model = fit(*(labelled(sample, name, positive) if sample is not None else (pa.array([], pa.string()), np.zeros(0))))
             yield pa.RecordBatch.from_pylist([{
                 "name": name, "bins": model.bins.tolist(), "weights": model.weights.tolist(),
                 "bias": float(model.bias), "slope": float(model.slope), "shift": float(model.shift)}], MODEL_COLUMNS)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rivulet.llm.batches import text_chunks
+from rivulet.llm.batches import sparing, text_chunks
 from rivulet.llm.tokenizing import TEXT_BYTES, TextEncoder
 
 GROUP_PIECES = 1024
@@ -107,7 +107,7 @@ def packed(documents: DataFrame, tokenizer_file: str, end_id: int = 2, capacity:
             return out
 
         names = [part.split()[0] for part in PIECES.split(", ")]
-        for batch in batches:
+        for batch in sparing(batches):
             kinds = [batch.schema.field("doc_id").type, *[pa.int64()] * 6, pa.binary()]
             texts, documents = batch.column("text"), batch.column("doc_id").to_pylist()
             for chunk in text_chunks(texts, limit=TEXT_BYTES):

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.batches import small_batches
+from rivulet.llm.batches import small_batches, sparing
 from rivulet.llm.ngram_model import SAMPLE_BYTES, SAMPLE_ROWS, fitted_models
 from rivulet.session import fresh_dir
 
@@ -29,7 +29,7 @@ def with_text_evidence(documents: DataFrame, labels: DataFrame, name: str, sampl
     models = fitted_models(documents, labels, sample_rows, sample_bytes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sparing(batches):
             poor, toxic = (model.probability(batch.column("text")) for model in models)
             out = batch.append_column(name, pa.array(1 - (1 - poor) * (1 - toxic)))
             yield out.drop_columns(["text"]) if drop_text else out

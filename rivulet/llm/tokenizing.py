@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 TEXT_BYTES = 4 << 20
 JOINED_WORDS = 200
+ENCODED_CHARACTERS = 1 << 17
 PROBES = ("Niño", "THE", "größe", "Été", "a", "ing")
 CLOSED_WORD = r"""([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!"#$%&)*,.:;?]+)([\t-\r ]|$)"""
 NOT_LATIN = r"[^\x00-\x{24F}]|İ"
@@ -24,6 +24,17 @@ def binary_values(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def encoded(tokenizer: Tokenizer, texts: Sequence[str], kind: np.dtype, most: int = ENCODED_CHARACTERS) -> Iterator[np.ndarray]:
+    """The ids of each text; about ``most`` characters are encoded at a time, as an encoding is far larger than its ids."""
+    first, size = 0, 0
+    for last, text in enumerate(texts, 1):
+        size += len(text) + 1
+        if size >= most or last == len(texts):
+            for one in tokenizer.encode_batch_fast(texts[first:last], add_special_tokens=False):
+                yield np.array(one.ids, kind)
+            first, size = last, 0
+
+
 class TextEncoder:
     """Encodes texts to little-endian id arrays, each closed by an end id.
 
@@ -43,12 +54,11 @@ class TextEncoder:
         self.end = np.array([end_id], self.kind).tobytes()
         self.by_word = self.ids(["a, b \n c"]) == [b"".join(self.ids(["a", ",", "b", "c"]))]
         self.words, self.known = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        self.plain = self.without_normalizer(tokenizer_file) if self.by_word else None
+        self.plain = self.without_normalizer() if self.by_word else None
 
-    def without_normalizer(self, tokenizer_file: str) -> Tokenizer | None:
+    def without_normalizer(self) -> Tokenizer | None:
         """The bare model for lower-case words separated by blanks, if it agrees with the tokenizer."""
-        with open(tokenizer_file, encoding="utf-8") as file:
-            word_end = json.load(file)["model"].get("end_of_word_suffix")
+        word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         if not word_end:
             return None
         plain = Tokenizer(self.tokenizer.model)
@@ -62,8 +72,7 @@ class TextEncoder:
         return plain if same else None
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, self.kind).tobytes() for one in found]
+        return [ids.tobytes() for ids in encoded(self.tokenizer, texts, self.kind)]
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text, with the end id; null counts as empty."""
@@ -111,8 +120,7 @@ class TextEncoder:
             return pa.array([], pa.large_binary())
         firsts = pa.array([*range(0, len(words), JOINED_WORDS), len(words)], pa.int64())
         texts = pc.binary_join(pa.LargeListArray.from_arrays(firsts, pc.utf8_lower(words)), pa.scalar(" ", pa.large_string()))
-        found = self.plain.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = np.concatenate([np.array(one.ids, self.kind) for one in found])
+        ids = np.concatenate(list(encoded(self.plain, texts.to_pylist(), self.kind)))
         ends = np.flatnonzero(self.closes[ids]) + 1
         if len(ends) != len(words):
             raise ValueError("the vocabulary does not close every word with a token of its own")
