@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from rivulet.session import settings
+
 CHUNK_BYTES = 1 << 18
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -25,13 +27,8 @@ SPACES = b" \t\n\x0b\x0c\r"
 @contextmanager
 def small_batches(spark: SparkSession, size: str = "2m") -> Iterator[None]:
     """While it lasts, tables are written with Arrow batches of at most ``size``, so that wide rows don't fill an executor."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, size)
-    try:
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": size}):
         yield
-    finally:
-        spark.conf.set(setting, before)
 
 
 def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.session import fresh_dir
+from rivulet.session import fresh_dir, only_result
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_SHINGLES = 500_000
@@ -138,8 +138,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """The documents that ``contamination`` doesn't mark, with all their columns."""
-    marked = measured(documents, benchmark, window, percent).where("contaminated").select("row").distinct()
-    folder = fresh_dir(documents.sparkSession, "contaminated")
-    marked.write.parquet(folder)
-    marked = small(documents.sparkSession.read.parquet(folder)).alias("m")
+    marked = small(only_result(documents.sparkSession, "contaminated", lambda: (
+        measured(documents, benchmark, window, percent).where("contaminated").select("row").distinct()))).alias("m")
     return documents.alias("d").join(marked, F.xxhash64("d.doc_id", "d.text") == F.col("m.row"), "left_anti")

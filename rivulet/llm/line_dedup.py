@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.batches import WORD_BYTES, TextChunk, byte_table, sparing, text_chunks
 from rivulet.llm.site_quality import free_name
-from rivulet.session import fresh_dir
+from rivulet.session import fresh_dir, only_result
 
 LINE_BYTES = ~byte_table(b"\n")
 DOCUMENT = ["doc_id", "text_key"]
+BROADCAST_LINES = 2_000_000
 
 
 def word_starts(chunk: TextChunk) -> np.ndarray:
@@ -126,30 +127,33 @@ def without_repeated_lines(documents: DataFrame, least_words: int = 10, count: s
     left; null texts stay null, and repeated rows are treated as one document.
     ``count`` names an extra column for the number of deleted lines.
     """
-    spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "deletions")
-    (later_copies(documents, least_words).groupBy(*DOCUMENT)
-     .agg(F.collect_set(F.struct("line", "length")).alias("runs")).write.parquet(folder))
-    runs = spark.read.parquet(folder).select(F.col("doc_id").alias("next_id"), F.col("text_key").alias("next_key"), "runs")
+    lines = F.sequence("line", F.col("line") + F.col("length") - 1).cast("array<int>")
+    gone = only_result(documents.sparkSession, "deletions", lambda: (
+        later_copies(documents, least_words).groupBy(F.col("doc_id").alias("next_id"), F.col("text_key").alias("next_key"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(lines))).alias("gone"))))
+    # A deletion takes few bytes, so that the texts are shuffled only if there are very many.
+    if (gone.agg(F.sum(F.size("gone") + 10)).head()[0] or 0) <= BROADCAST_LINES:
+        gone = F.broadcast(gone)
 
     @F.pandas_udf("text string, deleted long")
-    def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([delete_lines(text, found) for text, found in zip(texts, runs)], columns=["text", "deleted"])
+    def cut(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([delete_lines(text, lines) for text, lines in zip(texts, gone)], columns=["text", "deleted"])
 
     # Marked so that a filter on the result does not make Spark cut every text twice, in two Python workers at a time.
     cut = cut.asNondeterministic()
-    name = free_name(documents.withColumn("runs", F.lit(0)), "cut")
-    joined = documents.alias("d").join(runs.alias("r"), (F.col("d.doc_id").eqNullSafe(F.col("r.next_id")))
+    name = free_name(documents.withColumn("gone", F.lit(0)), "cut")
+    joined = documents.alias("d").join(gone.alias("r"), (F.col("d.doc_id").eqNullSafe(F.col("r.next_id")))
                                        & (F.xxhash64("d.text") == F.col("r.next_key")), "left")
-    out = joined.select("d.*", cut(F.col("d.text"), F.col("r.runs")).alias(name))
+    out = joined.select("d.*", cut(F.col("d.text"), F.col("r.gone")).alias(name))
     texts = [F.col(f"{name}.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns]
     return out.select(*texts, *([F.col(f"{name}.deleted").alias(count)] if count else []))
 
 
-def delete_lines(text: str | None, runs: Sequence[dict] | None) -> tuple[str | None, int]:
-    """Drop the given runs, counted over lines with a word, from a text."""
-    if text is None or runs is None:
+def delete_lines(text: str | None, numbers: Sequence[int] | None) -> tuple[str | None, int]:
+    """Drop the lines of the given numbers, counted over lines with a word, from a text."""
+    if text is None or numbers is None:
         return text, 0
     lines = text.split("\n")
     filled = [i for i, line in enumerate(lines) if line.strip(" \t\n\x0b\x0c\r")]
-    gone = {filled[i] for run in runs for i in range(run["line"], run["line"] + run["length"])}
+    gone = {filled[i] for i in numbers}
     return "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)

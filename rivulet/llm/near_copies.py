@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.batches import MULTIPLIER, WORD_BYTES, TextChunk, mix, small_batches, sparing, text_chunks, windows
-from rivulet.session import fresh_dir
+from rivulet.session import fresh_dir, only_result
 
 COUNTER_BITS = 20
 COUNTERS_PER_ROW = 4096
@@ -299,17 +299,21 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 3, percent: int
     """
     if shingle_words < 1 or not 67 <= percent <= 100:
         raise ValueError("shingle_words must be at least 1 and percent from 67 to 100")
-    with small_batches(documents.sparkSession):
+
+    def grouped() -> DataFrame:
         described = stored(describe_sets(documents, shingle_words, percent), "shingle-sets")
         sets = stored(described.where("n > 0").groupBy("set_id").agg(
             F.first("n").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("source"),
             F.first("keys").alias("keys"), F.first("sketch").alias("sketch"), F.first("brief").alias("brief")), "different-sets")
         labels = linked_sets(sets, documents, shingle_words, percent)
-    grouped = described.select("doc_id", "text_key", "n", "set_id").join(labels, "set_id", "left").select(
-        "doc_id", "text_key", "n", F.coalesce("component", "set_id").alias("component"))
-    smallest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest, "component", "left").select(
-        "doc_id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
+        members = described.select("doc_id", "text_key", "n", "set_id").join(labels, "set_id", "left").select(
+            "doc_id", "text_key", "n", F.coalesce("component", "set_id").alias("component"))
+        smallest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+        return members.join(smallest, "component", "left").select(
+            "doc_id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
+
+    with small_batches(documents.sparkSession):
+        return only_result(documents.sparkSession, "near-copy-groups", grouped)
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
@@ -318,17 +322,16 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 3, percent: int
     Of repeated rows with one doc_id and text one stays, whatever their other columns
     hold; which one depends on their values alone.  Documents without words all stay.
     """
-    chosen = near_copy_groups(documents, shingle_words, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key")).agg(F.count(F.lit(1)).alias("held"))
-    if chosen.count() <= BROADCAST_SETS:
-        chosen = F.broadcast(chosen)
-
-    def left(held: Column) -> DataFrame:
-        same = F.col("d.doc_id").eqNullSafe(F.col("c.chosen_id")) & (F.xxhash64("d.text") == F.col("c.chosen_key"))
-        return documents.alias("d").join(chosen.where(held).alias("c"), same, "left_semi")
-
-    repeated = left(F.col("held") > 1)
+    chosen = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("chosen")
+    others = only_result(documents.sparkSession, "other-copies", lambda: (
+        near_copy_groups(documents, shingle_words, percent)
+        .groupBy(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key"), chosen)
+        .agg(F.count(F.lit(1)).alias("held")).where("not chosen or held > 1")))
+    if others.count() <= BROADCAST_SETS:
+        others = F.broadcast(others)
+    same = F.col("d.doc_id").eqNullSafe(F.col("o.other_id")) & (F.xxhash64("d.text") == F.col("o.other_key"))
+    repeated = documents.alias("d").join(others.where("chosen").alias("o"), same, "left_semi")
     row = F.struct(*[repeated[f"`{name}`"] for name in repeated.columns])
     once = repeated.groupBy("doc_id", F.xxhash64("text").alias("text_key")).agg(
         F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
-    return left(F.col("held") == 1).unionByName(once)
+    return documents.alias("d").join(others.alias("o"), same, "left_anti").unionByName(once)

@@ -17,6 +17,7 @@ import corpus_pipeline
 from rivulet.llm import (batches, decontaminate, line_dedup, near_copies, ngram_model, packing, quality_rules,
                          range_coding, repeated_bytes, sharding, site_quality, token_counts, token_files)
 from rivulet.llm.tokenizing import TextEncoder, encoded
+from rivulet.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, n int, kept int, runs int"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -428,3 +429,25 @@ def test_empty_tables(spark, documents, labels, tmp_work):
                   packing.packed(none, TOKENIZER), site_quality.judged(none, labels.limit(0), "source", "lang")):
         assert frame.count() == 0
     assert not decontaminate.contamination(documents, benchmark.limit(0)).where("contaminated").count()
+
+
+def test_steps_leave_no_copy_of_the_texts(spark):
+    """The texts are made up: random letters, which no file format can shrink."""
+    draw = random.Random(8)
+    rows = [(i, " ".join("".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(400)), "xx", f"s{i % 3}")
+            for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    benchmark = spark.createDataFrame([(1, rows[5][1])], "item_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    size = sum(len(row[1]) for row in rows)
+
+    def held():
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(work_dir(spark)) for name in names)
+
+    for stage in (lambda: site_quality.accepted(texts, labels, "source", "lang"),
+                  lambda: line_dedup.without_repeated_lines(texts), lambda: near_copies.one_of_each_group(texts),
+                  lambda: decontaminate.without_contaminated(texts, benchmark)):
+        before = held()
+        left = stage()
+        assert held() - before < size / 10
+        assert 0 < left.count() <= len(rows)
