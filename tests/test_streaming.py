@@ -1,6 +1,7 @@
 """Streaming loads: restart from checkpoint, exactly-once output, bounded de-duplication."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -69,6 +70,35 @@ def test_streamed_merge_equals_batch_merge(spark, tmp_work):
     assert got == [(1, None, "x"), (2, "B", "y"), (3, "C2", None)]
 
 
+def _plan_nodes(plan):
+    below = plan.children()
+    return [plan.nodeName(), *[name for i in range(below.size()) for name in _plan_nodes(below.apply(i))]]
+
+
+def test_item_load_splits_each_batch_once(spark, tmp_work, monkeypatch):
+    landing, written, append = f"{tmp_work}/in", [], FileTable.append
+
+    def seen(table, rows, **kwargs):
+        written.append(_plan_nodes(rows._jdf.queryExecution().optimizedPlan()))
+        return append(table, rows, **kwargs)
+
+    monkeypatch.setattr(FileTable, "append", seen)
+    tables = streams.item_load_tables(spark, f"{tmp_work}/tables")
+    for rows in ([_item(1), _item(1), _item(2, qty="two"), _item(2, qty="two"), _item(None, qty="few"), _item(None, qty="few")],
+                 [_item(2, qty="two"), _item(3, qty=None), _item(4, qty=" 4 "), _item(5, qty="4,5")], []):
+        _land(spark, rows, ITEMS, landing)
+        streams.stream_item_load(spark, landing, spark.read.parquet(landing).schema, tables, f"{tmp_work}/cp")
+    outcomes = {r["item_id"]: (r["quantity"], r["outcome"], r["error"]) for r in tables["outcomes"].read().collect()}
+    failed = (None, "on_error", "cast failed: quantity")
+    assert outcomes == {1: (1, "success", None), 2: failed, None: failed, 3: (None, "success", None), 4: (4, "success", None), 5: failed}
+    assert sorted(tuple(r) for r in tables["target"].read().select("item_id", "quantity").collect()) == [(1, 1), (3, None), (4, 4)]
+    letters = tables["dead_letters"].read()
+    assert sorted((r["item_id"], r["run_id"], json.loads(r["payload"])["quantity"]) for r in letters.collect()) == [
+        (2, "batch:0", "two"), (5, "batch:1", "4,5")]
+    # removing repeats needs a shuffle: the three tables read its result
+    assert len(written) % 3 == 0 and not {"Aggregate", "Join"} & {name for nodes in written for name in nodes}
+
+
 def test_upload_lines_across_batches_and_late_header(spark, tmp_work):
     lines = "upload_id bigint, file_name string, line_no bigint, line string, received_at timestamp_ntz"
     t0 = dt.datetime(2025, 1, 1)
