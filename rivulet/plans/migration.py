@@ -59,10 +59,10 @@ def migrate(spark: SparkSession, companies: DataFrame, invoices: DataFrame, item
     rejected.write.mode("append").parquet(f"{root}/rejected")
     targets = {level.name: FileTable(spark, f"{root}/{level.name}") for level in MIGRATED}
     before = {name: target.read().count() if target.exists() else 0 for name, target in targets.items()}
-    result = write_linked(spark, rows.where("error is null"), MIGRATED, root)
+    result = write_linked(spark, rows.where("error is null"), MIGRATED, root, store=False)
     sizes = [(name, before[name], result["counts"][name]["inserted"], FileTable(spark, f"{root}/{name}").read().count()) for name in targets]
     spark.createDataFrame(sizes, "name string, before long, written long, after long").write.mode("append").parquet(f"{root}/tables")
-    received, different, bad = items.count(), rows.count(), rejected.count()
+    received, (different, bad) = items.count(), rows.agg(F.count(F.lit(1)), F.count("error")).first()
     repeated = items.groupBy("item_id").count().where("count > 1")
     samples = [[row["item_id"] for row in some.select("item_id").limit(SAMPLE_ROWS).collect()] for some in (repeated, rejected)]
     spark.createDataFrame([(received, received - different, bad, *samples)],

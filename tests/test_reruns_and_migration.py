@@ -5,8 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.plans import migration
 from rivulet.plans.migration import erp_migration, migrate
 from rivulet.plans.state_revenue import state_revenue
+from rivulet.session import stored
+from rivulet.sinks import composite
 from rivulet.sinks.reuse import Step, StepGraph, StepStore, content_version
 from rivulet.sinks.tables import FileTable
 
@@ -109,6 +112,22 @@ def test_migration_gives_one_key_per_customer_and_rejects_whole_rows(spark, tabl
     assert len({keys[i][2] for i in good}) == len(good) == 7
 
 
+def test_source_rows_are_stored_once(spark, tmp_work, monkeypatch):
+    written = []
+
+    def noted(rows, name):
+        out = stored(rows, name)
+        written.append("customer_name" in rows.columns and "product_code" in rows.columns)
+        return out
+
+    for module in (migration, composite):
+        monkeypatch.setattr(module, "stored", noted)
+    companies, invoices, items = migration_tables()
+    frames = [spark.createDataFrame(*pair) for pair in ((companies, COMPANIES), (invoices, INVOICES), (items, ITEMS))]
+    assert migrate(spark, *frames, tmp_work).count() == 17
+    assert written == [True, False, False, False]
+
+
 def test_migrated_tables_are_linked_and_reported(spark, tmp_work):
     companies, invoices, items = migration_tables()
     frames = [spark.createDataFrame(*pair) for pair in ((companies, COMPANIES), (invoices, INVOICES), (items, ITEMS))]
