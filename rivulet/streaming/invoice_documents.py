stream_invoice_documents: gather rows once in the order of the join, and skip documents without an invoice

Symptom: Each micro-batch sorted and merged the rows of its invoices again after joining them, and wrote documents for items whose invoice had not arrived.
Evidence: On 2 million items and 400 thousand invoices in 0.07 GB, the joins were followed by a pair of hash aggregates that fell back to sorting; 330 thousand of 1.02 million documents had no invoice, were stored and shuffled, and then dropped.
Fix: Spark now gathers the rows in the order in which the join leaves them, in one aggregate, and documents are stored only for invoices that have arrived.
Effect: at 1 GB of input CPU 1612 -> 1280 s, shuffle 4.69 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.70 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 6386 -> 4740 s, shuffle 28.16 -> 24.88 GB, spill 0.00 -> 0.00 GB, read 28.87 -> 27.84 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 1715 -> 1521 s, shuffle 4.43 -> 3.92 GB, spill 0.11 -> 0.00 GB, read 4.83 -> 4.64 GB, longest task 86 -> 58 s, peak JVM execution memory of a task 719 -> 672 MB.

@@ -2,8 +2,9 @@
 
 Nothing waits in streaming state.  Each micro-batch keeps its rows as plain Parquet in a
 folder of its own, and writes anew the documents of the invoices that it touched, from all
-rows of theirs that have arrived.  The newest document of an invoice counts.  A batch that
-is repeated after a stop writes the same folders again, so nothing is lost or doubled.
+rows of theirs that have arrived.  The newest document of an invoice counts; it has none
+until the invoice itself has arrived.  A batch that is repeated after a stop writes the same
+folders again, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.session import settings
 from rivulet.streaming.jobs import for_each_batch, read_landing
 
 HEADER = ["invoice_number", "series", "company_id", "issued_at", "status", "total_declared"]
@@ -50,14 +52,16 @@ def assemble_invoices(spark: SparkSession, invoices: tuple[str, T.StructType], i
             return
         arrived = session.read.schema(batch.schema).option("basePath", f"{root}/arrived").parquet(f"{root}/arrived")
         theirs = arrived.where(F.col("invoice_id").between(span["low"], span["high"])).join(touched, "invoice_id", "left_semi")
-        assembled(theirs).write.mode("overwrite").parquet(f"{root}/documents/batch={number}")
+        # A sort-merge join leaves the rows in order of invoice_id, so they can be gathered without sorting them again.
+        with settings(session, {"spark.sql.execution.replaceHashWithSortAgg": "true"}):
+            assembled(theirs).where("header is not null").write.mode("overwrite").parquet(f"{root}/documents/batch={number}")
 
     for_each_batch(arriving, take_in, f"{root}/checkpoint")
 
 
 def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
     """The newest document of each invoice that has arrived; items whose invoice hasn't are in none."""
-    versions = spark.read.parquet(f"{root}/documents")
+    versions = spark.read.parquet(f"{root}/documents").where("header is not null")
     newest = versions.groupBy("invoice_id").agg(F.max_by(F.struct("header", "items"), "batch").alias("document"))
-    return newest.where("document.header is not null").select(
+    return newest.select(
         "invoice_id", *[F.col(f"document.header.{c}").alias(c) for c in HEADER], F.col("document.items").alias("items"))

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from rivulet.session import settings
 from rivulet.streaming import invoice_documents as documents
 
 INVOICES = ("invoice_id long, invoice_number string, series string, company_id long, issued_at timestamp_ntz, status string, "
@@ -75,3 +76,30 @@ def test_a_batch_that_stopped_half_way_is_repeated(spark, tmp_work, monkeypatch)
             run(spark, tmp_work)
     run(spark, tmp_work)
     assert found(spark, tmp_work) == FINAL
+
+
+def test_items_without_their_invoice_make_no_document_yet(spark, tmp_work):
+    land(spark, tmp_work, ([], [item(50, 5, 1), item(50, 5, 1)]))
+    run(spark, tmp_work)
+    assert spark.read.parquet(f"{tmp_work}/documents").count() == 0 and found(spark, tmp_work) == {}
+    land(spark, tmp_work, ([invoice(5), invoice(5)], [item(None, 5, None, None)]))
+    run(spark, tmp_work)
+    assert found(spark, tmp_work) == {5: ("new", [(None, None, None), (50, 1, " 2 ")])}
+
+
+def test_rows_in_order_are_gathered_without_another_sort(spark, tmp_work, monkeypatch):
+    plans, assembled = [], documents.assembled
+
+    def noted(rows):
+        out = assembled(rows)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(documents, "assembled", noted)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for step in STEPS:
+            land(spark, tmp_work, step)
+            run(spark, tmp_work)
+    assert found(spark, tmp_work) == FINAL
+    assert all(plan.count("SortAggregate") == 1 and plan.count("Sort [") == 2 and "ObjectHashAggregate" not in plan for plan in plans)
+    assert len(plans) >= len(STEPS)
